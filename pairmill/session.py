@@ -66,3 +66,29 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path below the shared root, unique to this call."""
     return f"{shared_root(spark)}/pairmill-{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers that did not start with it on their path.
+
+    The package folder is zipped once per SparkContext into a fresh folder below the
+    shared root and added with ``addPyFile``; Spark then distributes it to every
+    executor, including ones that join later.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = fresh_dir(spark, "pyfiles")
+    local_dir = target_dir[len("file:"):] if target_dir.startswith("file:") else target_dir
+    os.makedirs(local_dir, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(local_dir, "pairmill"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
