@@ -29,9 +29,10 @@ def usable_comments(scanned: DataFrame, min_score: int = DEFAULT_MIN_SCORE,
 
     Columns: shard_idx, row_idx, id, parent_id, link_id, body, score_value.
     """
-    return (filter_by_score(parse_scores(scanned), min_score)
-            .where(good_body("body", min_len, max_len))
-            .select("shard_idx", "row_idx", "id", "parent_id", "link_id", "body", "score_value"))
+    value = parse_score("score")
+    return (scanned.select("shard_idx", "row_idx", "id", "parent_id", "link_id", "body",
+                           value.alias("score_value"))
+            .where((F.col("score_value") >= F.lit(min_score)) & good_body("body", min_len, max_len)))
 
 
 def score_parse_rejections(scanned: DataFrame) -> DataFrame:

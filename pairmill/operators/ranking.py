@@ -34,15 +34,15 @@ def seeded_rank(df: DataFrame, key: Column, tiebreak: Sequence[str], rank_col: s
     ``key`` is a hex digest; ``tiebreak`` columns make the order total. Ranks restart
     at 1 in every group.
     """
-    bucketed = (df.withColumn("_h", key)
-                .withColumn("_b", F.conv(F.substring("_h", 1, hex_digits), 16, 10).cast("int")))
+    bucketed = df.select("*", key.alias("_h")).select(
+        "*", F.conv(F.substring("_h", 1, hex_digits), 16, 10).cast("int").alias("_b"))
     sizes = bucketed.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*groups, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     within = Window.partitionBy(*groups, "_b").orderBy("_h", *tiebreak)
-    return (bucketed.join(F.broadcast(offsets), [*groups, "_b"], "inner")
-            .withColumn(rank_col, (F.col("_off") + F.row_number().over(within)).cast("bigint"))
-            .drop("_h", "_b", "_off"))
+    joined = bucketed.join(F.broadcast(offsets), [*groups, "_b"], "inner")
+    keep = [c for c in joined.columns if c not in ("_h", "_b", "_off")]
+    return joined.select(*keep, (F.col("_off") + F.row_number().over(within)).cast("bigint").alias(rank_col))
 
 
 def shuffle_rank_pairs(pairs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

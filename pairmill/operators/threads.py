@@ -27,8 +27,8 @@ def thread_cols(scope: str) -> list[str]:
 
 
 def with_thread_key(df: DataFrame) -> DataFrame:
-    return (df.withColumn("_tnull", F.col("link_id").isNull())
-            .withColumn("_tkey", F.coalesce(F.col("link_id"), F.lit(""))))
+    return df.select("*", F.col("link_id").isNull().alias("_tnull"),
+                     F.coalesce(F.col("link_id"), F.lit("")).alias("_tkey"))
 
 
 def _pos(prefix: str = "") -> Column:
@@ -38,7 +38,7 @@ def _pos(prefix: str = "") -> Column:
 def reply_candidates(usable: DataFrame) -> DataFrame:
     """Usable comments whose parent is a comment (``t1_`` prefix), with its bare id."""
     return (usable.where(F.col("parent_id").startswith("t1_"))
-            .withColumn("parent_key", F.expr("substr(parent_id, 4)")))
+            .select("*", F.expr("substr(parent_id, 4)").alias("parent_key")))
 
 
 def parent_per_id(usable: DataFrame, scope: str = "shard") -> DataFrame:
@@ -97,9 +97,9 @@ def top_pairs_per_thread(edges: DataFrame, scope: str = "shard", k: int = DEFAUL
     """
     keys = thread_cols(scope)
     w = Window.partitionBy(*keys).orderBy(F.col("_order").desc(), "child_shard_idx", "child_row_idx")
-    kept = edges.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return (kept.withColumn("instruction", clean_text("parent_body", masks))
-            .withColumn("response", clean_text("child_body", masks)))
+    kept = edges.select("*", F.row_number().over(w).alias("rank")).where(F.col("rank") <= k)
+    return kept.select("*", clean_text("parent_body", masks).alias("instruction"),
+                       clean_text("child_body", masks).alias("response"))
 
 
 def thread_firsts(usable: DataFrame, scope: str = "shard") -> DataFrame:

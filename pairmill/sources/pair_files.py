@@ -112,8 +112,10 @@ def write_pairs_jsonl(split: DataFrame, root: str, n_rows: int | None = None) ->
     parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n / ROWS_PER_FILE)))
     build_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     target = f"{root.rstrip('/')}/build={build_id}"
-    (split.repartitionByRange(parts, "split", "rank")
-     .sortWithinPartitions("split", "rank")
+    # Up to ROWS_PER_FILE rows fit one ordered file per split; beyond that, range
+    # partitioning on (split, rank) gives files whose name order is rank order.
+    spread = split.repartition(1) if parts == 1 else split.repartitionByRange(parts, "split", "rank")
+    (spread.sortWithinPartitions("split", "rank")
      .select("split", "instruction", "response")
      .write.mode("errorifexists").partitionBy("split").json(target))
     log = spark.createDataFrame([(build_id, target, n)], "build_id string, path string, n_rows bigint")
