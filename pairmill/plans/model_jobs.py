@@ -39,6 +39,22 @@ def tokenize_corpus(spark: SparkSession, root: str) -> DataFrame:
         "file", "line_no", "split", "input_ids", "n_tokens")
 
 
+def training_length_report(spark: SparkSession, root: str, max_len: int = tokens.DEFAULT_MAX_LEN) -> DataFrame:
+    """Per split of the pair files: examples, tokens, examples over ``max_len`` and length quantiles.
+
+    Sizes the training sequence limit: the share of examples the cap would cut, and
+    approximate length quantiles (rank error at most n / 10,000) from one pass.
+    """
+    ids = training.tokenize_texts(_texts(spark, root), SPEC)
+    qs = [0.5, 0.9, 0.99]
+    return (ids.groupBy("split")
+            .agg(F.count(F.lit(1)).alias("n_examples"), F.sum("n_tokens").alias("n_tokens"),
+                 F.count_if(F.col("n_tokens") > max_len).alias("n_over_cap"),
+                 F.percentile_approx("n_tokens", qs, 10_000).alias("_q"))
+            .select("split", "n_examples", "n_tokens", "n_over_cap",
+                    *[F.col("_q")[i].alias(f"p{int(q * 100)}_tokens") for i, q in enumerate(qs)]))
+
+
 def cap_sequence_length(spark: SparkSession, root: str, max_len: int = tokens.DEFAULT_MAX_LEN) -> DataFrame:
     """Generation outputs cut to ``max_len`` ids, flagged when cut."""
     seqs = _generations(spark, root).where(F.col("output_ids").isNotNull())
