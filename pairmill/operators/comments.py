@@ -55,23 +55,31 @@ def duplicate_comment_ids(comments: DataFrame) -> DataFrame:
             .where(F.col("n_rows") >= 2))
 
 
-def late_comments(timed: DataFrame, oversample: float = 0.03, accuracy: int = 10_000) -> DataFrame:
+def late_comments(timed: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Rows created before the 1st percentile (nearest rank) of their shard's creation times.
 
-    ``timed`` has shard_idx, row_idx, id and created_utc. The exact percentile is found
-    without sorting a whole shard: an approximate 3rd percentile bounds it from above
-    (its rank error is at most n / accuracy), only rows up to that bound are ranked,
-    and the k-th smallest, k = ceil(n / 100), is read from them.
+    ``timed`` has shard_idx, row_idx, id and created_utc. The exact k-th smallest time,
+    k = ceil(n / 100), is found without sorting a shard: approximate quantiles a few
+    rank errors (n / accuracy) below and above 1% bound it, rows under the lower bound
+    are only counted, and only the thin band between the bounds is ranked. A shard
+    holding a large share of all rows therefore ranks about 4n / accuracy of them.
     """
     known = timed.where(F.col("created_utc").isNotNull())
+    eps = 2.0 / accuracy
     stats = (known.groupBy("shard_idx")
              .agg(F.count(F.lit(1)).alias("n"),
-                  F.percentile_approx("created_utc", oversample, accuracy).alias("bound")))
-    stats = stats.withColumn("k", F.expr("(n + 99) div 100"))
-    low = (known.join(F.broadcast(stats), "shard_idx")
-           .where(F.col("created_utc") <= F.col("bound")))
+                  F.percentile_approx("created_utc", [max(0.0, 0.01 - eps), min(1.0, 0.01 + eps)],
+                                      accuracy).alias("b"))
+             .select("shard_idx", "n", F.col("b")[0].alias("lo_b"), F.col("b")[1].alias("hi_b"),
+                     F.expr("(n + 99) div 100").alias("k")))
+    flagged = known.join(F.broadcast(stats), "shard_idx")
+    below = (flagged.groupBy("shard_idx")
+             .agg(F.count_if(F.col("created_utc") < F.col("lo_b")).alias("n_below"),
+                  F.count_if(F.col("created_utc") <= F.col("hi_b")).alias("n_upto")))
+    band = (flagged.where(F.col("created_utc").between(F.col("lo_b"), F.col("hi_b")))
+            .join(F.broadcast(below), "shard_idx"))
     w = Window.partitionBy("shard_idx").orderBy("created_utc")
-    lows = (low.withColumn("pos", F.row_number().over(w))
+    lows = (band.withColumn("pos", F.row_number().over(w) + F.col("n_below"))
             .where(F.col("pos") == F.col("k"))
             .select("shard_idx", F.col("created_utc").alias("lo")))
     lag = F.expr("timestampdiff(MICROSECOND, created_utc, lo) div 1000000")

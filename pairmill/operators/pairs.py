@@ -57,8 +57,12 @@ def keep_shards(pairs: DataFrame, shards: DataFrame) -> DataFrame:
 
 
 def unseen_pairs(new: DataFrame, seen: DataFrame) -> DataFrame:
-    """New pairs with no byte-equal pair among ``seen`` (EXCEPT on both fields)."""
-    return new.select(*PAIR_KEY).join(seen.select(*PAIR_KEY), PAIR_KEY, "left_anti")
+    """New pairs with no byte-equal pair among ``seen`` (EXCEPT on both fields).
+
+    ``seen`` is deduplicated first (partial aggregation), so a pair repeated many times
+    in the pair files adds one row, not a hot key, to the anti-join.
+    """
+    return new.select(*PAIR_KEY).join(seen.select(*PAIR_KEY).distinct(), PAIR_KEY, "left_anti")
 
 
 def pair_json_records(pairs: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ class BuildResult:
     pairs: DataFrame
 
 
-def choose_manifest(listing: DataFrame, cfg: BuildConfig) -> DataFrame:
+def choose_manifest(listing: DataFrame, cfg: BuildConfig = BuildConfig()) -> DataFrame:
     return shard_src.first_n_shards(shard_src.select_shards(listing, cfg.community), cfg.shards)
 
 
@@ -74,12 +74,23 @@ def mine_pairs(comments: DataFrame, manifest: DataFrame, cfg: BuildConfig = Buil
     return MinedPairs(manifest, scanned, usable, edges, top, unique)
 
 
+def unique_pairs(top: DataFrame) -> DataFrame:
+    """Distinct cleaned pairs with the shard of their first occurrence.
+
+    The build needs no more lineage than the first shard, which is the least shard of
+    any occurrence; this is a hash aggregation with a map-side partial step and no
+    join, unlike the full first-occurrence report of ``dedup_pairs``.
+    """
+    return top.groupBy("instruction", "response").agg(F.min("child_shard_idx").alias("shard_idx"))
+
+
 def pairs_to_target(mined: MinedPairs, target: int) -> DataFrame:
     """Unique pairs of the shards a build with ``target`` reads (all when ``target == 0``)."""
+    unique = unique_pairs(mined.top)
     if target == 0:
-        return mined.pairs
-    yields = pair_ops.shard_yield(mined.manifest, mined.top, mined.pairs)
-    return pair_ops.keep_shards(mined.pairs, pair_ops.target_shard_cutoff(yields, target))
+        return unique
+    yields = pair_ops.shard_yield(mined.manifest, mined.top, unique)
+    return pair_ops.keep_shards(unique, pair_ops.target_shard_cutoff(yields, target))
 
 
 def scan_counts(scanned: DataFrame, cfg: BuildConfig = BuildConfig()) -> DataFrame:
