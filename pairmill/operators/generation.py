@@ -45,18 +45,31 @@ def _nucleus_sample(logp: np.ndarray, temperature: float, top_p: float, rng: np.
     q = np.exp(z)
     q /= q.sum()
     k = min(NUCLEUS_CANDIDATES, q.size)
-    cand = np.argpartition(-q, k - 1)[:k] if k < q.size else np.arange(q.size)
-    cand = cand[np.lexsort((cand, -q[cand]))]
-    cum = np.cumsum(q[cand])
-    if cum[-1] < top_p and k < q.size:
-        cand = np.lexsort((np.arange(q.size), -q))
+    while True:
+        # The k most probable tokens, sorted by probability and then by id.
+        cand = np.argpartition(-q, k - 1)[:k] if k < q.size else np.arange(q.size)
+        cand = cand[np.lexsort((cand, -q[cand]))]
         cum = np.cumsum(q[cand])
+        if cum[-1] >= top_p or k == q.size:
+            break
+        k = min(k * 4, q.size)
     keep = int(np.searchsorted(cum, top_p, side="left")) + 1
     keep = min(keep, cand.size)
     probs = q[cand[:keep]]
     return int(cand[:keep][rng.choice(keep, p=probs / probs.sum())])
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition model work over every core of the cluster.
+
+    Model calls cost far more per row than the steps before them, and a small input
+    may arrive in one partition after adaptive coalescing; an explicit partition count
+    (twice the default parallelism) keeps all Python workers busy.
+    """
+    n = max(1, 2 * df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(n, *keys)
+
+
 def _row_rng(seed: int, key: int) -> np.random.Generator:
     return np.random.default_rng([seed & 0xFFFFFFFF, int(key) & 0xFFFFFFFFFFFFFFFF])
 
@@ -119,7 +132,7 @@ def generate(requests: DataFrame, model_factory: Callable[[], object], eos_id: i
                     "stop_reason": reason,
                 })
     ship_package(requests.sparkSession)
-    cols = requests.select("request_id", "input_ids", "temperature", "max_new_tokens")
+    cols = spread(requests.select("request_id", "input_ids", "temperature", "max_new_tokens"), "request_id")
     return cols.mapInPandas(run, GENERATION_SCHEMA)
 
 
@@ -156,4 +169,4 @@ def score(examples: DataFrame, model_factory: Callable[[], object], keys: list[s
                 out["n_predicted"] = [max(len(s) - 1, 0) for s in seqs]
                 yield out
     ship_package(examples.sparkSession)
-    return examples.select(*keys, "input_ids").mapInPandas(run, schema)
+    return spread(examples.select(*keys, "input_ids"), *keys).mapInPandas(run, schema)

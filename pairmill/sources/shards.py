@@ -28,7 +28,7 @@ def select_shards(listing: DataFrame, community: str = "love_advice") -> DataFra
               .where(F.col("path").contains(f"/{community}-") & F.col("path").endswith(".parquet"))
               .select("path"))
     # Paths are unique in a listing; row_number over binary string order gives the index.
-    return chosen.withColumn("shard_idx", F.row_number().over(Window.orderBy("path")) - 1)
+    return chosen.withColumn("shard_idx", (F.row_number().over(Window.orderBy("path")) - 1).cast("bigint"))
 
 
 def first_n_shards(manifest: DataFrame, n: int | None) -> DataFrame:
