@@ -45,9 +45,21 @@ def seeded_rank(df: DataFrame, key: Column, tiebreak: Sequence[str], rank_col: s
     return joined.select(*keep, (F.col("_off") + F.row_number().over(within)).cast("bigint").alias(rank_col))
 
 
-def shuffle_rank_pairs(pairs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Unique pairs with a reproducible pseudo-random ``rank`` from 1 to n."""
-    return seeded_rank(pairs, pair_shuffle_key(seed), ["instruction", "response"])
+def bucket_digits(n_rows: int | None, rows_per_bucket: int = 1_000_000) -> int:
+    """Hex digits of the rank buckets: 16**3 buckets, more when buckets would exceed ``rows_per_bucket``."""
+    digits = RANK_BUCKETS_HEX_DIGITS
+    while n_rows is not None and n_rows > rows_per_bucket * 16 ** digits and digits < 8:
+        digits += 1
+    return digits
+
+
+def shuffle_rank_pairs(pairs: DataFrame, seed: int = DEFAULT_SEED, n_rows: int | None = None) -> DataFrame:
+    """Unique pairs with a reproducible pseudo-random ``rank`` from 1 to n.
+
+    ``n_rows``, when known, sizes the hash buckets; the ranks do not depend on it.
+    """
+    return seeded_rank(pairs, pair_shuffle_key(seed), ["instruction", "response"],
+                       hex_digits=bucket_digits(n_rows))
 
 
 def validation_size(n: int, fraction: float = DEFAULT_VAL_FRACTION) -> int:

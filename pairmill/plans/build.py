@@ -116,7 +116,7 @@ def build_pair_dataset(comments: DataFrame, listing: DataFrame, out_root: str,
     if n == 0:
         raise EmptyBuildError("no pairs survived the filters; nothing written")
     n_val = ranking.validation_size(n, cfg.val_fraction)
-    split = ranking.split_by_rank(ranking.shuffle_rank_pairs(unique, cfg.seed), n_val)
+    split = ranking.split_by_rank(ranking.shuffle_rank_pairs(unique, cfg.seed, n), n_val)
     path = write_pairs_jsonl(split, out_root, n)
     counts = {"n_shards": manifest.count(), "n_pairs": n, "n_train": n - n_val, "n_val": n_val}
     return BuildResult(path, counts, split)

@@ -83,6 +83,12 @@ def ship_package(spark: SparkSession) -> None:
     key = sc.applicationId
     if key in _SHIPPED:
         return
+    root = shared_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        # On a cluster with shared storage the package is installed with the job's
+        # Python environment (or passed with --py-files); nothing to ship from here.
+        _SHIPPED.add(key)
+        return
     import shutil
 
     package_dir = os.path.dirname(os.path.abspath(__file__))

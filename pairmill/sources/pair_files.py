@@ -109,7 +109,7 @@ def write_pairs_jsonl(split: DataFrame, root: str, n_rows: int | None = None) ->
     """
     spark = split.sparkSession
     n = split.count() if n_rows is None else n_rows
-    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n / ROWS_PER_FILE)))
+    parts = max(1, math.ceil(n / ROWS_PER_FILE))
     build_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     target = f"{root.rstrip('/')}/build={build_id}"
     # Up to ROWS_PER_FILE rows fit one ordered file per split; beyond that, range
