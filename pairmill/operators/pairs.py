@@ -80,3 +80,21 @@ def mask_counts(top: DataFrame) -> DataFrame:
                  both(lambda c: c.contains("[user]")).alias("n_user"),
                  both(lambda c: c.contains("[sub]")).alias("n_sub"),
                  both(lambda c: c == "").alias("n_empty")))
+
+
+def pair_source_report(split_pairs: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per shard and split of a build: pairs whose first occurrence is in the shard.
+
+    ``split_pairs`` holds one row per unique pair with its first-occurrence
+    ``shard_idx`` and ``first_row_idx`` (the thread's first row, which names the thread
+    within the shard) and its ``split``. Returns the shard's path, the pair count, the
+    number of distinct threads that supplied them and the share of the split's pairs.
+    Both groupings are partial aggregations; the split totals are two rows.
+    """
+    per = (split_pairs.groupBy("shard_idx", "split")
+           .agg(F.count(F.lit(1)).alias("n_pairs"), F.count_distinct("first_row_idx").alias("n_threads")))
+    totals = per.groupBy("split").agg(F.sum("n_pairs").alias("_total"))
+    return (per.join(F.broadcast(totals), "split")
+            .join(manifest.select("path", "shard_idx"), "shard_idx")
+            .select("path", "shard_idx", "split", "n_pairs", "n_threads",
+                    (F.col("n_pairs") / F.col("_total")).alias("share")))

@@ -53,6 +53,25 @@ def dedup_request_retries(requests: DataFrame) -> DataFrame:
                  F.max("received_at").alias("last_received_at")))
 
 
+def session_load(requests: DataFrame, total: int) -> DataFrame:
+    """Per chat session: attempts, logical requests, retries, share of ``total`` and time span.
+
+    Two partial aggregations: first per logical request (session, client sequence), then
+    per session, so a session holding a large share of the traffic is spread over many
+    tasks in the first step and combined on the map side in the second.
+    """
+    per_request = (requests.groupBy("session_id", "client_seq")
+                   .agg(F.count(F.lit(1)).alias("_n"), F.min("received_at").alias("_first"),
+                        F.max("received_at").alias("_last")))
+    return (per_request.groupBy("session_id")
+            .agg(F.sum("_n").alias("n_requests"), F.count(F.lit(1)).alias("n_logical"),
+                 F.min("_first").alias("first_received_at"), F.max("_last").alias("last_received_at"))
+            .select("session_id", "n_requests", "n_logical",
+                    (F.col("n_requests") - F.col("n_logical")).alias("n_retries"),
+                    (F.col("n_requests") / F.lit(max(total, 1))).alias("share"),
+                    "first_received_at", "last_received_at"))
+
+
 def request_messages(requests: DataFrame, prompts: DataFrame, prompt_name: str = "app") -> DataFrame:
     """System prompt, the stored history unchanged, then the new user message."""
     df = attach_system_prompt(requests.where(F.col("message").isNotNull()), prompts, prompt_name)
@@ -72,21 +91,22 @@ def conversation_requests(conversations: DataFrame) -> DataFrame:
     """Stored conversations as requests: the last user turn and the earlier non-system turns.
 
     Exact repeats count once; a conversation with two different rows for one turn, or
-    without a user turn, is left out. A conversation is a bounded unit (its turns), so
-    its history is assembled with one grouped, sorted collection.
+    without a user turn, is left out. A conversation is a bounded unit (its turns) and
+    its history is part of the output row, so the whole job is one aggregation by
+    ``conv_id``: a de-duplicating collection of the turns (combined on the map side),
+    then array expressions for the clash check, the last user turn and the history.
     """
-    rows = conversations.select("conv_id", "turn", "role", "text").distinct()
-    clashing = (rows.groupBy("conv_id", "turn").agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > 1).select("conv_id").distinct())
-    rows = rows.join(clashing, "conv_id", "left_anti")
-    last_user = (rows.where(F.col("role") == "user").groupBy("conv_id")
-                 .agg(F.max_by(F.struct("turn", "text"), "turn").alias("u"))
-                 .select("conv_id", F.col("u.turn").alias("_last"), F.col("u.text").alias("message")))
-    earlier = (rows.join(last_user, "conv_id")
-               .where((F.col("turn") < F.col("_last")) & ~F.col("role").eqNullSafe("system"))
-               .groupBy("conv_id")
-               .agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("_h")))
-    history = F.coalesce(F.transform("_h", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("content"))),
-                         F.array().cast(MESSAGES))
-    return (last_user.join(earlier, "conv_id", "left")
-            .select("conv_id", "message", history.cast(MESSAGES).alias("history")))
+    grouped = conversations.groupBy("conv_id").agg(
+        F.collect_set(F.struct("turn", "role", "text")).alias("_rows"))
+    # Distinct rows of one conversation that share a turn (null turns included) clash.
+    clash = F.size(F.array_distinct(F.transform("_rows", lambda r: r["turn"]))) < F.size("_rows")
+    users = F.filter("_rows", lambda r: (r["role"] == "user") & r["turn"].isNotNull())
+    with_last = (grouped.where(~clash)
+                 .select("conv_id", "_rows", F.array_max(F.transform(users, lambda r: r["turn"])).alias("_last"))
+                 .where(F.col("_last").isNotNull()))
+    message = F.filter("_rows", lambda r: r["turn"] == F.col("_last"))[0]["text"]
+    earlier = F.filter("_rows", lambda r: (r["turn"] < F.col("_last")) & ~r["role"].eqNullSafe("system"))
+    # Turns below the last one are non-null and unique, so sorting the structs orders by turn.
+    history = F.transform(F.array_sort(earlier),
+                          lambda t: F.struct(t["role"].alias("role"), t["text"].alias("content")))
+    return with_last.select("conv_id", message.alias("message"), history.cast(MESSAGES).alias("history"))

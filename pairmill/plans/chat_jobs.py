@@ -80,6 +80,12 @@ def dedup_request_retries(spark: SparkSession, root: str) -> DataFrame:
     return req_ops.dedup_request_retries(_requests(spark, root))
 
 
+def request_session_load(spark: SparkSession, root: str) -> DataFrame:
+    """Per chat session: requests, logical requests, retries and share of all traffic."""
+    reqs = _requests(spark, root)
+    return req_ops.session_load(reqs, reqs.count())
+
+
 def request_to_messages(spark: SparkSession, root: str) -> DataFrame:
     """System prompt, history unchanged and the new message, for every request with a message."""
     return req_ops.request_messages(_requests(spark, root), _prompts(spark, root), APP_PROMPT).select(

@@ -86,3 +86,13 @@ conv_messages AS (
   FROM conv_requests)
 SELECT conv_id, {render_sql('messages', True)} AS prompt_text, CAST(len(messages) AS INTEGER) AS n_messages
 FROM conv_messages WHERE NOT ({null_part_sql('messages')})"""
+
+REQUEST_SESSION_LOAD_SQL = """
+WITH per_request AS (
+  SELECT session_id, client_seq, count(*) AS n, min(received_at) AS first_at, max(received_at) AS last_at
+  FROM chat_requests GROUP BY session_id, client_seq)
+SELECT session_id, CAST(sum(n) AS BIGINT) AS n_requests, count(*) AS n_logical,
+       CAST(sum(n) - count(*) AS BIGINT) AS n_retries,
+       sum(n) / (SELECT count(*) FROM chat_requests) AS share,
+       min(first_at) AS first_received_at, max(last_at) AS last_received_at
+FROM per_request GROUP BY session_id"""

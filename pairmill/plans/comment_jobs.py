@@ -261,6 +261,16 @@ def split_leakage_parents(spark: SparkSession, root: str) -> DataFrame:
     return ranking.split_leakage_parents(split_train_val(spark, root))
 
 
+def pair_source_report(spark: SparkSession, root: str, seed: int = DEFAULTS.seed) -> DataFrame:
+    """Per shard and split of the default build: pairs contributed, supplying threads, share."""
+    mined = _mined(spark, root)
+    unique = mined.pairs.select("instruction", "response", "shard_idx", "first_row_idx").checkpoint(eager=True)
+    n = unique.count()
+    split = ranking.split_by_rank(ranking.shuffle_rank_pairs(unique, seed, n),
+                                  ranking.validation_size(n, DEFAULTS.val_fraction))
+    return pair_ops.pair_source_report(split, mined.manifest)
+
+
 def write_pairs_jsonl(spark: SparkSession, root: str) -> DataFrame:
     """Write the split pairs as JSON lines and return what reads back from the files."""
     split = split_train_val(spark, root)

@@ -362,3 +362,14 @@ SELECT instruction, response, split FROM split"""
 
 TARGET_SHARD_CUTOFF_SQL = f"""WITH {SHARD_YIELD}
 SELECT path, shard_idx FROM yield_totals WHERE n_before < {TARGET}"""
+
+PAIR_SOURCE_REPORT_SQL = f"""WITH {RANKED},
+sourced AS (
+  SELECT d.shard_idx, d.first_row_idx, s.split
+  FROM split s JOIN dedup d ON s.instruction = d.instruction AND s.response = d.response),
+per AS (
+  SELECT shard_idx, split, count(*) AS n_pairs, count(DISTINCT first_row_idx) AS n_threads
+  FROM sourced GROUP BY shard_idx, split)
+SELECT sel.path, per.shard_idx, per.split, per.n_pairs, per.n_threads,
+       per.n_pairs / sum(per.n_pairs) OVER (PARTITION BY per.split) AS share
+FROM per JOIN selected sel ON sel.shard_idx = per.shard_idx"""
