@@ -12,7 +12,7 @@ import math
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,18 +85,25 @@ def file_split(file_col: str = "file") -> F.Column:
 def read_jsonl_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of JSON-lines files as (file, line_no, line), for validation.
 
-    Line numbers are 1-based per file. Each file is read as a whole text value and split
-    inside the JVM, so numbering does not depend on how files are split into tasks.
+    Line numbers are 1-based per file. Files are read as splittable text, split on
+    ``\\n`` only (a carriage return stays in its line for validation to remove). A file
+    may span several input blocks: each block's lines are counted, the counts of the
+    earlier blocks of the same file give the block's first line number, and a line's
+    place inside its block comes from the scan's row order, so no file is held whole by
+    one task and numbering does not depend on how files are split.
     """
-    whole = spark.read.option("wholetext", "true").text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value"))
-    parts = whole.select("file", F.split("value", "\n").alias("parts"))
-    lines = parts.select("file", F.size("parts").alias("n"),
-                         F.posexplode("parts").alias("pos", "line"))
-    # The newline that ends the last line does not start another one.
-    last_empty = (F.col("pos") == F.col("n") - 1) & (F.col("line") == "")
-    return (lines.where(~last_empty)
-            .select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"))
+    # Rows of one block are read in order by one task, so their ids are consecutive.
+    blocks = raw.groupBy("file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("file", "_block", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    line_no = F.col("_before") + (F.col("_id") - F.col("_first")) + 1
+    return raw.join(offsets, ["file", "_block"]).select("file", line_no.cast("bigint").alias("line_no"), "line")
 
 
 def write_pairs_jsonl(split: DataFrame, root: str, n_rows: int | None = None) -> str:

@@ -47,3 +47,29 @@ def test_jsonl_lines_read_back_as_written(spark):
     parsed = pair_files.load_pair_lines(lines)
     assert sorted(map(tuple, parsed.select("instruction", "response").collect())) == sorted(
         map(tuple, pairs.collect()))
+
+
+def test_jsonl_line_numbers_across_input_blocks(spark):
+    # Made-up pair-file text for the test: a byte-order mark, carriage returns, blank
+    # lines and non-ASCII text, long enough to span many input blocks.
+    body = ["\ufeff" + '{"instruction": "first", "response": "line"}\r']
+    for i in range(2, 3001):
+        body.append("" if i % 97 == 0 else f'{{"instruction": "q{i} é", "response": "r{i}"}}' + ("\r" if i % 5 == 0 else ""))
+    folder = _local(fresh_dir(spark, "multi-block"))
+    os.makedirs(folder)
+    for name, lines in (("a.jsonl", body), ("b.jsonl", body[:7])):
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "4096")
+    try:
+        got = pair_files.read_jsonl_lines(spark, folder)
+        assert got.rdd.getNumPartitions() > 10
+        rows = sorted((os.path.basename(r["file"]), r["line_no"], r["line"]) for r in got.collect())
+    finally:
+        spark.conf.set(key, old)
+    want = sorted([("a.jsonl", i + 1, t) for i, t in enumerate(body)]
+                  + [("b.jsonl", i + 1, t) for i, t in enumerate(body[:7])])
+    # The reader may drop a leading byte-order mark; validation removes it anyway.
+    assert [(f, n, t.lstrip("\ufeff")) for f, n, t in rows] == [(f, n, t.lstrip("\ufeff")) for f, n, t in want]
