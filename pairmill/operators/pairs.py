@@ -23,20 +23,25 @@ def dedup_pairs(top_with_first: DataFrame) -> DataFrame:
                     F.col("f.k").alias("rank"), "n_occurrences"))
 
 
-def shard_yield(manifest: DataFrame, top: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per selected shard: kept edges, new unique pairs and the running total before it.
+def running_new_pairs(manifest: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per shard of ``manifest``: new unique pairs (first occurrence there) and the total before it.
 
     The running sum is a window over the manifest, one row per file.
     """
-    n_top = top.groupBy(F.col("child_shard_idx").alias("shard_idx")).agg(F.count(F.lit(1)).alias("n_top"))
     n_new = pairs.groupBy("shard_idx").agg(F.count(F.lit(1)).alias("n_new"))
     w = Window.orderBy("shard_idx").rowsBetween(Window.unboundedPreceding, -1)
-    return (manifest.join(n_top, "shard_idx", "left").join(n_new, "shard_idx", "left")
-            .select("path", "shard_idx", F.coalesce("n_top", F.lit(0)).alias("n_top"),
-                    F.coalesce("n_new", F.lit(0)).alias("n_new"))
+    return (manifest.join(n_new, "shard_idx", "left")
+            .select("path", "shard_idx", F.coalesce("n_new", F.lit(0)).alias("n_new"))
             .withColumn("n_before", F.coalesce(F.sum("n_new").over(w), F.lit(0)).cast("bigint")))
 
 
+def shard_yield(manifest: DataFrame, top: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per selected shard: kept edges, new unique pairs and the running total before it."""
+    n_top = top.groupBy(F.col("child_shard_idx").alias("shard_idx")).agg(F.count(F.lit(1)).alias("n_top"))
+    return (running_new_pairs(manifest, pairs).join(n_top, "shard_idx", "left")
+            .select("path", "shard_idx", F.coalesce("n_top", F.lit(0)).alias("n_top"), "n_new", "n_before"))
+
+
 def target_shard_cutoff(yields: DataFrame, target: int) -> DataFrame:
     """Shards a build with ``target`` reads: those whose earlier shards hold fewer pairs.
 

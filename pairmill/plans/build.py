@@ -89,10 +89,40 @@ def pairs_to_target(mined: MinedPairs, target: int) -> DataFrame:
     unique = unique_pairs(mined.top)
     if target == 0:
         return unique
-    yields = pair_ops.shard_yield(mined.manifest, mined.top, unique)
+    yields = pair_ops.running_new_pairs(mined.manifest, unique)
     return pair_ops.keep_shards(unique, pair_ops.target_shard_cutoff(yields, target))
 
 
+def target_pairs(comments: DataFrame, manifest: DataFrame, cfg: BuildConfig = BuildConfig()) -> DataFrame:
+    """Unique pairs (instruction, response, shard_idx) of the shards a build reads.
+
+    With ``scope="shard"`` a shard's pairs, and the count of pairs that first occur in
+    it, depend only on that shard and the shards before it. A build with a positive
+    target therefore mines prefixes of 1, 2, 4, ... shards and stops at the first
+    prefix holding at least ``target`` unique pairs (or all shards): the cutoff lies
+    inside it, so the result is exact while later shards are never read, and at most
+    about twice the needed shards are mined in all. A negative target reads shard 0
+    only. The global scope, where a reply can meet a parent in any later shard, mines
+    every shard and then applies the cutoff.
+    """
+    if cfg.target == 0:
+        return unique_pairs(mine_pairs(comments, manifest, cfg).top)
+    if cfg.scope != "shard":
+        return pairs_to_target(mine_pairs(comments, manifest, cfg), cfg.target)
+    if cfg.target < 0:
+        return unique_pairs(mine_pairs(comments, manifest.where(F.col("shard_idx") == 0), cfg).top)
+    n_shards = manifest.count()  # a listing-sized action: one row per file
+    prefix = 1
+    while True:
+        part = manifest.where(F.col("shard_idx") < prefix)
+        unique = unique_pairs(mine_pairs(comments, part, cfg).top).checkpoint(eager=True)
+        if prefix >= n_shards or unique.count() >= cfg.target:
+            break
+        prefix *= 2
+    yields = pair_ops.running_new_pairs(part, unique)
+    return pair_ops.keep_shards(unique, pair_ops.target_shard_cutoff(yields, cfg.target))
+
+
 def scan_counts(scanned: DataFrame, cfg: BuildConfig = BuildConfig()) -> DataFrame:
     """One pass over the scan: rows read and rows usable."""
     usable = (parse_score("score") >= F.lit(cfg.min_score)) & good_body("body", cfg.min_len, cfg.max_len)
@@ -110,8 +140,7 @@ def build_pair_dataset(comments: DataFrame, listing: DataFrame, out_root: str,
     spark = comments.sparkSession
     ensure_checkpoint_dir(spark)
     manifest = choose_manifest(listing, cfg)
-    mined = mine_pairs(comments, manifest, cfg)
-    unique = pairs_to_target(mined, cfg.target).select("instruction", "response").checkpoint(eager=True)
+    unique = target_pairs(comments, manifest, cfg).select("instruction", "response").checkpoint(eager=True)
     n = unique.count()
     if n == 0:
         raise EmptyBuildError("no pairs survived the filters; nothing written")
