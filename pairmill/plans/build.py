@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pairmill.functions.text import DEFAULT_MASKS, good_body, parse_score
 from pairmill.operators import filters, pairs as pair_ops, ranking, threads
-from pairmill.session import ensure_checkpoint_dir
+from pairmill.session import ensure_checkpoint_dir, shuffles_sized_for
 from pairmill.sources import shards as shard_src
 from pairmill.sources.pair_files import read_pairs_jsonl, write_pairs_jsonl
 
@@ -130,23 +130,34 @@ def scan_counts(scanned: DataFrame, cfg: BuildConfig = BuildConfig()) -> DataFra
                        F.count_if(F.coalesce(usable, F.lit(False))).alias("n_usable"))
 
 
+def selected_bytes(listing: DataFrame, manifest: DataFrame) -> int:
+    """Total listed size of the chosen shard files (a listing-sized aggregate)."""
+    if "size_bytes" not in listing.columns:
+        return 0
+    total = (listing.join(manifest.select("path"), "path", "left_semi")
+             .agg(F.sum("size_bytes").alias("n")).first()["n"])
+    return int(total or 0)
+
+
 def build_pair_dataset(comments: DataFrame, listing: DataFrame, out_root: str,
                        cfg: BuildConfig = BuildConfig()) -> BuildResult:
     """Run the whole build and write ``out_root``; raises ``EmptyBuildError`` when no pair survives.
 
+    Shuffles start with partitions sized from the listed bytes of the chosen shards.
     Returns the written build folder, the build counts and the split pairs
     (instruction, response, rank, split).
     """
     spark = comments.sparkSession
     ensure_checkpoint_dir(spark)
     manifest = choose_manifest(listing, cfg)
-    unique = target_pairs(comments, manifest, cfg).select("instruction", "response").checkpoint(eager=True)
-    n = unique.count()
-    if n == 0:
-        raise EmptyBuildError("no pairs survived the filters; nothing written")
-    n_val = ranking.validation_size(n, cfg.val_fraction)
-    split = ranking.split_by_rank(ranking.shuffle_rank_pairs(unique, cfg.seed, n), n_val)
-    path = write_pairs_jsonl(split, out_root, n)
+    with shuffles_sized_for(spark, selected_bytes(listing, manifest)):
+        unique = target_pairs(comments, manifest, cfg).select("instruction", "response").checkpoint(eager=True)
+        n = unique.count()
+        if n == 0:
+            raise EmptyBuildError("no pairs survived the filters; nothing written")
+        n_val = ranking.validation_size(n, cfg.val_fraction)
+        split = ranking.split_by_rank(ranking.shuffle_rank_pairs(unique, cfg.seed, n), n_val)
+        path = write_pairs_jsonl(split, out_root, n)
     counts = {"n_shards": manifest.count(), "n_pairs": n, "n_train": n - n_val, "n_val": n_val}
     return BuildResult(path, counts, split)
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +59,40 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+#: Input bytes per initial shuffle partition, and the bounds of the initial count. A job
+#: whose input is known (a listing's file sizes) starts its shuffles with about one
+#: partition per GiB of input; adaptive execution then merges partitions that come out
+#: small and splits skewed ones, but never splits a partition that is simply too big.
+INPUT_BYTES_PER_PARTITION = 1 << 30
+MAX_INITIAL_PARTITIONS = 65_536
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+
+def initial_partitions(spark: SparkSession, input_bytes: int) -> int:
+    """Initial shuffle partition count for ``input_bytes`` of input, at least the cluster's parallelism."""
+    wanted = math.ceil(max(input_bytes, 0) / INPUT_BYTES_PER_PARTITION)
+    floor = spark.sparkContext.defaultParallelism
+    return int(min(max(wanted, floor, 1), max(MAX_INITIAL_PARTITIONS, floor)))
+
+
+@contextmanager
+def shuffles_sized_for(spark: SparkSession, input_bytes: int) -> Iterator[None]:
+    """Within the block, start shuffles with partitions sized for ``input_bytes``.
+
+    A count the user set (``spark.sql.adaptive.coalescePartitions.initialPartitionNum``)
+    is kept; otherwise one is set for the block and removed afterwards, so later jobs
+    of the session are not affected.
+    """
+    if spark.conf.get(INITIAL_PARTITIONS, None):
+        yield
+        return
+    spark.conf.set(INITIAL_PARTITIONS, str(initial_partitions(spark, input_bytes)))
+    try:
+        yield
+    finally:
+        spark.conf.unset(INITIAL_PARTITIONS)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder under which jobs place their own outputs and stream state."""
     configured = spark.conf.get("spark.checkpoint.dir", None)

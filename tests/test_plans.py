@@ -46,3 +46,22 @@ def test_rank_window_is_partitioned(spark):
     # Row numbers run per hash bucket of the pairs (_b), per thread, or over the file listing.
     assert any("(_b#" in line for line in windows)
     assert all(any(k in line for k in ("(_b#", "(shard_idx#", "(path#")) for line in windows)
+
+
+def test_shuffles_are_sized_from_input_bytes_and_restored(spark):
+    from pairmill.session import INITIAL_PARTITIONS, initial_partitions, shuffles_sized_for
+    floor = spark.sparkContext.defaultParallelism
+    assert initial_partitions(spark, 0) == floor
+    assert initial_partitions(spark, 100 * (1 << 40)) == 65_536
+    assert initial_partitions(spark, 3000 * (1 << 30)) == max(3000, floor)
+    assert spark.conf.get(INITIAL_PARTITIONS, None) is None
+    with shuffles_sized_for(spark, 40 * (1 << 30)):
+        assert spark.conf.get(INITIAL_PARTITIONS) == str(max(40, floor))
+    assert spark.conf.get(INITIAL_PARTITIONS, None) is None
+    spark.conf.set(INITIAL_PARTITIONS, "3")
+    try:
+        with shuffles_sized_for(spark, 40 * (1 << 30)):
+            assert spark.conf.get(INITIAL_PARTITIONS) == "3"
+        assert spark.conf.get(INITIAL_PARTITIONS) == "3"
+    finally:
+        spark.conf.unset(INITIAL_PARTITIONS)
