@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +51,12 @@ class MinedPairs:
     usable: DataFrame
     edges: DataFrame
     top: DataFrame
-    pairs: DataFrame
+    scope: str = "shard"
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """Unique pairs with their full first occurrence; planned only when a report asks."""
+        return pair_ops.dedup_pairs(threads.attach_thread_first(self.top, self.usable, self.scope))
 
 
 @dataclass
@@ -70,8 +76,7 @@ def mine_pairs(comments: DataFrame, manifest: DataFrame, cfg: BuildConfig = Buil
     usable = filters.usable_comments(scanned, cfg.min_score, cfg.min_len, cfg.max_len)
     edges = threads.reply_parent_edges(usable, cfg.scope)
     top = threads.top_pairs_per_thread(edges, cfg.scope, cfg.k, cfg.masks)
-    unique = pair_ops.dedup_pairs(threads.attach_thread_first(top, usable, cfg.scope))
-    return MinedPairs(manifest, scanned, usable, edges, top, unique)
+    return MinedPairs(manifest, scanned, usable, edges, top, cfg.scope)
 
 
 def unique_pairs(top: DataFrame) -> DataFrame:

@@ -52,13 +52,14 @@ def attach_manifest(rows: DataFrame, manifest: DataFrame, path_col: str = "shard
     an IN filter, so row groups of other files are skipped; a larger one is shuffled.
     """
     m = manifest.select(F.col("path").alias("_path"), "shard_idx")
-    listed = m.limit(MAX_BROADCAST_SHARDS + 1).collect()
+    listed = m.select("_path").limit(MAX_BROADCAST_SHARDS + 1).collect()
     if len(listed) <= MAX_BROADCAST_SHARDS:
-        # The listing is file metadata; holding it as a local relation keeps its
-        # numbering out of the scan's plan and lets the IN filter prune row groups.
+        # The chosen paths, file metadata of checked size, reach the scan as an IN
+        # filter (row groups of other files are skipped) and the numbered manifest
+        # is broadcast.
         paths = [r["_path"] for r in listed]
         rows = rows.where(F.col(path_col).isin(paths)) if paths else rows.where(F.lit(False))
-        m = F.broadcast(rows.sparkSession.createDataFrame(listed, "_path string, shard_idx bigint"))
+        m = F.broadcast(m)
     return rows.join(m, rows[path_col] == m["_path"], "inner").drop("_path")
 
 
