@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 
 from pairmill.functions.text import ASCII_WS
 
-#: Rows written per JSON-lines file by the sink.
-ROWS_PER_FILE = 1_000_000
+#: Rows per JSON-lines file written by the sink (about 0.5 GB of pairs): one task writes
+#: one file, so this bounds the work of every write task.
+ROWS_PER_FILE = 250_000
 
 PAIR_FILE_SCHEMA = T.StructType([
     T.StructField("instruction", T.StringType()),
@@ -106,7 +107,8 @@ def read_jsonl_lines(spark: SparkSession, path: str) -> DataFrame:
     return raw.join(offsets, ["file", "_block"]).select("file", line_no.cast("bigint").alias("line_no"), "line")
 
 
-def write_pairs_jsonl(split: DataFrame, root: str, n_rows: int | None = None) -> str:
+def write_pairs_jsonl(split: DataFrame, root: str, n_rows: int | None = None,
+                      rows_per_file: int = ROWS_PER_FILE) -> str:
     """Write split pairs as JSON lines, one folder per split, in rank order.
 
     Each call writes a new build folder below ``root`` and then appends one row to the
@@ -116,10 +118,10 @@ def write_pairs_jsonl(split: DataFrame, root: str, n_rows: int | None = None) ->
     """
     spark = split.sparkSession
     n = split.count() if n_rows is None else n_rows
-    parts = max(1, math.ceil(n / ROWS_PER_FILE))
+    parts = max(1, math.ceil(n / rows_per_file))
     build_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     target = f"{root.rstrip('/')}/build={build_id}"
-    # Up to ROWS_PER_FILE rows fit one ordered file per split; beyond that, range
+    # Up to rows_per_file rows fit one ordered file per split; beyond that, range
     # partitioning on (split, rank) gives files whose name order is rank order.
     spread = split.repartition(1) if parts == 1 else split.repartitionByRange(parts, "split", "rank")
     (spread.sortWithinPartitions("split", "rank")

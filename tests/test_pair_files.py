@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,3 +107,24 @@ def test_new_build_replaces_old_for_readers(spark):
     pair_files.write_pairs_jsonl(two, out)
     assert sorted(map(tuple, pair_files.read_pairs_jsonl(spark, out).collect())) == [
         ("train", "e", "f"), ("val", "c", "d")]
+
+
+def test_large_builds_write_several_files_in_rank_order(spark):
+    # Made-up pairs for the test.
+    pairs = spark.createDataFrame([(f"q{i}", f"r{i}") for i in range(120)], "instruction string, response string")
+    split = ranking.split_train_val(ranking.shuffle_rank_pairs(pairs, seed=3), 0.2)
+    out = fresh_dir(spark, "many-files")
+    folder = pair_files.write_pairs_jsonl(split, out, rows_per_file=15)
+    ranks = dict(((r["instruction"], r["response"]), r["rank"]) for r in split.collect())
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    for name in ("train", "val"):
+        files = sorted(f for f in os.listdir(os.path.join(local, f"split={name}")) if f.endswith(".json"))
+        seq = []
+        for f in files:
+            with open(os.path.join(local, f"split={name}", f), encoding="utf-8") as fh:
+                seq += [ranks[(o["instruction"], o["response"])] for o in map(json.loads, fh)]
+        assert seq == sorted(seq)
+        if name == "train":
+            assert len(files) > 1
+    assert sorted(map(tuple, pair_files.read_pairs_jsonl(spark, out).select("instruction", "response").collect())) \
+        == sorted(map(tuple, pairs.collect()))
