@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pairmill.sources import versioned
+
 COMMENT_COLUMNS = ["id", "parent_id", "link_id", "body", "score", "author", "subreddit",
                    "created_utc", "retrieved_on", "shard", "row_idx"]
 VERSION_FIELDS = ["parent_id", "link_id", "body", "score", "author", "subreddit", "created_utc", "retrieved_on"]
@@ -41,6 +43,19 @@ def upsert_comment_versions(current: DataFrame | None, incoming: DataFrame) -> D
     return merge_comment_versions(both)
 
 
+def upsert_comment_table(table: str, incoming: DataFrame) -> str:
+    """Upsert comment records into the versioned current-version table at ``table``.
+
+    The newest committed version (none for a new table) is merged with ``incoming`` by
+    id and written as the next version, then committed; returns its folder. A newer
+    crawl replaces the stored row, an older one never does, and upserting batch after
+    batch gives the same table as one merge over all of them.
+    """
+    spark = incoming.sparkSession
+    current = versioned.read_newest_parquet(spark, table)
+    return versioned.write_parquet_version(upsert_comment_versions(current, incoming), table)
+
+
 def duplicate_comment_ids(comments: DataFrame) -> DataFrame:
     """Ids stored more than once, with distinct versions and distinct files among them.
 

@@ -349,11 +349,9 @@ def duplicate_comment_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_comment_versions(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert every comment record into a fresh current-version table and return it."""
+    """Upsert every comment record into a new current-version table and return it."""
     table = fresh_dir(spark, "comment-versions")
-    merged = comment_ops.upsert_comment_versions(None, read_table(spark, root, "comments"))
-    merged.write.mode("errorifexists").parquet(table)
-    return spark.read.parquet(table)
+    return spark.read.parquet(comment_ops.upsert_comment_table(table, read_table(spark, root, "comments")))
 
 
 def late_comments(spark: SparkSession, root: str) -> DataFrame:

@@ -9,19 +9,21 @@ object.
 from __future__ import annotations
 
 import math
-import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pairmill.functions.text import ASCII_WS
+from pairmill.sources import versioned
 
 #: Rows per JSON-lines file written by the sink (about 0.5 GB of pairs): one task writes
 #: one file, so this bounds the work of every write task.
 ROWS_PER_FILE = 250_000
 
+#: Log of committed builds below an output folder.
+BUILD_LOG = "_builds"
+
 PAIR_FILE_SCHEMA = T.StructType([
     T.StructField("instruction", T.StringType()),
     T.StructField("response", T.StringType()),
@@ -119,26 +121,23 @@ def write_pairs_jsonl(split: DataFrame, root: str, n_rows: int | None = None,
     spark = split.sparkSession
     n = split.count() if n_rows is None else n_rows
     parts = max(1, math.ceil(n / rows_per_file))
-    build_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    target = f"{root.rstrip('/')}/build={build_id}"
+    build_id, target = versioned.new_version(root, "build")
     # Up to rows_per_file rows fit one ordered file per split; beyond that, range
     # partitioning on (split, rank) gives files whose name order is rank order.
     spread = split.repartition(1) if parts == 1 else split.repartitionByRange(parts, "split", "rank")
     (spread.sortWithinPartitions("split", "rank")
      .select("split", "instruction", "response")
      .write.mode("errorifexists").partitionBy("split").json(target))
-    log = spark.createDataFrame([(build_id, target, n)], "build_id string, path string, n_rows bigint")
-    log.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/_builds")
+    versioned.commit(spark, root, build_id, target, n, log=BUILD_LOG)
     return target
 
 
 def latest_build(spark: SparkSession, root: str) -> str:
     """Folder of the newest build logged below ``root``."""
-    log = spark.read.schema("build_id string, path string, n_rows bigint").json(f"{root.rstrip('/')}/_builds")
-    row = log.orderBy(F.col("build_id").desc()).select("path").first()
-    if row is None:
+    path = versioned.newest_path(spark, root, BUILD_LOG)
+    if path is None:
         raise FileNotFoundError(f"no build logged under {root}")
-    return row["path"]
+    return path
 
 
 def read_pairs_jsonl(spark: SparkSession, root: str) -> DataFrame:

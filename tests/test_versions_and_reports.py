@@ -102,3 +102,20 @@ def test_pair_source_report_adds_up_to_the_build_counts(spark):
     for split in ("train", "val"):
         assert abs(sum(r[3] for r in report if r[0] == split) - 1.0) < 1e-9
     assert all(1 <= r[2] <= r[1] for r in report)
+
+
+def test_comment_table_upserts_batch_after_batch(spark):
+    from pairmill.session import fresh_dir
+    from pairmill.sources import versioned
+    comments = read_table(spark, tables("sf0.01"), "comments")
+    table = fresh_dir(spark, "comment-table")
+    assert versioned.read_newest_parquet(spark, table) is None
+    # Older crawls first, then the rest: a later batch may hold newer or older records of an id.
+    cut = comments.agg(F.percentile_approx("retrieved_on", 0.5)).first()[0]
+    first = comment_ops.upsert_comment_table(table, comments.where(F.col("retrieved_on") < cut))
+    second = comment_ops.upsert_comment_table(table, comments.where(~(F.col("retrieved_on") < cut)))
+    assert first != second and versioned.newest_path(spark, table) == second
+    got = spark_rows(versioned.read_newest_parquet(spark, table))
+    assert sorted(got) == sorted(spark_rows(comment_ops.latest_comment_versions(comments)))
+    # The earlier version stays readable; nothing was overwritten.
+    assert spark.read.parquet(first).count() > 0
