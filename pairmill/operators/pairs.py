@@ -103,3 +103,18 @@ def pair_source_report(split_pairs: DataFrame, manifest: DataFrame) -> DataFrame
             .join(manifest.select("path", "shard_idx"), "shard_idx")
             .select("path", "shard_idx", "split", "n_pairs", "n_threads",
                     (F.col("n_pairs") / F.col("_total")).alias("share")))
+
+
+def masked_pair_collisions(top: DataFrame) -> DataFrame:
+    """Cleaned pairs that merge kept edges whose raw texts differed before cleaning.
+
+    Masks and whitespace stripping make different raw (parent, reply) texts equal; the
+    dedup then keeps one of them. One row per cleaned pair with two or more distinct raw
+    versions: its kept edges and its distinct raw versions. The distinct count is
+    planned as an aggregation by (pair, raw texts) first, so a pair repeated many times
+    is combined on the map side.
+    """
+    raw = F.struct(F.col("parent_body").alias("p"), F.col("child_body").alias("c"))
+    return (top.groupBy(*PAIR_KEY)
+            .agg(F.count(F.lit(1)).alias("n_edges"), F.count_distinct(raw).alias("n_raw_versions"))
+            .where(F.col("n_raw_versions") >= 2))

@@ -235,6 +235,11 @@ def mask_counts(spark: SparkSession, root: str) -> DataFrame:
     return pair_ops.mask_counts(_mined(spark, root).top)
 
 
+def masked_pair_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned pairs whose kept edges had differing raw texts, merged by the masks and stripping."""
+    return pair_ops.masked_pair_collisions(_mined(spark, root).top)
+
+
 def approx_distinct_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Kept edges and an estimate of distinct pairs, before the exact dedup."""
     return profile.approx_distinct_pairs(_mined(spark, root).top)

@@ -373,3 +373,13 @@ per AS (
 SELECT sel.path, per.shard_idx, per.split, per.n_pairs, per.n_threads,
        per.n_pairs / sum(per.n_pairs) OVER (PARTITION BY per.split) AS share
 FROM per JOIN selected sel ON sel.shard_idx = per.shard_idx"""
+
+MASKED_PAIR_COLLISIONS_SQL = f"""WITH {TOP},
+kept AS (
+  SELECT parent_body, child_body, {sql_clean('parent_body')} AS instruction,
+         {sql_clean('child_body')} AS response
+  FROM ranked_edges WHERE rank <= 3)
+SELECT instruction, response, count(*) AS n_edges,
+       count(DISTINCT {{'p': parent_body, 'c': child_body}}) AS n_raw_versions
+FROM kept GROUP BY instruction, response
+HAVING count(DISTINCT {{'p': parent_body, 'c': child_body}}) >= 2"""

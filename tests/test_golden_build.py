@@ -107,3 +107,13 @@ def test_global_scope(spark, dump):
     assert mined.edges.count() == 9
     pairs = {(r["instruction"], r["response"]) for r in mined.pairs.collect()}
     assert pairs == (ALL - {(B("c"), B("z"))}) | {(B("a"), B("x"))}
+
+
+def test_masked_pair_collisions(spark, dump):
+    from pairmill.operators import pairs as pair_ops
+    comments, listing = dump
+    top = mine_pairs(comments, choose_manifest(listing, BuildConfig()), BuildConfig()).top
+    got = {(r["instruction"], r["response"]): (r["n_edges"], r["n_raw_versions"])
+           for r in pair_ops.masked_pair_collisions(top).collect()}
+    # The parent in shard 1 differs from shard 0's only by a trailing space.
+    assert got == {(B("a"), B("c")): (2, 2)}
