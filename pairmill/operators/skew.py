@@ -1,0 +1,66 @@
+"""Splitting hot join keys: a key that holds a large share of one side is salted.
+
+Adaptive execution splits a skewed shuffle partition only when both sides of a join
+are plain shuffles. When the small side is aggregated first (one parent row per id),
+a hot key on the large side (one comment with a huge number of replies) stays on one
+task. Here hot keys are found with a cheap count over narrow columns; rows of the
+large side with a hot key are spread over ``pieces`` salts by a deterministic hash of
+their own columns, and the small side's rows for those keys are replicated once per
+salt. Keys that are not hot keep salt 0 and join as before, so the result does not
+depend on which keys were found hot.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Rows of one key above which the key is split.
+HOT_KEY_ROWS = 500_000
+#: At most this many keys are split (the largest ones); the rest join unsplit.
+MAX_HOT_KEYS = 10_000
+#: Upper bound on the salts of one key.
+MAX_PIECES = 1024
+
+
+def key_hash(keys: Sequence[str]) -> Column:
+    """A 64-bit hash of the key columns; a collision only splits a cold key needlessly."""
+    return F.xxhash64(*[F.col(k) for k in keys])
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], threshold: int = HOT_KEY_ROWS,
+             max_keys: int = MAX_HOT_KEYS) -> tuple[list[int], int]:
+    """Hashes of the keys with at least ``threshold`` rows, and the salt count to use.
+
+    One partial aggregation over the key columns only. At most ``max_keys`` keys (the
+    largest) are returned, a list of bounded size brought to the driver.
+    """
+    counts = (rows.select(key_hash(keys).alias("_hk"))
+              .groupBy("_hk").agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") >= threshold))
+    found = counts.orderBy(F.col("_n").desc(), "_hk").limit(max_keys).collect()
+    if not found:
+        return [], 1
+    pieces = min(MAX_PIECES, max(2, math.ceil(found[0]["_n"] / max(threshold, 1))))
+    return [r["_hk"] for r in found], pieces
+
+
+def salt_many(df: DataFrame, keys: Sequence[str], hot: list[int], pieces: int,
+              spread_by: Sequence[str], salt: str = "_salt") -> DataFrame:
+    """Add ``salt``: a deterministic piece number for rows of hot keys, 0 for the rest."""
+    if not hot:
+        return df.withColumn(salt, F.lit(0))
+    piece = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(pieces)).cast("int")
+    return df.withColumn(salt, F.when(key_hash(keys).isin(hot), piece).otherwise(F.lit(0)))
+
+
+def salt_few(df: DataFrame, keys: Sequence[str], hot: list[int], pieces: int,
+             salt: str = "_salt") -> DataFrame:
+    """Add ``salt`` by replicating rows of hot keys once per piece; other rows get 0."""
+    if not hot:
+        return df.withColumn(salt, F.lit(0))
+    every = F.when(key_hash(keys).isin(hot), F.sequence(F.lit(0), F.lit(pieces - 1))).otherwise(F.array(F.lit(0)))
+    return df.withColumn(salt, F.explode(every))

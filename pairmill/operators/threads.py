@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairmill.functions.text import DEFAULT_MASKS, clean_text
+from pairmill.operators import skew
 
 SCOPES = ("shard", "global")
 DEFAULT_K = 3
@@ -41,42 +42,70 @@ def reply_candidates(usable: DataFrame) -> DataFrame:
             .select("*", F.expr("substr(parent_id, 4)").alias("parent_key")))
 
 
-def parent_per_id(usable: DataFrame, scope: str = "shard") -> DataFrame:
+def parent_per_id(usable: DataFrame, scope: str = "shard",
+                  hot: tuple[list[int], int] = ((), 1)) -> DataFrame:
     """One parent row per id in a thread: the usable row at the greatest position.
 
     Earlier rows with the same id stay children. Returns thread keys, ``id``,
     ``parent_shard_idx``, ``parent_row_idx``, ``link_id``, ``body``, ``score_value``
-    and ``n_rows``.
+    and ``n_rows``. With ``hot`` keys (see ``reply_parent_edges``) the rows of a hot
+    id are copied once per salt before the aggregation, which then groups by
+    (thread, id, ``_salt``) and returns ``_salt`` too.
     """
     keys = thread_cols(scope)
+    rows = with_thread_key(usable)
+    group = [*keys, "id"]
+    if hot[0]:
+        rows = skew.salt_few(rows, group, list(hot[0]), hot[1])
+        group = [*group, "_salt"]
     last = F.max_by(F.struct("shard_idx", "row_idx", "link_id", "body", "score_value"), _pos())
-    out = (with_thread_key(usable)
-           .groupBy(*keys, "id")
-           .agg(last.alias("p"), F.count(F.lit(1)).alias("n_rows")))
+    out = rows.groupBy(*group).agg(last.alias("p"), F.count(F.lit(1)).alias("n_rows"))
     return out.select(
-        *keys, "id",
+        *group,
         F.col("p.shard_idx").alias("parent_shard_idx"), F.col("p.row_idx").alias("parent_row_idx"),
         F.col("p.link_id").alias("link_id"), F.col("p.body").alias("body"),
         F.col("p.score_value").alias("score_value"), "n_rows")
 
 
-def reply_parent_edges(usable: DataFrame, scope: str = "shard") -> DataFrame:
+def hot_parent_keys(scanned: DataFrame, scope: str = "shard",
+                    threshold: int = skew.HOT_KEY_ROWS) -> tuple[list[int], int]:
+    """Parent keys (thread, parent id) with at least ``threshold`` replies, and a salt count.
+
+    Counts every scanned reply, usable or not, an upper bound of the usable fan-out, so
+    the pass reads only the id columns (no bodies) of ``scanned``.
+    """
+    keys = thread_cols(scope)
+    replies = with_thread_key(scanned.where(F.col("parent_id").startswith("t1_"))
+                              .select("shard_idx", "link_id", F.expr("substr(parent_id, 4)").alias("parent_key")))
+    return skew.hot_keys(replies, [*keys, "parent_key"], threshold)
+
+
+def reply_parent_edges(usable: DataFrame, scope: str = "shard",
+                       hot: tuple[list[int], int] = ((), 1)) -> DataFrame:
     """Join each usable reply to the usable parent with that id in its thread.
 
     Returns thread keys plus ``link_id``, ``child_shard_idx``, ``child_row_idx``,
     ``parent_shard_idx``, ``parent_row_idx``, ``parent_body``, ``child_body``,
     ``score_sum`` (null when the exact sum overflows BIGINT) and ``_order``, the exact
-    decimal sum used for ranking.
+    decimal sum used for ranking. ``hot`` (from ``hot_parent_keys``) names parent keys
+    whose replies are spread over several tasks, the parent row being replicated to
+    each; other keys join unsplit.
     """
     keys = thread_cols(scope)
-    parents = parent_per_id(usable, scope).select(
-        *keys, F.col("id").alias("_pid"), "parent_shard_idx", "parent_row_idx",
+    hashes, pieces = list(hot[0]), hot[1]
+    salt = ["_salt"] if hashes else []
+    parents = parent_per_id(usable, scope, (hashes, pieces)).select(
+        *keys, F.col("id").alias("_pid"), *salt, "parent_shard_idx", "parent_row_idx",
         F.col("body").alias("parent_body"), F.col("score_value").alias("parent_score"))
     children = with_thread_key(reply_candidates(usable)).select(
         *keys, "link_id", F.col("shard_idx").alias("child_shard_idx"),
         F.col("row_idx").alias("child_row_idx"), "parent_key",
         F.col("body").alias("child_body"), F.col("score_value").alias("child_score"))
-    cond = [children[k] == parents[k] for k in keys] + [children["parent_key"] == parents["_pid"]]
+    if hashes:
+        children = skew.salt_many(children, [*keys, "parent_key"], hashes, pieces,
+                                  ["child_shard_idx", "child_row_idx"])
+    cond = ([children[k] == parents[k] for k in keys] + [children["parent_key"] == parents["_pid"]]
+            + [children[c] == parents[c] for c in salt])
     joined = children.join(parents, cond, "inner")
     exact = (F.col("parent_score").cast("decimal(20,0)") + F.col("child_score").cast("decimal(20,0)"))
     return joined.select(

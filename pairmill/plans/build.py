@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairmill.functions.text import DEFAULT_MASKS, good_body, parse_score
-from pairmill.operators import filters, pairs as pair_ops, ranking, threads
+from pairmill.operators import filters, pairs as pair_ops, ranking, skew, threads
 from pairmill.session import ensure_checkpoint_dir, shuffles_sized_for
 from pairmill.sources import shards as shard_src
 from pairmill.sources.pair_files import read_pairs_jsonl, write_pairs_jsonl
@@ -41,6 +41,9 @@ class BuildConfig:
     seed: int = ranking.DEFAULT_SEED
     val_fraction: float = ranking.DEFAULT_VAL_FRACTION
     masks: Sequence[tuple[str, str]] = field(default=DEFAULT_MASKS)
+    #: Replies to one parent above which the parent's replies are split over several
+    #: tasks; None skips the counting pass.
+    hot_key_rows: int | None = skew.HOT_KEY_ROWS
 
 
 @dataclass
@@ -74,7 +77,8 @@ def mine_pairs(comments: DataFrame, manifest: DataFrame, cfg: BuildConfig = Buil
     """Scan, filter, join, keep the top ``k`` per thread, clean and deduplicate."""
     scanned = shard_src.scan_comments(comments, manifest)
     usable = filters.usable_comments(scanned, cfg.min_score, cfg.min_len, cfg.max_len)
-    edges = threads.reply_parent_edges(usable, cfg.scope)
+    hot = threads.hot_parent_keys(scanned, cfg.scope, cfg.hot_key_rows) if cfg.hot_key_rows else ((), 1)
+    edges = threads.reply_parent_edges(usable, cfg.scope, hot)
     top = threads.top_pairs_per_thread(edges, cfg.scope, cfg.k, cfg.masks)
     return MinedPairs(manifest, scanned, usable, edges, top, cfg.scope)
 

@@ -1,0 +1,45 @@
+"""Hot parent keys are split over several tasks without changing the edges or the pairs."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import tables
+from pairmill.operators import skew, threads
+from pairmill.plans.build import BuildConfig, choose_manifest, mine_pairs
+from pairmill.sources.tables import read_table
+
+EDGE_COLS = ["child_shard_idx", "child_row_idx", "parent_shard_idx", "parent_row_idx", "score_sum"]
+
+
+def _rows(df, cols):
+    return sorted(map(tuple, df.select(*cols).collect()))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scope", ["shard", "global"])
+def test_salted_reply_join_equals_the_plain_one(spark, scale, scope):
+    root = tables(scale)
+    comments, listing = read_table(spark, root, "comments"), read_table(spark, root, "shards")
+    manifest = choose_manifest(listing)
+    plain = mine_pairs(comments, manifest, BuildConfig(scope=scope, hot_key_rows=None))
+    # A threshold of two replies makes most parents with several replies hot.
+    hot, pieces = threads.hot_parent_keys(plain.scanned, scope, 2)
+    assert hot and pieces >= 2
+    salted = mine_pairs(comments, manifest, BuildConfig(scope=scope, hot_key_rows=2))
+    assert _rows(salted.edges, EDGE_COLS) == _rows(plain.edges, EDGE_COLS)
+    assert _rows(salted.top, ["child_shard_idx", "child_row_idx", "rank", "instruction", "response"]) == \
+        _rows(plain.top, ["child_shard_idx", "child_row_idx", "rank", "instruction", "response"])
+
+
+def test_hot_rows_are_spread_and_cold_rows_are_not(spark):
+    # Made-up keys for the test: key 1 has 40 rows, key 2 has 3.
+    df = spark.createDataFrame([(1, i) for i in range(40)] + [(2, i) for i in range(3)], "k int, pos int")
+    hot, pieces = skew.hot_keys(df, ["k"], threshold=10)
+    assert len(hot) == 1 and pieces == 4
+    salted = {(r["k"], r["pos"]): r["_salt"] for r in skew.salt_many(df, ["k"], hot, pieces, ["pos"]).collect()}
+    assert {s for (k, _), s in salted.items() if k == 2} == {0}
+    assert len({s for (k, _), s in salted.items() if k == 1}) > 1
+    few = spark.createDataFrame([(1, "p1"), (2, "p2")], "k int, body string")
+    copies = sorted((r["k"], r["_salt"]) for r in skew.salt_few(few, ["k"], hot, pieces).collect())
+    assert copies == [(1, 0), (1, 1), (1, 2), (1, 3), (2, 0)]
