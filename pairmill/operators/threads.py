@@ -194,9 +194,13 @@ def self_replies(usable: DataFrame, edges: DataFrame) -> DataFrame:
             .select("shard_idx", "row_idx", "id", F.coalesce("_hit", F.lit(False)).alias("in_edges")))
 
 
-def cross_shard_edges(usable: DataFrame) -> DataFrame:
-    """Edges of the global scope whose parent sits in a different shard from the child."""
-    edges = reply_parent_edges(usable, "global")
+def cross_shard_edges(usable: DataFrame, hot: tuple[list[int], int] = ((), 1)) -> DataFrame:
+    """Edges of the global scope whose parent sits in a different shard from the child.
+
+    ``hot`` holds the global-scope hot parent keys (``hot_parent_keys``), split as in
+    ``reply_parent_edges``.
+    """
+    edges = reply_parent_edges(usable, "global", hot)
     return (edges.where(F.col("parent_shard_idx") != F.col("child_shard_idx"))
             .select("child_shard_idx", "child_row_idx", "parent_shard_idx", "parent_row_idx", "link_id"))
 

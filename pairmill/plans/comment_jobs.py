@@ -182,7 +182,9 @@ def self_replies(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_shard_edges(spark: SparkSession, root: str) -> DataFrame:
     """Edges found only when threads span shards."""
-    return threads.cross_shard_edges(_usable(spark, root))
+    scanned = _scanned(spark, root)
+    usable = filters.usable_comments(scanned, DEFAULTS.min_score, DEFAULTS.min_len, DEFAULTS.max_len)
+    return threads.cross_shard_edges(usable, threads.hot_parent_keys(scanned, "global", DEFAULTS.hot_key_rows))
 
 
 def pairs_per_parent(spark: SparkSession, root: str) -> DataFrame:
