@@ -8,7 +8,7 @@ rank shuffles; the rest is narrow.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairmill.functions import chat
@@ -20,12 +20,17 @@ TRAINING_PROMPT = "training"
 
 
 def training_texts(lines: DataFrame, prompts: DataFrame, prompt_name: str = TRAINING_PROMPT,
-                   template: chat.ChatTemplate = chat.CHATML) -> DataFrame:
-    """Valid pair lines rendered as [system, user, assistant] chats: file, line_no, split, text."""
+                   template: chat.ChatTemplate = chat.CHATML, split: Column | None = None) -> DataFrame:
+    """Valid pair lines rendered as [system, user, assistant] chats: file, line_no, split, text.
+
+    ``split`` is an expression over ``file``; by default a file named ``train.jsonl`` is
+    training data and ``val.jsonl`` validation data (``pair_files.file_split``).
+    """
     pairs = req_ops.attach_system_prompt(pair_files.load_pair_lines(lines), prompts, prompt_name)
     msgs = chat.messages(chat.message("system", F.col("_system")), chat.message("user", F.col("instruction")),
                          chat.message("assistant", F.col("response")))
-    return pairs.select("file", "line_no", pair_files.file_split("file").alias("split"),
+    which = pair_files.file_split("file") if split is None else split
+    return pairs.select("file", "line_no", which.alias("split"),
                         chat.render(msgs, add_generation_prompt=False, template=template).alias("text"))
 
 
@@ -37,9 +42,11 @@ def tokenize_texts(texts: DataFrame, spec: tokens.TokenizerSpec = tokens.Tokeniz
 
 def prepare_examples(lines: DataFrame, prompts: DataFrame, max_len: int = tokens.DEFAULT_MAX_LEN,
                      epochs: int = 1, batch: int = 2, accumulation: int = 8, seed: int = 42,
-                     spec: tokens.TokenizerSpec = tokens.TokenizerSpec()) -> DataFrame:
+                     spec: tokens.TokenizerSpec = tokens.TokenizerSpec(), split: Column | None = None,
+                     prompt_name: str = TRAINING_PROMPT) -> DataFrame:
     """Tokenized, length-capped training-split examples placed into epochs and batches."""
-    ids = tokenize_texts(training_texts(lines, prompts), spec).where(F.col("split") == "train")
+    texts = training_texts(lines, prompts, prompt_name, split=split)
+    ids = tokenize_texts(texts, spec).where(F.col("split") == "train")
     capped = tokens.cap_sequence_length(ids.select("file", "line_no", "split", F.col("input_ids").alias("ids")),
                                         "ids", max_len)
     placed = tokens.assign_training_batches(capped, ["file", "line_no"], epochs, batch, accumulation, seed)

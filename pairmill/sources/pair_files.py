@@ -85,6 +85,12 @@ def file_split(file_col: str = "file") -> F.Column:
     return F.when(f.endswith("/train.jsonl"), "train").when(f.endswith("/val.jsonl"), "val")
 
 
+def build_split(file_col: str = "file") -> F.Column:
+    """``train`` or ``val`` from the ``split=`` folder a build writes its files into, else null."""
+    found = F.regexp_extract(F.col(file_col), r"/split=(train|val)/", 1)
+    return F.when(found != "", found)
+
+
 def read_jsonl_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of JSON-lines files as (file, line_no, line), for validation.
 
