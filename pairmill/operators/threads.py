@@ -158,12 +158,22 @@ def attach_thread_first(top: DataFrame, usable: DataFrame, scope: str = "shard")
     return top.join(firsts, keys, "inner")
 
 
-def orphan_replies(usable: DataFrame, scanned: DataFrame, edges: DataFrame) -> DataFrame:
+def hot_reply_targets(scanned: DataFrame, threshold: int = skew.HOT_KEY_ROWS) -> tuple[list[int], int]:
+    """Parent ids named by at least ``threshold`` scanned replies (id columns only), and a salt count."""
+    replies = (scanned.where(F.col("parent_id").startswith("t1_"))
+               .select(F.expr("substr(parent_id, 4)").alias("parent_key")))
+    return skew.hot_keys(replies, ["parent_key"], threshold)
+
+
+def orphan_replies(usable: DataFrame, scanned: DataFrame, edges: DataFrame,
+                   hot: tuple[list[int], int] = ((), 1)) -> DataFrame:
     """Reply candidates that found no parent, with the reason.
 
     ``other_thread``: a usable comment with that id is in the same shard (so in another
     thread); ``other_shard``: one exists only in another shard; ``filtered``: some
-    scanned row has the id; ``missing``: none does.
+    scanned row has the id; ``missing``: none does. ``hot`` (``hot_reply_targets``)
+    names parent ids whose orphans are spread over several tasks, the id tables' rows
+    for them being copied per salt.
     """
     cands = reply_candidates(usable).select("shard_idx", "row_idx", "parent_key")
     found = edges.select(F.col("child_shard_idx").alias("shard_idx"),
@@ -173,9 +183,15 @@ def orphan_replies(usable: DataFrame, scanned: DataFrame, edges: DataFrame) -> D
         .withColumn("_same", F.lit(True))
     any_shard = usable.select(F.col("id").alias("parent_key")).distinct().withColumn("_any", F.lit(True))
     scanned_ids = scanned.select(F.col("id").alias("parent_key")).distinct().withColumn("_seen", F.lit(True))
-    flagged = (orphans.join(same_shard, ["shard_idx", "parent_key"], "left")
-               .join(any_shard, ["parent_key"], "left")
-               .join(scanned_ids, ["parent_key"], "left"))
+    hashes, pieces = list(hot[0]), hot[1]
+    if hashes:
+        orphans = skew.salt_many(orphans, ["parent_key"], hashes, pieces, ["shard_idx", "row_idx"])
+        same_shard, any_shard, scanned_ids = (skew.salt_few(t, ["parent_key"], hashes, pieces)
+                                              for t in (same_shard, any_shard, scanned_ids))
+    salt = ["_salt"] if hashes else []
+    flagged = (orphans.join(same_shard, ["shard_idx", "parent_key", *salt], "left")
+               .join(any_shard, ["parent_key", *salt], "left")
+               .join(scanned_ids, ["parent_key", *salt], "left"))
     cause = (F.when(F.col("_same"), "other_thread").when(F.col("_any"), "other_shard")
              .when(F.col("_seen"), "filtered").otherwise("missing"))
     return flagged.select("shard_idx", "row_idx", "parent_key", cause.alias("cause"))

@@ -171,7 +171,8 @@ def orphan_replies(spark: SparkSession, root: str) -> DataFrame:
     """Reply candidates without a parent in their thread and shard, with the cause."""
     scanned = _scanned(spark, root)
     usable = filters.usable_comments(scanned)
-    return threads.orphan_replies(usable, scanned, threads.reply_parent_edges(usable, "shard"))
+    edges = threads.reply_parent_edges(usable, "shard", threads.hot_parent_keys(scanned, "shard", DEFAULTS.hot_key_rows))
+    return threads.orphan_replies(usable, scanned, edges, threads.hot_reply_targets(scanned, DEFAULTS.hot_key_rows))
 
 
 def self_replies(spark: SparkSession, root: str) -> DataFrame:

@@ -43,3 +43,19 @@ def test_hot_rows_are_spread_and_cold_rows_are_not(spark):
     few = spark.createDataFrame([(1, "p1"), (2, "p2")], "k int, body string")
     copies = sorted((r["k"], r["_salt"]) for r in skew.salt_few(few, ["k"], hot, pieces).collect())
     assert copies == [(1, 0), (1, 1), (1, 2), (1, 3), (2, 0)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_salted_orphan_causes_equal_the_plain_ones(spark, scale):
+    from pairmill.operators import filters
+    from pairmill.sources import shards
+    root = tables(scale)
+    scanned = shards.scan_comments(read_table(spark, root, "comments"),
+                                   choose_manifest(read_table(spark, root, "shards")))
+    usable = filters.usable_comments(scanned)
+    edges = threads.reply_parent_edges(usable, "shard")
+    cols = ["shard_idx", "row_idx", "parent_key", "cause"]
+    plain = _rows(threads.orphan_replies(usable, scanned, edges), cols)
+    hot = threads.hot_reply_targets(scanned, 2)
+    assert hot[0]
+    assert _rows(threads.orphan_replies(usable, scanned, edges, hot), cols) == plain
