@@ -1,23 +1,34 @@
-"""Incremental pair mining: a Structured Streaming job that mines each shard as it arrives.
-
-Each landing file holds one whole shard (threads are local to a shard, so a shard can
-be mined on its own). Every micro-batch runs the batch miner on its shards and appends
-claims (pair, shard path) for pairs that are new, or that now have a smaller first
-shard than the one stored. The resolved table (one row per pair, least shard path)
-is the same for any arrival order, and equals the batch build's unique pairs.
+"""Incremental pair mining: Structured Streaming jobs that mine each shard as it arrives.
+
+Two queries. The mining query reads landing files, each holding one whole shard
+(threads are local to a shard, so a shard can be mined on its own), runs the batch
+miner on every micro-batch and appends all of the batch's claims (pair, shard path)
+to a mined folder; a commit log makes a replayed batch add nothing. The resolution
+query streams that folder, groups the claims by a SHA-256 key of the pair and keeps,
+in the state store, the least shard path seen for each pair; it appends a claim to
+the pair table only for a pair never seen before or seen now in a smaller shard path.
+Each batch therefore touches only its own keys, never the whole history. The resolved
+table (one row per pair, least shard path) is the same for any arrival order and
+equals the batch build's unique pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pairmill.operators import filters, threads
 from pairmill.plans.build import BuildConfig
+from pairmill.session import ship_package
 from pairmill.sources import shards as shard_src
 from pairmill.streaming import claims
 
 CLAIM_SCHEMA = "instruction string, response string, first_shard string"
+STATE_SCHEMA = "first_shard string"
 LANDING_SCHEMA = ("shard string, row_idx bigint, id string, parent_id string, link_id string, "
                   "body string, score string")
 
@@ -33,12 +44,26 @@ def mine_shard_batch(batch: DataFrame, manifest: DataFrame, cfg: BuildConfig = B
             .groupBy("instruction", "response").agg(F.min("first_shard").alias("first_shard")))
 
 
-def new_claims(mined: DataFrame, stored: DataFrame) -> DataFrame:
-    """Mined claims that are unseen, or better (smaller shard path) than every stored claim."""
-    best = stored.groupBy("instruction", "response").agg(F.min("first_shard").alias("_stored"))
-    joined = mined.join(best, ["instruction", "response"], "left")
-    return (joined.where(F.col("_stored").isNull() | (F.col("first_shard") < F.col("_stored")))
-            .select("instruction", "response", "first_shard"))
+def pair_key() -> Column:
+    """A fixed-size key of a pair; the length prefix keeps (a, bc) and (ab, c) apart."""
+    return F.sha2(F.concat(F.length("instruction").cast("string"), F.lit(":"),
+                           F.col("instruction"), F.col("response")), 256)
+
+
+def keep_improvements(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit a pair's claim when it is new or names a smaller shard path than the stored one."""
+    text, least = None, None
+    for frame in frames:
+        if frame.empty:
+            continue
+        if text is None:
+            text = (frame["instruction"].iloc[0], frame["response"].iloc[0])
+        low = frame["first_shard"].min()
+        least = low if least is None or low < least else least
+    if least is None or (state.exists and state.get[0] <= least):
+        return
+    state.update((least,))
+    yield pd.DataFrame({"instruction": [text[0]], "response": [text[1]], "first_shard": [least]})
 
 
 def resolved_pairs(spark: SparkSession, table: str) -> DataFrame:
@@ -47,25 +72,60 @@ def resolved_pairs(spark: SparkSession, table: str) -> DataFrame:
             .groupBy("instruction", "response").agg(F.min("first_shard").alias("first_shard")))
 
 
-def start_incremental_mining(spark: SparkSession, landing: str, listing: DataFrame, table: str,
-                             checkpoint: str, cfg: BuildConfig = BuildConfig(), files_per_batch: int = 1):
-    """Start the stream over ``landing`` (Parquet files, one shard each) until no file is left.
+def _trigger(writer, once: bool, interval: str):
+    return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
+
 
-    Returns the started query; ``awaitTermination()`` waits for it. A stopped query
-    resumes from ``checkpoint`` and replayed batches are skipped by the commit log.
+def start_shard_mining(spark: SparkSession, landing: str, listing: DataFrame, mined: str, checkpoint: str,
+                       cfg: BuildConfig = BuildConfig(), files_per_batch: int = 1, once: bool = True,
+                       interval: str = "1 minute"):
+    """Start the mining query over ``landing`` (Parquet files, one shard each).
+
+    Appends every batch's claims to ``mined``. With ``once`` the query stops when no
+    file is left; otherwise it runs every ``interval``. Returns the started query.
     """
     manifest = shard_src.select_shards(listing, cfg.community).checkpoint(eager=True)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if claims.is_committed(spark, table, batch_id):
+        if claims.is_committed(spark, mined, batch_id):
             return
-        mined = mine_shard_batch(batch, manifest, cfg)
-        stored = claims.read_claims(spark, table, CLAIM_SCHEMA, below=batch_id)
-        claims.append_batch(new_claims(mined, stored), table, batch_id)
+        claims.append_batch(mine_shard_batch(batch, manifest, cfg), mined, batch_id)
 
     stream = (spark.readStream.schema(LANDING_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing))
-    return (stream.writeStream.foreachBatch(each_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start())
+    return _trigger(stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint),
+                    once, interval).start()
+
+
+def start_claim_resolution(spark: SparkSession, mined: str, table: str, checkpoint: str, once: bool = True,
+                           interval: str = "1 minute"):
+    """Start the resolution query: new or improved claims of ``mined`` appended to ``table``.
+
+    Every mined claim file is read once; a claim repeated by a replayed mining batch
+    only meets its own stored minimum. Returns the started query.
+    """
+    ship_package(spark)  # the state function runs in Python workers
+    stream = spark.readStream.schema(CLAIM_SCHEMA).parquet(f"{mined.rstrip('/')}/batch=*/attempt=*")
+    best = (stream.withColumn("_pk", pair_key())
+            .groupBy("_pk")
+            .applyInPandasWithState(keep_improvements, CLAIM_SCHEMA, STATE_SCHEMA, "append",
+                                    GroupStateTimeout.NoTimeout))
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        if claims.is_committed(spark, table, batch_id):
+            # The claims are stored already; the batch still runs so that the state
+            # stores advance (or, from a fresh checkpoint, are rebuilt).
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        claims.append_batch(batch, table, batch_id)
+
+    writer = best.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint).outputMode("append")
+    return _trigger(writer, once, interval).start()
+
+
+def catch_up(spark: SparkSession, landing: str, listing: DataFrame, mined: str, table: str,
+             checkpoint_root: str, cfg: BuildConfig = BuildConfig(), files_per_batch: int = 1) -> None:
+    """Process every shard landed so far: mine the new ones, then resolve their claims."""
+    root = checkpoint_root.rstrip("/")
+    start_shard_mining(spark, landing, listing, mined, f"{root}/mining", cfg, files_per_batch).awaitTermination()
+    start_claim_resolution(spark, mined, table, f"{root}/resolution").awaitTermination()
