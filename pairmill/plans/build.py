@@ -29,7 +29,7 @@ class EmptyBuildError(RuntimeError):
 
 @dataclass(frozen=True)
 class BuildConfig:
-    """Parameters of a build; the defaults are those of the original dataset script."""
+    """Parameters of a build, with the defaults of the standard pair build."""
     community: str = "love_advice"
     scope: str = "shard"
     shards: int | None = None
