@@ -32,6 +32,15 @@ def latest_comment_versions(comments: DataFrame) -> DataFrame:
     return merge_comment_versions(comments.select(*COMMENT_COLUMNS, F.lit(1).cast("bigint").alias("n_records")))
 
 
+def latest_parents(comments: DataFrame) -> DataFrame:
+    """Per id, the ``parent_id`` of its newest record: the record ``latest_comment_versions`` keeps.
+
+    Only the id, the parent reference and the ordering columns are read and shuffled,
+    not the bodies and other fields of the full version merge.
+    """
+    return comments.groupBy("id").agg(F.max_by("parent_id", _recency()).alias("parent_id"))
+
+
 def upsert_comment_versions(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Upsert new crawls into a current-version table keyed by id.
 

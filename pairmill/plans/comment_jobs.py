@@ -198,8 +198,8 @@ def thread_reply_depth(spark: SparkSession, root: str) -> DataFrame:
     """Depth and root of each scanned comment id, over the current comment versions."""
     comments, listing = _inputs(spark, root)
     ids = shard_src.scan_comments(comments, choose_manifest(listing, DEFAULTS)).select("id").distinct()
-    latest = comment_ops.latest_comment_versions(comments).join(ids, "id", "left_semi")
-    return comment_ops.reply_depth(latest.select("id", "parent_id"))
+    latest = comment_ops.latest_parents(comments).join(ids, "id", "left_semi")
+    return comment_ops.reply_depth(latest)
 
 
 # Pairs: dedup, yield, target

@@ -119,3 +119,10 @@ def test_comment_table_upserts_batch_after_batch(spark):
     assert sorted(got) == sorted(spark_rows(comment_ops.latest_comment_versions(comments)))
     # The earlier version stays readable; nothing was overwritten.
     assert spark.read.parquet(first).count() > 0
+
+
+def test_latest_parents_are_the_parents_of_the_latest_versions(spark):
+    for scale in ("sf0.01", "odd"):
+        comments = read_table(spark, tables(scale), "comments")
+        full = sorted(spark_rows(comment_ops.latest_comment_versions(comments), ["id", "parent_id"]))
+        assert sorted(spark_rows(comment_ops.latest_parents(comments), ["id", "parent_id"])) == full
