@@ -28,8 +28,10 @@ def new_version(root: str, prefix: str = "version") -> tuple[str, str]:
 def commit(spark: SparkSession, root: str, version: str, path: str, n_rows: int | None = None,
            log: str = "_versions") -> None:
     """Append the written version to the table's log, making it the newest for readers."""
-    line = spark.createDataFrame([(version, path, n_rows)], LOG_SCHEMA)
-    line.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{log}")
+    # One row built in the JVM from literals; no Python worker is needed to write it.
+    line = spark.range(1, numPartitions=1).select(F.lit(version).alias("version"), F.lit(path).alias("path"),
+                                                  F.lit(n_rows).cast("bigint").alias("n_rows"))
+    line.write.mode("append").json(f"{root.rstrip('/')}/{log}")
 
 
 def newest_path(spark: SparkSession, root: str, log: str = "_versions") -> str | None:

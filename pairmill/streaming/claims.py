@@ -48,8 +48,9 @@ def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     spark = rows.sparkSession
     path = f"{table.rstrip('/')}/batch={batch_id}/attempt={uuid.uuid4().hex}"
     rows.write.mode("errorifexists").parquet(path)
-    spark.createDataFrame([(batch_id, path)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
-        _commits_dir(table))
+    line = spark.range(1, numPartitions=1).select(F.lit(batch_id).cast("bigint").alias("batch_id"),
+                                                  F.lit(path).alias("path"))
+    line.write.mode("append").json(_commits_dir(table))
 
 
 def read_claims(spark: SparkSession, table: str, schema: str, below: int | None = None) -> DataFrame:
