@@ -158,7 +158,9 @@ def build_pair_dataset(comments: DataFrame, listing: DataFrame, out_root: str,
     """
     spark = comments.sparkSession
     ensure_checkpoint_dir(spark)
-    manifest = choose_manifest(listing, cfg)
+    # The numbered manifest (one row per file) is read by several steps; computing it
+    # once keeps the listing scan and its numbering out of every later plan.
+    manifest = choose_manifest(listing, cfg).checkpoint(eager=True)
     with shuffles_sized_for(spark, selected_bytes(listing, manifest)):
         unique = target_pairs(comments, manifest, cfg).select("instruction", "response").checkpoint(eager=True)
         n = unique.count()
