@@ -35,7 +35,8 @@ def _build(args: argparse.Namespace) -> dict:
     else:
         comments, listing = spark.read.parquet(args.comments), spark.read.parquet(args.listing)
     cfg = replace(build.BuildConfig(), community=args.community, scope=args.scope, shards=args.shards,
-                  target=args.target, min_score=args.min_score, seed=args.seed, val_fraction=args.val_fraction)
+                  target=args.target, min_score=args.min_score, seed=args.seed, val_fraction=args.val_fraction,
+                  hot_key_rows=args.hot_key_rows or None)
     result = build.build_pair_dataset(comments, listing, args.out, cfg)
     return {"path": result.path, **result.counts}
 
@@ -73,6 +74,8 @@ def parser() -> argparse.ArgumentParser:
     b.add_argument("--min-score", type=int, default=build.BuildConfig.min_score)
     b.add_argument("--seed", type=int, default=build.BuildConfig.seed)
     b.add_argument("--val-fraction", type=float, default=build.BuildConfig.val_fraction)
+    b.add_argument("--hot-key-rows", type=int, default=build.BuildConfig.hot_key_rows,
+                   help="replies to one parent above which they are split over tasks; 0 skips the count")
     b.set_defaults(run=_build)
 
     t = sub.add_parser("prepare", help="tokenize, cap and batch the training pairs of a build")
