@@ -54,8 +54,9 @@ def near_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
                      .select(*sketched.columns), "chosen")
     buckets = _buckets(chosen)
     members = written(chosen.drop("bands").join(buckets.select("node").distinct(), "node", "left_semi"), "members")
+    # Members grow with the corpus, so both sides are shuffled whatever their size.
     member_texts = written(
-        texts.join(members.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "node"),
+        texts.join(members.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "node").hint("merge"),
                    F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
         .select("node", "text"), "member-texts")
 
