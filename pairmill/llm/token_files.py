@@ -82,31 +82,53 @@ def _rank(level: dict[str, bytes], at: int) -> int:
 class WordIds(dict):
     """Ids of every word looked up, as little-endian unsigned 32-bit integers.
 
-    The tokenizer must drop white space, so that the words of a text are encoded alone.
+    The tokenizer must drop white space and ignore case, so that the words of a text are
+    encoded alone. ``stems`` remembers what the tokenizer returned; words that differ from a
+    stem by capitals or one closing mark are derived from it.
     """
 
     def __init__(self, tokenizer: tokenizers.Tokenizer) -> None:
-        self.encode, self.tokenize = tokenizer.encode, tokenizer.model.tokenize
-        self.marks = tuple(t.content.encode("utf-8")[:1] for t in tokenizer.get_added_tokens_decoder().values())
+        self.tokenizer, self.tokenize = tokenizer, tokenizer.model.tokenize
+        self.stems: dict[str, bytes] = {}
+        self.letters: dict[str, str | None] = {}
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         text = word.decode("utf-8")
-        if word.isalpha() and word.islower():
-            # Plain lower-case letters pass the normaliser and the splitter unchanged.
-            ids = [token.id for token in self.tokenize(text)]
-        elif word[-1:] in b".,!?" and word[:-1].isalpha():
-            value = self[word] = self[word[:-1].lower()] + self[word[-1:]]
-            return value
-        elif word.isalpha():
-            value = self[word] = self[word.lower()]
-            return value
+        lower = text if "Σ" in text else text.lower()  # the one letter whose small form depends on its place
+        if text.isalpha():
+            value = self.stem(lower)
+        elif text[-1] in ".,!?" and text[:-1].isalpha():
+            value = self.stem(lower[:-1]) + self.stem(text[-1])
         else:
-            ids = self.encode(text, add_special_tokens=False).ids
-        value = self[word] = np.array(ids, "<u4").tobytes()
+            value = self.stem(text)
+        self[word] = value
         return value
 
+    def stem(self, text: str) -> bytes:
+        value = self.stems.get(text)
+        if value is None:
+            if len(self.stems) >= REMEMBERED_WORDS:
+                self.stems.clear()
+            plain = [self.letters[c] if c in self.letters else self.letter(c) for c in text]
+            if None in plain:
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            else:
+                ids = [token.id for token in self.tokenize("".join(plain))]
+            value = self.stems[text] = np.array(ids, "<u4").tobytes()
+        return value
+
+    def letter(self, char: str) -> str | None:
+        """How the model sees a Latin letter that the normaliser leaves alone; None for any other character.
+
+        Such letters neither combine with each other nor end a word, so a word of them needs
+        no further normalising or splitting.
+        """
+        plain = char.isalpha() and char < "\u0250" and self.tokenizer.normalizer.normalize_str(char) == char
+        self.letters[char] = self.tokenizer.pre_tokenizer.pre_tokenize_str(char)[0][0] if plain else None
+        return self.letters[char]
+
 
 @lru_cache(maxsize=2)
 def _words(tokenizer_json: bytes) -> WordIds:
