@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairmill.functions.text import DEFAULT_MASKS, clean_text
-from pairmill.operators import skew
+from pairmill.session import ensure_checkpoint_dir
 
 SCOPES = ("shard", "global")
 DEFAULT_K = 3
@@ -42,24 +42,16 @@ def reply_candidates(usable: DataFrame) -> DataFrame:
             .select("*", F.expr("substr(parent_id, 4)").alias("parent_key")))
 
 
-def parent_per_id(usable: DataFrame, scope: str = "shard",
-                  hot: tuple[list[int], int] = ((), 1)) -> DataFrame:
+def parent_per_id(usable: DataFrame, scope: str = "shard") -> DataFrame:
     """One parent row per id in a thread: the usable row at the greatest position.
 
     Earlier rows with the same id stay children. Returns thread keys, ``id``,
     ``parent_shard_idx``, ``parent_row_idx``, ``link_id``, ``body``, ``score_value``
-    and ``n_rows``. With ``hot`` keys (see ``reply_parent_edges``) the rows of a hot
-    id are copied once per salt before the aggregation, which then groups by
-    (thread, id, ``_salt``) and returns ``_salt`` too.
+    and ``n_rows``.
     """
-    keys = thread_cols(scope)
-    rows = with_thread_key(usable)
-    group = [*keys, "id"]
-    if hot[0]:
-        rows = skew.salt_few(rows, group, list(hot[0]), hot[1])
-        group = [*group, "_salt"]
+    group = [*thread_cols(scope), "id"]
     last = F.max_by(F.struct("shard_idx", "row_idx", "link_id", "body", "score_value"), _pos())
-    out = rows.groupBy(*group).agg(last.alias("p"), F.count(F.lit(1)).alias("n_rows"))
+    out = with_thread_key(usable).groupBy(*group).agg(last.alias("p"), F.count(F.lit(1)).alias("n_rows"))
     return out.select(
         *group,
         F.col("p.shard_idx").alias("parent_shard_idx"), F.col("p.row_idx").alias("parent_row_idx"),
@@ -67,49 +59,48 @@ def parent_per_id(usable: DataFrame, scope: str = "shard",
         F.col("p.score_value").alias("score_value"), "n_rows")
 
 
-def hot_parent_keys(scanned: DataFrame, scope: str = "shard",
-                    threshold: int = skew.HOT_KEY_ROWS) -> tuple[list[int], int]:
-    """Parent keys (thread, parent id) with at least ``threshold`` replies, and a salt count.
+def best_replies(replies: DataFrame, scope: str, k: int) -> DataFrame:
+    """The ``k`` replies of every parent that can be among its thread's best ``k`` edges.
 
-    Counts every scanned reply, usable or not, an upper bound of the usable fan-out, so
-    the pass reads only the id columns (no bodies) of ``scanned``.
+    Edges of one parent rank by the reply's own score, then by its position. Spark cuts
+    each map task's rows to ``k`` per parent before the shuffle, so a parent with any
+    number of replies costs no more than another.
     """
-    keys = thread_cols(scope)
-    replies = with_thread_key(scanned.where(F.col("parent_id").startswith("t1_"))
-                              .select("shard_idx", "link_id", F.expr("substr(parent_id, 4)").alias("parent_key")))
-    return skew.hot_keys(replies, [*keys, "parent_key"], threshold)
+    w = (Window.partitionBy(*thread_cols(scope), "parent_key")
+         .orderBy(F.col("score_value").desc(), "shard_idx", "row_idx"))
+    return replies.withColumn("_best", F.row_number().over(w)).where(F.col("_best") <= k).drop("_best")
 
 
-def reply_parent_edges(usable: DataFrame, scope: str = "shard",
-                       hot: tuple[list[int], int] = ((), 1)) -> DataFrame:
+def reply_parent_edges(usable: DataFrame, scope: str = "shard", best: int | None = None) -> DataFrame:
     """Join each usable reply to the usable parent with that id in its thread.
 
     Returns thread keys plus ``link_id``, ``child_shard_idx``, ``child_row_idx``,
     ``parent_shard_idx``, ``parent_row_idx``, ``parent_body``, ``child_body``,
     ``score_sum`` (null when the exact sum overflows BIGINT) and ``_order``, the exact
-    decimal sum used for ranking. ``hot`` (from ``hot_parent_keys``) names parent keys
-    whose replies are spread over several tasks, the parent row being replicated to
-    each; other keys join unsplit.
+    decimal sum used for ranking. With ``best`` only that many replies of each parent
+    are joined (``best_replies``), all that a top-``best`` cut needs. Without it every
+    edge is returned; the parents are then stored first, so that both sides of the join
+    are plain shuffles, whose hot keys adaptive execution splits.
     """
     keys = thread_cols(scope)
-    hashes, pieces = list(hot[0]), hot[1]
-    salt = ["_salt"] if hashes else []
-    parents = parent_per_id(usable, scope, (hashes, pieces)).select(
-        *keys, F.col("id").alias("_pid"), *salt, "parent_shard_idx", "parent_row_idx",
+    parents = parent_per_id(usable, scope).select(
+        *[F.col(k).alias(f"_parent{k}") for k in keys], F.col("id").alias("_pid"), "parent_shard_idx", "parent_row_idx",
         F.col("body").alias("parent_body"), F.col("score_value").alias("parent_score"))
-    children = with_thread_key(reply_candidates(usable)).select(
+    replies = with_thread_key(reply_candidates(usable))
+    if best is None:
+        ensure_checkpoint_dir(usable.sparkSession)
+        parents = parents.checkpoint(eager=True)
+    else:
+        replies = best_replies(replies, scope, best)
+    children = replies.select(
         *keys, "link_id", F.col("shard_idx").alias("child_shard_idx"),
         F.col("row_idx").alias("child_row_idx"), "parent_key",
         F.col("body").alias("child_body"), F.col("score_value").alias("child_score"))
-    if hashes:
-        children = skew.salt_many(children, [*keys, "parent_key"], hashes, pieces,
-                                  ["child_shard_idx", "child_row_idx"])
-    cond = ([children[k] == parents[k] for k in keys] + [children["parent_key"] == parents["_pid"]]
-            + [children[c] == parents[c] for c in salt])
+    cond = [F.col(k) == F.col(f"_parent{k}") for k in keys] + [F.col("parent_key") == F.col("_pid")]
     joined = children.join(parents, cond, "inner")
     exact = (F.col("parent_score").cast("decimal(20,0)") + F.col("child_score").cast("decimal(20,0)"))
     return joined.select(
-        *[children[k] for k in keys], "link_id", "child_shard_idx", "child_row_idx",
+        *keys, "link_id", "child_shard_idx", "child_row_idx",
         "parent_shard_idx", "parent_row_idx", "parent_body", "child_body",
         F.try_add(F.col("parent_score"), F.col("child_score")).alias("score_sum"),
         exact.alias("_order"))
@@ -158,22 +149,13 @@ def attach_thread_first(top: DataFrame, usable: DataFrame, scope: str = "shard")
     return top.join(firsts, keys, "inner")
 
 
-def hot_reply_targets(scanned: DataFrame, threshold: int = skew.HOT_KEY_ROWS) -> tuple[list[int], int]:
-    """Parent ids named by at least ``threshold`` scanned replies (id columns only), and a salt count."""
-    replies = (scanned.where(F.col("parent_id").startswith("t1_"))
-               .select(F.expr("substr(parent_id, 4)").alias("parent_key")))
-    return skew.hot_keys(replies, ["parent_key"], threshold)
-
-
-def orphan_replies(usable: DataFrame, scanned: DataFrame, edges: DataFrame,
-                   hot: tuple[list[int], int] = ((), 1)) -> DataFrame:
+def orphan_replies(usable: DataFrame, scanned: DataFrame, edges: DataFrame) -> DataFrame:
     """Reply candidates that found no parent, with the reason.
 
     ``other_thread``: a usable comment with that id is in the same shard (so in another
     thread); ``other_shard``: one exists only in another shard; ``filtered``: some
-    scanned row has the id; ``missing``: none does. ``hot`` (``hot_reply_targets``)
-    names parent ids whose orphans are spread over several tasks, the id tables' rows
-    for them being copied per salt.
+    scanned row has the id; ``missing``: none does. The cause is found once per shard
+    and parent id, however many replies name it, and then joined to the replies.
     """
     cands = reply_candidates(usable).select("shard_idx", "row_idx", "parent_key")
     found = edges.select(F.col("child_shard_idx").alias("shard_idx"),
@@ -183,18 +165,16 @@ def orphan_replies(usable: DataFrame, scanned: DataFrame, edges: DataFrame,
         .withColumn("_same", F.lit(True))
     any_shard = usable.select(F.col("id").alias("parent_key")).distinct().withColumn("_any", F.lit(True))
     scanned_ids = scanned.select(F.col("id").alias("parent_key")).distinct().withColumn("_seen", F.lit(True))
-    hashes, pieces = list(hot[0]), hot[1]
-    if hashes:
-        orphans = skew.salt_many(orphans, ["parent_key"], hashes, pieces, ["shard_idx", "row_idx"])
-        same_shard, any_shard, scanned_ids = (skew.salt_few(t, ["parent_key"], hashes, pieces)
-                                              for t in (same_shard, any_shard, scanned_ids))
-    salt = ["_salt"] if hashes else []
-    flagged = (orphans.join(same_shard, ["shard_idx", "parent_key", *salt], "left")
-               .join(any_shard, ["parent_key", *salt], "left")
-               .join(scanned_ids, ["parent_key", *salt], "left"))
+    ensure_checkpoint_dir(usable.sparkSession)
+    flagged = (orphans.select("shard_idx", "parent_key").distinct()
+               .join(same_shard, ["shard_idx", "parent_key"], "left")
+               .join(any_shard, ["parent_key"], "left").join(scanned_ids, ["parent_key"], "left"))
     cause = (F.when(F.col("_same"), "other_thread").when(F.col("_any"), "other_shard")
              .when(F.col("_seen"), "filtered").otherwise("missing"))
-    return flagged.select("shard_idx", "row_idx", "parent_key", cause.alias("cause"))
+    causes = flagged.select("shard_idx", "parent_key", cause.alias("cause")).checkpoint(eager=True)
+    causes = causes.withColumnsRenamed({"shard_idx": "_shard", "parent_key": "_key"})
+    return (orphans.join(causes, (F.col("shard_idx") == F.col("_shard")) & (F.col("parent_key") == F.col("_key")))
+            .select("shard_idx", "row_idx", "parent_key", "cause"))
 
 
 def self_replies(usable: DataFrame, edges: DataFrame) -> DataFrame:
@@ -210,13 +190,9 @@ def self_replies(usable: DataFrame, edges: DataFrame) -> DataFrame:
             .select("shard_idx", "row_idx", "id", F.coalesce("_hit", F.lit(False)).alias("in_edges")))
 
 
-def cross_shard_edges(usable: DataFrame, hot: tuple[list[int], int] = ((), 1)) -> DataFrame:
-    """Edges of the global scope whose parent sits in a different shard from the child.
-
-    ``hot`` holds the global-scope hot parent keys (``hot_parent_keys``), split as in
-    ``reply_parent_edges``.
-    """
-    edges = reply_parent_edges(usable, "global", hot)
+def cross_shard_edges(usable: DataFrame) -> DataFrame:
+    """Edges of the global scope whose parent sits in a different shard from the child."""
+    edges = reply_parent_edges(usable, "global")
     return (edges.where(F.col("parent_shard_idx") != F.col("child_shard_idx"))
             .select("child_shard_idx", "child_row_idx", "parent_shard_idx", "parent_row_idx", "link_id"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairmill.functions.text import DEFAULT_MASKS, good_body, parse_score
-from pairmill.operators import filters, pairs as pair_ops, ranking, skew, threads
+from pairmill.operators import filters, pairs as pair_ops, ranking, threads
 from pairmill.session import ensure_checkpoint_dir, shuffles_sized_for
 from pairmill.sources import shards as shard_src
 from pairmill.sources.pair_files import read_pairs_jsonl, write_pairs_jsonl
@@ -41,9 +41,6 @@ class BuildConfig:
     seed: int = ranking.DEFAULT_SEED
     val_fraction: float = ranking.DEFAULT_VAL_FRACTION
     masks: Sequence[tuple[str, str]] = field(default=DEFAULT_MASKS)
-    #: Replies to one parent above which the parent's replies are split over several
-    #: tasks; None skips the counting pass.
-    hot_key_rows: int | None = skew.HOT_KEY_ROWS
 
 
 @dataclass
@@ -52,10 +49,14 @@ class MinedPairs:
     manifest: DataFrame
     scanned: DataFrame
     usable: DataFrame
-    edges: DataFrame
     top: DataFrame
     scope: str = "shard"
 
+    @cached_property
+    def edges(self) -> DataFrame:
+        """Every reply edge, not only those that the top pairs need; planned only when a report asks."""
+        return threads.reply_parent_edges(self.usable, self.scope)
+
     @cached_property
     def pairs(self) -> DataFrame:
         """Unique pairs with their full first occurrence; planned only when a report asks."""
@@ -77,10 +78,9 @@ def mine_pairs(comments: DataFrame, manifest: DataFrame, cfg: BuildConfig = Buil
     """Scan, filter, join, keep the top ``k`` per thread, clean and deduplicate."""
     scanned = shard_src.scan_comments(comments, manifest)
     usable = filters.usable_comments(scanned, cfg.min_score, cfg.min_len, cfg.max_len)
-    hot = threads.hot_parent_keys(scanned, cfg.scope, cfg.hot_key_rows) if cfg.hot_key_rows else ((), 1)
-    edges = threads.reply_parent_edges(usable, cfg.scope, hot)
+    edges = threads.reply_parent_edges(usable, cfg.scope, best=cfg.k)
     top = threads.top_pairs_per_thread(edges, cfg.scope, cfg.k, cfg.masks)
-    return MinedPairs(manifest, scanned, usable, edges, top, cfg.scope)
+    return MinedPairs(manifest, scanned, usable, top, cfg.scope)
 
 
 def unique_pairs(top: DataFrame) -> DataFrame:
@@ -105,14 +105,12 @@ def pairs_to_target(mined: MinedPairs, target: int) -> DataFrame:
 def target_pairs(comments: DataFrame, manifest: DataFrame, cfg: BuildConfig = BuildConfig()) -> DataFrame:
     """Unique pairs (instruction, response, shard_idx) of the shards a build reads.
 
-    With ``scope="shard"`` a shard's pairs, and the count of pairs that first occur in
-    it, depend only on that shard and the shards before it. A build with a positive
-    target therefore mines prefixes of 1, 2, 4, ... shards and stops at the first
-    prefix holding at least ``target`` unique pairs (or all shards): the cutoff lies
-    inside it, so the result is exact while later shards are never read, and at most
-    about twice the needed shards are mined in all. A negative target reads shard 0
-    only. The global scope, where a reply can meet a parent in any later shard, mines
-    every shard and then applies the cutoff.
+    With ``scope="shard"`` a shard's pairs depend only on that shard, and whether they are
+    new only on the shards before it. A build with a positive target therefore mines 1,
+    then 2, then 4, ... further shards, each shard once, and stops as soon as the pairs
+    found hold the target: the cutoff then lies inside the shards read. A negative target
+    reads shard 0 only. The global scope, where a reply can meet a parent in any later
+    shard, mines every shard and then applies the cutoff.
     """
     if cfg.target == 0:
         return unique_pairs(mine_pairs(comments, manifest, cfg).top)
@@ -121,14 +119,17 @@ def target_pairs(comments: DataFrame, manifest: DataFrame, cfg: BuildConfig = Bu
     if cfg.target < 0:
         return unique_pairs(mine_pairs(comments, manifest.where(F.col("shard_idx") == 0), cfg).top)
     n_shards = manifest.count()  # a listing-sized action: one row per file
-    prefix = 1
+    start, step, unique = 0, 1, None
     while True:
-        part = manifest.where(F.col("shard_idx") < prefix)
-        unique = unique_pairs(mine_pairs(comments, part, cfg).top).checkpoint(eager=True)
-        if prefix >= n_shards or unique.count() >= cfg.target:
+        part = manifest.where((F.col("shard_idx") >= start) & (F.col("shard_idx") < start + step))
+        found = unique_pairs(mine_pairs(comments, part, cfg).top)
+        if unique is not None:
+            found = unique.union(found).groupBy("instruction", "response").agg(F.min("shard_idx").alias("shard_idx"))
+        unique = found.checkpoint(eager=True)
+        start, step = start + step, 2 * step
+        if start >= n_shards or unique.count() >= cfg.target:
             break
-        prefix *= 2
-    yields = pair_ops.running_new_pairs(part, unique)
+    yields = pair_ops.running_new_pairs(manifest.where(F.col("shard_idx") < start), unique)
     return pair_ops.keep_shards(unique, pair_ops.target_shard_cutoff(yields, cfg.target))
 
 

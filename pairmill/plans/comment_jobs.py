@@ -17,7 +17,7 @@ from pairmill.functions import text
 from pairmill.operators import comments as comment_ops
 from pairmill.operators import filters, pairs as pair_ops, profile, ranking, threads
 from pairmill.plans.build import BuildConfig, build_pair_dataset as run_build, choose_manifest, mine_pairs
-from pairmill.plans.build import read_build, scan_counts
+from pairmill.plans.build import read_build, scan_counts, unique_pairs
 from pairmill.session import fresh_dir
 from pairmill.sources import shards as shard_src
 from pairmill.sources import pair_files
@@ -171,8 +171,8 @@ def orphan_replies(spark: SparkSession, root: str) -> DataFrame:
     """Reply candidates without a parent in their thread and shard, with the cause."""
     scanned = _scanned(spark, root)
     usable = filters.usable_comments(scanned)
-    edges = threads.reply_parent_edges(usable, "shard", threads.hot_parent_keys(scanned, "shard", DEFAULTS.hot_key_rows))
-    return threads.orphan_replies(usable, scanned, edges, threads.hot_reply_targets(scanned, DEFAULTS.hot_key_rows))
+    edges = threads.reply_parent_edges(usable, "shard")
+    return threads.orphan_replies(usable, scanned, edges)
 
 
 def self_replies(spark: SparkSession, root: str) -> DataFrame:
@@ -185,7 +185,7 @@ def cross_shard_edges(spark: SparkSession, root: str) -> DataFrame:
     """Edges found only when threads span shards."""
     scanned = _scanned(spark, root)
     usable = filters.usable_comments(scanned, DEFAULTS.min_score, DEFAULTS.min_len, DEFAULTS.max_len)
-    return threads.cross_shard_edges(usable, threads.hot_parent_keys(scanned, "global", DEFAULTS.hot_key_rows))
+    return threads.cross_shard_edges(usable)
 
 
 def pairs_per_parent(spark: SparkSession, root: str) -> DataFrame:
@@ -253,7 +253,8 @@ def approx_distinct_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def shuffle_rank_pairs(spark: SparkSession, root: str, seed: int = DEFAULTS.seed) -> DataFrame:
     """Unique pairs with a seeded, partitioning-independent rank 1..n."""
-    unique = _mined(spark, root).pairs.select("instruction", "response")
+    # The rank reads the pairs twice, so they are stored first.
+    unique = unique_pairs(_mined(spark, root).top).select("instruction", "response").checkpoint(eager=True)
     return ranking.shuffle_rank_pairs(unique, seed)
 
 

@@ -63,20 +63,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-#: Input bytes per initial shuffle partition, and the bounds of the initial count. A job
+#: Input bytes per initial shuffle partition. A job
 #: whose input is known (a listing's file sizes) starts its shuffles with about one
 #: partition per GiB of input; adaptive execution then merges partitions that come out
 #: small and splits skewed ones, but never splits a partition that is simply too big.
 INPUT_BYTES_PER_PARTITION = 1 << 30
-MAX_INITIAL_PARTITIONS = 65_536
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def initial_partitions(spark: SparkSession, input_bytes: int) -> int:
     """Initial shuffle partition count for ``input_bytes`` of input, at least the cluster's parallelism."""
     wanted = math.ceil(max(input_bytes, 0) / INPUT_BYTES_PER_PARTITION)
-    floor = spark.sparkContext.defaultParallelism
-    return int(min(max(wanted, floor, 1), max(MAX_INITIAL_PARTITIONS, floor)))
+    return max(wanted, spark.sparkContext.defaultParallelism, 1)
 
 
 @contextmanager

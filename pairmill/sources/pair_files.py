@@ -1,9 +1,8 @@
 """JSON-lines pair files: validated loading, quarantine of bad lines, and the build sink.
 
-Lines are validated inside the JVM with Spark's VARIANT parser. A line is wrapped in
-``[`` ``]`` before parsing so that trailing text after the object (which the parser
-would otherwise ignore) makes the line invalid, and the array must hold exactly one
-object.
+Lines are validated inside the JVM with Spark's VARIANT parser, which ignores text after
+the first value. A line is therefore parsed inside ``[`` ``]`` and inside an object: text
+that closes one of the two early leaves the other broken.
 """
 
 from __future__ import annotations
@@ -47,12 +46,20 @@ def parse_pair_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``instruction`` and ``response`` strings of valid lines. A leading U+FEFF and
     surrounding ASCII whitespace are removed first; extra fields are ignored.
     """
+    # A repeated key keeps its last value, as common JSON readers do.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     cleaned = F.trim(F.regexp_replace(F.col(line_col), "^\ufeff", ""), F.lit(ASCII_WS))
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("_c"), F.lit("]")))
-    df = (lines.withColumn("_c", cleaned)
-          .withColumn("_v", wrapped)
-          .withColumn("_items", F.try_variant_get("_v", "$", "array<variant>"))
-          .withColumn("_o", F.when(F.size("_items") == 1, F.col("_items")[0])))
+
+    def parsed(text: F.Column) -> F.Column:
+        whole = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+        return F.struct(text.alias("c"), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("items"),
+                        whole.isNotNull().alias("whole"))
+
+    # Filters and projections are not moved below a generator, so each line is parsed once.
+    df = (lines.withColumn("_p", F.explode(F.transform(F.array(cleaned), parsed)))
+          .withColumn("_c", F.col("_p.c"))
+          .withColumn("_items", F.try_variant_get("_p.items", "$", "array<variant>"))
+          .withColumn("_o", F.when(F.col("_p.whole") & (F.size("_items") == 1), F.col("_items")[0])))
     is_obj = F.schema_of_variant("_o").startswith("OBJECT")
     fi, fr = _field(F.col("_o"), "instruction"), _field(F.col("_o"), "response")
     reason = (F.when(F.col("_c") == "", "blank")
@@ -64,7 +71,7 @@ def parse_pair_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
                                               F.try_variant_get("_o", "$.instruction", "string")))
             .withColumn("response", F.when(F.col("reason").isNull(),
                                            F.try_variant_get("_o", "$.response", "string")))
-            .drop("_c", "_v", "_items", "_o"))
+            .drop("_c", "_p", "_items", "_o"))
 
 
 def load_pair_lines(lines: DataFrame) -> DataFrame:
@@ -128,10 +135,8 @@ def write_pairs_jsonl(split: DataFrame, root: str, n_rows: int | None = None,
     n = split.count() if n_rows is None else n_rows
     parts = max(1, math.ceil(n / rows_per_file))
     build_id, target = versioned.new_version(root, "build")
-    # Up to rows_per_file rows fit one ordered file per split; beyond that, range
-    # partitioning on (split, rank) gives files whose name order is rank order.
-    spread = split.repartition(1) if parts == 1 else split.repartitionByRange(parts, "split", "rank")
-    (spread.sortWithinPartitions("split", "rank")
+    # Range partitioning on (split, rank) gives files whose name order is rank order.
+    (split.repartitionByRange(parts, "split", "rank").sortWithinPartitions("split", "rank")
      .select("split", "instruction", "response")
      .write.mode("errorifexists").partitionBy("split").json(target))
     versioned.commit(spark, root, build_id, target, n, log=BUILD_LOG)

@@ -128,3 +128,21 @@ def test_large_builds_write_several_files_in_rank_order(spark):
             assert len(files) > 1
     assert sorted(map(tuple, pair_files.read_pairs_jsonl(spark, out).select("instruction", "response").collect())) \
         == sorted(map(tuple, pairs.collect()))
+
+
+def test_text_after_the_object_and_repeated_keys(spark):
+    # Made-up lines: the first five hold more than one JSON value, the last two are valid.
+    bad = ['{"instruction":"a","response":"b"}] junk', '{"instruction":"a","response":"b"} junk',
+           '{"instruction":"a","response":"b"}} junk', '{"instruction":"a","response":"b"},{"x":1}',
+           '{"instruction":"a","response":"b"},"w":{}']
+    good = ['{"instruction":"a","response":"b","extra":1,"extra":2}', '{"response":"b","instruction":"a"}']
+    lines = spark.createDataFrame([("f", i, line) for i, line in enumerate(bad + good)], "file string, line_no long, line string")
+    rows = pair_files.parse_pair_lines(lines).orderBy("line_no").collect()
+    assert [r["reason"] for r in rows] == ["not_json"] * len(bad) + [None] * len(good)
+    assert [(r["instruction"], r["response"]) for r in rows[len(bad):]] == [("a", "b")] * len(good)
+
+
+def test_each_line_is_parsed_twice_at_most(spark):
+    lines = spark.createDataFrame([("f", 1, "{}")], "file string, line_no long, line string")
+    plan = pair_files.load_pair_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") + plan.count("parse_json") <= 2

@@ -52,7 +52,7 @@ def test_shuffles_are_sized_from_input_bytes_and_restored(spark):
     from pairmill.session import INITIAL_PARTITIONS, initial_partitions, shuffles_sized_for
     floor = spark.sparkContext.defaultParallelism
     assert initial_partitions(spark, 0) == floor
-    assert initial_partitions(spark, 100 * (1 << 40)) == 65_536
+    assert initial_partitions(spark, 100 * (1 << 40)) == 102_400
     assert initial_partitions(spark, 3000 * (1 << 30)) == max(3000, floor)
     assert spark.conf.get(INITIAL_PARTITIONS, None) is None
     with shuffles_sized_for(spark, 40 * (1 << 30)):
@@ -65,17 +65,3 @@ def test_shuffles_are_sized_from_input_bytes_and_restored(spark):
         assert spark.conf.get(INITIAL_PARTITIONS) == "3"
     finally:
         spark.conf.unset(INITIAL_PARTITIONS)
-
-
-def test_salting_hot_parents_adds_no_exchange(spark):
-    root = tables("sf0.01")
-    comments, listing = read_table(spark, root, "comments"), read_table(spark, root, "shards")
-    manifest = choose_manifest(listing, BuildConfig())
-
-    def hash_exchanges(cfg):
-        top = mine_pairs(comments, manifest, cfg).top
-        return plan_of(top).count("hashpartitioning(")
-
-    # A threshold of two replies makes many parents hot, so the salted plan is used.
-    salted, plain = hash_exchanges(BuildConfig(hot_key_rows=2)), hash_exchanges(BuildConfig(hot_key_rows=None))
-    assert plain > 0 and salted == plain
