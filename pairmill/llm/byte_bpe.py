@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Parts of at most this many bytes are merged directly.
 LEAF_BYTES = 8
 #: Texts that a worker remembers in each of its tables before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Tokens joined at once when decoding.
 DECODED_LEAF = 1 << 16
 

@@ -10,7 +10,7 @@ import numpy as np
 import xxhash
 
 #: Words whose hash a worker remembers before it starts afresh; bounds its memory.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 #: Shingles hashed at once; a longer text is hashed in blocks of this size.
 BLOCK = 4096
 

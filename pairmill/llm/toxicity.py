@@ -25,7 +25,7 @@ from .tables import labelled_sample
 #: Labelled rows that a model is fitted on at most, chosen by a hash of ``doc_id``.
 MAX_TRAINING_ROWS = 12_000
 #: Words whose hash a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 
 
 @dataclass(frozen=True)
@@ -105,7 +105,7 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings(),
     rows = labelled_sample(docs, labels, "toxic", max_rows)
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = [(order, distinct(features(text, settings.bits)), label) for batch in batches
+        seen = [(order, distinct(features(text, settings.bits)).astype(np.int32), label) for batch in batches
                 for order, text, label in batch.itertuples(index=False)]
         seen.sort(key=lambda row: (row[0], len(row[1])))
         model = Regression(settings)
