@@ -1,9 +1,11 @@
 """An append-only table of keyed claims written from ``foreachBatch``, replay-safe without deletes.
 
 Each micro-batch writes its rows to a fresh attempt folder and then appends one line
-to the table's commit log. A batch id that is already committed is skipped, so a batch
-Spark replays after a restart adds nothing; an attempt that died before its commit
-line is never read. Readers resolve the table by taking, per key, the best claim.
+to the table's commit log. A batch is known by its query and its number: a batch that
+Spark replays after a restart is already committed and adds nothing, while a query with
+a new checkpoint, which counts its batches from 0 again, is another query. An attempt
+that died before its commit line is never read. Readers resolve the table by taking,
+per key, the best claim.
 """
 
 from __future__ import annotations
@@ -13,8 +15,9 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-COMMIT_SCHEMA = "batch_id bigint, path string"
+COMMIT_SCHEMA = "query string, batch_id bigint, path string"
 
 
 def _commits_dir(table: str) -> str:
@@ -22,40 +25,50 @@ def _commits_dir(table: str) -> str:
 
 
 def committed(spark: SparkSession, table: str) -> DataFrame:
-    """One row per committed batch id with the folder holding its rows."""
+    """One row per committed batch with the folder holding its rows."""
     try:
         log = spark.read.schema(COMMIT_SCHEMA).json(_commits_dir(table))
     except AnalysisException:
         # No batch has been committed yet, so the log folder does not exist.
         return spark.createDataFrame([], COMMIT_SCHEMA)
-    return log.groupBy("batch_id").agg(F.min("path").alias("path"))
+    return log.groupBy("query", "batch_id").agg(F.min("path").alias("path"))
 
 
-def committed_paths(spark: SparkSession, table: str, below: int | None = None) -> list[str]:
-    """Folders of committed batches, optionally only those with a smaller batch id."""
-    log = committed(spark, table)
-    if below is not None:
-        log = log.where(F.col("batch_id") < below)
-    return [r["path"] for r in log.orderBy("batch_id").collect()]
+def query_of(batch: DataFrame) -> str:
+    """Id of the streaming query that runs ``batch``; kept by its checkpoint across restarts."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
-def is_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
-    return committed(spark, table).where(F.col("batch_id") == batch_id).limit(1).count() > 0
+def is_committed(spark: SparkSession, table: str, query: str, batch_id: int) -> bool:
+    return not committed(spark, table).where((F.col("query") == query) & (F.col("batch_id") == batch_id)).isEmpty()
 
 
-def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
-    """Write ``rows`` as batch ``batch_id`` and commit it."""
+def improvements(rows: DataFrame, table: str, query: str, keys: list[str], order: list[str]) -> DataFrame:
+    """Rows that beat what other queries have stored for their key (the least ``order`` wins).
+
+    A query's own state already drops its repeated claims, so stored claims are read only
+    if another query has written to the table.
+    """
+    spark = rows.sparkSession
+    if committed(spark, table).where(F.col("query") != query).isEmpty():
+        return rows
+    stored = (read_claims(spark, table, rows.schema).groupBy(*keys)
+              .agg(F.min(F.struct(*order)).alias("_stored")))
+    better = F.col("_stored").isNull() | (F.struct(*order) < F.col("_stored"))
+    return rows.join(stored, keys, "left").where(better).select(*rows.columns)
+
+
+def append_batch(rows: DataFrame, table: str, query: str, batch_id: int) -> None:
+    """Write ``rows`` as batch ``batch_id`` of ``query`` and commit it."""
     spark = rows.sparkSession
     path = f"{table.rstrip('/')}/batch={batch_id}/attempt={uuid.uuid4().hex}"
     rows.write.mode("errorifexists").parquet(path)
-    line = spark.range(1, numPartitions=1).select(F.lit(batch_id).cast("bigint").alias("batch_id"),
+    line = spark.range(1, numPartitions=1).select(F.lit(query).alias("query"), F.lit(batch_id).cast("bigint").alias("batch_id"),
                                                   F.lit(path).alias("path"))
     line.write.mode("append").json(_commits_dir(table))
 
 
-def read_claims(spark: SparkSession, table: str, schema: str, below: int | None = None) -> DataFrame:
-    """All committed claim rows (of batches below ``below`` when given)."""
-    paths = committed_paths(spark, table, below)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+def read_claims(spark: SparkSession, table: str, schema: str | StructType) -> DataFrame:
+    """All committed claim rows."""
+    paths = [row["path"] for row in committed(spark, table).select("path").collect()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

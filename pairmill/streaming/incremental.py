@@ -14,7 +14,8 @@ equals the batch build's unique pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pairmill.operators import filters, threads
 from pairmill.plans.build import BuildConfig
-from pairmill.session import ship_package
+from pairmill.session import ensure_checkpoint_dir, ship_package
 from pairmill.sources import shards as shard_src
 from pairmill.streaming import claims
 
@@ -76,20 +77,52 @@ def _trigger(writer, once: bool, interval: str):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
 
 
-def start_shard_mining(spark: SparkSession, landing: str, listing: DataFrame, mined: str, checkpoint: str,
+def _settle(spark: SparkSession, rows: DataFrame, listing: DataFrame, mined: str, query: str, batch_id: int,
+            cfg: BuildConfig) -> None:
+    """Mine the whole shards in ``rows`` that are listed by now, and park the others."""
+    listed = listing.select(F.col("path").alias("shard")).distinct()
+    manifest = shard_src.select_shards(listing, cfg.community).checkpoint(eager=True)
+    unlisted = rows.join(listed, "shard", "left_anti")
+    if not unlisted.isEmpty():
+        claims.append_batch(unlisted.select(*rows.columns), f"{mined.rstrip('/')}/_parked", query, batch_id)
+    claims.append_batch(mine_shard_batch(rows, manifest, cfg), mined, query, batch_id)
+
+
+def mine_parked_shards(spark: SparkSession, listing: DataFrame, mined: str, cfg: BuildConfig = BuildConfig()) -> None:
+    """Mine shards that landed before they were listed and are listed by now.
+
+    A shard that is mined again after a failure only repeats claims, which changes nothing.
+    """
+    root = mined.rstrip("/")
+    parked = claims.read_claims(spark, f"{root}/_parked", LANDING_SCHEMA)
+    done = claims.read_claims(spark, f"{root}/_unparked", "shard string")
+    ready = (parked.select("shard").distinct().join(done, "shard", "left_anti")
+             .join(listing.select(F.col("path").alias("shard")), "shard", "left_semi")).checkpoint(eager=True)
+    if ready.isEmpty():
+        return
+    run = uuid.uuid4().hex
+    rows = parked.join(ready, "shard", "left_semi").dropDuplicates(["shard", "row_idx"])
+    manifest = shard_src.select_shards(listing, cfg.community).checkpoint(eager=True)
+    claims.append_batch(mine_shard_batch(rows, manifest, cfg), mined, run, 0)
+    claims.append_batch(ready, f"{root}/_unparked", run, 0)
+
+
+def start_shard_mining(spark: SparkSession, landing: str, listing: Callable[[], DataFrame], mined: str, checkpoint: str,
                        cfg: BuildConfig = BuildConfig(), files_per_batch: int = 1, once: bool = True,
                        interval: str = "1 minute"):
     """Start the mining query over ``landing`` (Parquet files, one shard each).
 
-    Appends every batch's claims to ``mined``. With ``once`` the query stops when no
+    Appends every batch's claims to ``mined``. ``listing`` reads the file listing; it is
+    called for every batch, and a shard that is not listed yet is parked until it is. With ``once`` the query stops when no
     file is left; otherwise it runs every ``interval``. Returns the started query.
     """
-    manifest = shard_src.select_shards(listing, cfg.community).checkpoint(eager=True)
+    ensure_checkpoint_dir(spark)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if claims.is_committed(spark, mined, batch_id):
-            return
-        claims.append_batch(mine_shard_batch(batch, manifest, cfg), mined, batch_id)
+        query, files = claims.query_of(batch), listing()
+        mine_parked_shards(spark, files, mined, cfg)
+        if not claims.is_committed(spark, mined, query, batch_id):
+            _settle(spark, batch, files, mined, query, batch_id, cfg)
 
     stream = (spark.readStream.schema(LANDING_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing))
@@ -112,20 +145,23 @@ def start_claim_resolution(spark: SparkSession, mined: str, table: str, checkpoi
                                     GroupStateTimeout.NoTimeout))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if claims.is_committed(spark, table, batch_id):
+        query = claims.query_of(batch)
+        if claims.is_committed(spark, table, query, batch_id):
             # The claims are stored already; the batch still runs so that the state
             # stores advance (or, from a fresh checkpoint, are rebuilt).
             batch.write.format("noop").mode("overwrite").save()
             return
-        claims.append_batch(batch, table, batch_id)
+        better = claims.improvements(batch, table, query, ["instruction", "response"], ["first_shard"])
+        claims.append_batch(better, table, query, batch_id)
 
     writer = best.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint).outputMode("append")
     return _trigger(writer, once, interval).start()
 
 
-def catch_up(spark: SparkSession, landing: str, listing: DataFrame, mined: str, table: str,
+def catch_up(spark: SparkSession, landing: str, listing: Callable[[], DataFrame], mined: str, table: str,
              checkpoint_root: str, cfg: BuildConfig = BuildConfig(), files_per_batch: int = 1) -> None:
     """Process every shard landed so far: mine the new ones, then resolve their claims."""
     root = checkpoint_root.rstrip("/")
     start_shard_mining(spark, landing, listing, mined, f"{root}/mining", cfg, files_per_batch).awaitTermination()
+    mine_parked_shards(spark, listing(), mined, cfg)
     start_claim_resolution(spark, mined, table, f"{root}/resolution").awaitTermination()

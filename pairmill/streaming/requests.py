@@ -80,13 +80,15 @@ def start_request_rendering(spark: SparkSession, landing: str, schema: str, prom
                                       GroupStateTimeout.NoTimeout))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if claims.is_committed(spark, table, batch_id):
+        query = claims.query_of(batch)
+        if claims.is_committed(spark, table, query, batch_id):
             # Stored already; run the batch so that the state stores advance.
             batch.write.format("noop").mode("overwrite").save()
             return
         rows = batch.select(*KEY, F.timestamp_micros("_at").cast("timestamp_ntz").alias("received_at"),
                             "request_id", "prompt_text")
-        claims.append_batch(rows, table, batch_id)
+        rows = claims.improvements(rows, table, query, KEY, ["received_at", "request_id"])
+        claims.append_batch(rows, table, query, batch_id)
 
     writer = chosen.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint).outputMode("append")
     started = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
