@@ -67,3 +67,18 @@ def shard_manifest_audit(listing: DataFrame, comments: DataFrame, manifest: Data
                     F.coalesce("selected", F.lit(False)).alias("selected"),
                     F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
                     F.coalesce("communities", F.array().cast("array<string>")).alias("communities")))
+
+
+def reply_fanout(replies: DataFrame) -> DataFrame:
+    """Replies per parent id, largest first; ``replies`` has ``parent_key`` and ``usable``.
+
+    The rank is taken over the distinct reply counts, a short table, so no task sorts all
+    parents.
+    """
+    parents = replies.groupBy("parent_key").agg(
+        F.count(F.lit(1)).alias("n_replies"), F.count_if(F.coalesce("usable", F.lit(False))).alias("n_usable"))
+    sizes = parents.groupBy("n_replies").agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.orderBy(F.desc("n_replies")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = sizes.select("n_replies", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).alias("fanout_rank"))
+    return (parents.join(ranks, "n_replies").select("parent_key", "n_replies", "n_usable", "fanout_rank")
+            .orderBy("fanout_rank", "parent_key"))

@@ -370,3 +370,15 @@ def late_comments(spark: SparkSession, root: str) -> DataFrame:
     timed = shard_src.attach_manifest(comments.select("shard", "row_idx", "id", "created_utc"), manifest)
     return comment_ops.late_comments(timed.select("shard_idx", "row_idx", "id", "created_utc"))
 
+
+
+def reply_fanout_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How many replies each parent draws in the dump and the scraped comments, largest fan-outs first."""
+    body = text.good_body("body", DEFAULTS.min_len, DEFAULTS.max_len)
+
+    def replies(comments: DataFrame, score) -> DataFrame:
+        return comments.where(F.col("parent_id").startswith("t1_")).select(
+            F.expr("substr(parent_id, 4)").alias("parent_key"), ((score >= DEFAULTS.min_score) & body).alias("usable"))
+
+    return profile.reply_fanout(replies(_scanned(spark, root), text.parse_score("score"))
+                                .union(replies(read_table(spark, root, "scraped_comments"), F.col("score"))))

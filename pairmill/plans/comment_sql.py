@@ -383,3 +383,14 @@ SELECT instruction, response, count(*) AS n_edges,
        count(DISTINCT {{'p': parent_body, 'c': child_body}}) AS n_raw_versions
 FROM kept GROUP BY instruction, response
 HAVING count(DISTINCT {{'p': parent_body, 'c': child_body}}) >= 2"""
+
+REPLY_FANOUT_PROFILE_SQL = f"""WITH {SCANNED},
+every_row AS (
+  SELECT parent_id, body, {sql_parse_score('score')} AS score_value FROM scanned
+  UNION ALL SELECT parent_id, body, score FROM scraped_comments),
+parents AS (
+  SELECT substr(parent_id, 4) AS parent_key, count(*) AS n_replies,
+         count(*) FILTER (WHERE score_value >= {MIN_SCORE} AND length(body) BETWEEN 40 AND 2000) AS n_usable
+  FROM every_row WHERE starts_with(parent_id, 't1_') GROUP BY 1)
+SELECT parent_key, n_replies, n_usable, rank() OVER (ORDER BY n_replies DESC) AS fanout_rank FROM parents
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairmill.functions import chat
-from pairmill.operators import bigram, generation, tokens
+from pairmill.operators import bigram, bigram_loss, generation, tokens
 from pairmill.operators import requests as req_ops
 from pairmill.plans import training
 from pairmill.session import fresh_dir
@@ -153,3 +153,19 @@ def evaluate_validation_loss(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("file", "line_no", "loss_sum", "n_predicted",
                          (F.col("loss_sum") / F.col("n_predicted")).alias("loss"),
                          F.lit(mean).cast("double").alias("mean_loss"))
+
+
+def answered_request_outputs(spark: SparkSession, root: str) -> DataFrame:
+    """Every logical request's chosen attempt with all its outputs and their usable completions."""
+    generations = _generations(spark, root)
+    usable = tokens.extract_completion_tokens(generations).select(F.col("gen_id").alias("_gen"), "completion_ids")
+    outputs = generations.join(usable, F.col("gen_id") == F.col("_gen"), "left").select(
+        "request_id", "gen_id", "finished_at", "stop_reason", "completion_ids")
+    chosen = req_ops.dedup_request_retries(read_table(spark, root, "chat_requests")).select("session_id", "client_seq", "request_id")
+    return chosen.join(outputs, "request_id", "left").select(
+        "session_id", "client_seq", "request_id", "gen_id", "finished_at", "stop_reason", "completion_ids")
+
+
+def bigram_validation_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out loss of a word-pair model counted on the training texts, per validation text."""
+    return bigram_loss.validation_loss(_texts(spark, root))
