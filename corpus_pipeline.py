@@ -12,28 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairmill.llm import byte_bpe, jobs, line_labels, mixing, near_duplicates, toxicity
-from pairmill.llm.tables import written
-from pairmill.session import ship_package
+from pairmill.llm.tables import prepare_workers, written
 from pairmill.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that score below the toxicity limit; null and empty texts stay."""
-    ship_package(spark)
+    prepare_workers(spark)
     labels = read_table(spark, tables_dir, "labels").where(~jobs.held_out())
     return docs.where(toxicity.score(docs["text"], toxicity.fit(docs, labels)) < jobs.TOXIC_SCORE)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that consist of content; null, empty and very short texts go."""
-    ship_package(spark)
+    prepare_workers(spark)
     model = line_labels.fit(docs, read_table(spark, tables_dir, "labels"))
     return docs.where(line_labels.quality(docs["text"], model)["kept"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of every group that shares four fifths of its five-word shingles."""
-    ship_package(spark)
+    prepare_workers(spark)
     return near_duplicates.without_near_duplicates(docs, width=5, percent=80)
 
 
@@ -44,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Byte-level tokens of every document, with its id and source."""
-    ship_package(spark)
+    prepare_workers(spark)
     ids = byte_bpe.encode(docs["text"], byte_bpe.shared_ranks(spark))
     return docs.select("doc_id", "source", ids.alias("ids")).select(
         "doc_id", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")

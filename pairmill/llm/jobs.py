@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import fresh_dir, ship_package
+from ..session import fresh_dir
 from ..sources.tables import read_table
 from . import (
     byte_bpe,
@@ -22,6 +22,7 @@ from . import (
     toxicity,
     vector_duplicates,
 )
+from .tables import prepare_workers
 
 SHARDS = 40
 #: Weights that the sources take in turn.
@@ -34,7 +35,7 @@ END_ID = 2
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ship_package(spark)
+    prepare_workers(spark)
     return read_table(spark, tables_dir, "documents")
 
 
@@ -54,7 +55,7 @@ def label_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of vectors with one label that point almost the same way."""
-    ship_package(spark)
+    prepare_workers(spark)
     return vector_duplicates.link_vectors(read_table(spark, tables_dir, "embeddings"), threshold=0.93)
 
 

@@ -4,15 +4,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import fresh_dir
+from ..session import fresh_dir, ship_package
 
 #: A word: a run of anything but space and the ASCII controls tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable in Python workers and hand them texts in small batches.
+
+    Whole texts can be long, and a worker holds a batch several times over while it works.
+    """
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
+
+
 def written(df: DataFrame, label: str, codec: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder of the shared checkpoint location and read it back.
 
