@@ -10,7 +10,7 @@ Layout:
 
 - ``functions``: Column -> Column expressions (text masks, score parsing, chat rendering).
 - ``sources``: readers and writers (shard listings, comment scans, pair files, versioned tables).
-- ``operators``: DataFrame -> DataFrame steps (filters, thread joins, hot-key salting, top-k,
+- ``operators``: DataFrame -> DataFrame steps (filters, thread joins, top-k,
   dedup, ranks).
 - ``plans``: whole jobs assembled from operators, each runnable as ``job(spark, tables_dir)``.
 - ``streaming``: Structured Streaming versions of the build and of request rendering.
