@@ -1,16 +1,16 @@
 """Command line: run the dataset build or the training-data preparation as a Spark job.
 
-    spark-submit --py-files pairmill.zip -m pairmill build --tables /data/dump --out /data/pairs
+    spark-submit --py-files pairmill.zip -m pairmill build --dump /data/dump --out /data/pairs
     python -m pairmill build --comments /data/comments --listing /data/shards --out /data/pairs \\
         --shards 3 --target 0 --min-score 5
     python -m pairmill prepare --pairs /data/pairs --system-prompt prompt.txt --out /data/examples
 
-``build`` reads a comments table (with ``shard`` and ``row_idx`` columns) and the shard
-listing, writes the train and validation JSON lines below ``--out`` and prints the
-build counts as one JSON line. ``prepare`` reads the newest build below ``--pairs``,
-renders each pair with the system prompt (the file's bytes, unchanged), tokenizes,
-caps and places the training pairs into epochs and batches, and writes them as
-Parquet to ``--out``.
+``build`` reads the files of a dump, or a comments table (with ``shard`` and ``row_idx``
+columns) and its shard listing, writes the train and validation JSON lines below ``--out``
+and prints the build counts as one JSON line. ``prepare`` reads the newest build below
+``--pairs``, renders each pair with the system prompt (the file's bytes, unchanged),
+tokenizes and caps it, places the training pairs into epochs and batches, and writes
+Parquet to ``--out``: ``train`` and ``val``.
 """
 
 from __future__ import annotations
@@ -24,13 +24,15 @@ from pyspark.sql import functions as F
 
 from pairmill.plans import build, training
 from pairmill.session import build_session
-from pairmill.sources import pair_files
+from pairmill.sources import pair_files, shards
 from pairmill.sources.tables import read_table
 
 
 def _build(args: argparse.Namespace) -> dict:
     spark = build_session(app_name="pairmill-build")
-    if args.tables:
+    if args.dump:
+        comments, listing = shards.read_comment_files(spark, args.dump), shards.list_comment_files(spark, args.dump)
+    elif args.tables:
         comments, listing = read_table(spark, args.tables, "comments"), read_table(spark, args.tables, "shards")
     else:
         comments, listing = spark.read.parquet(args.comments), spark.read.parquet(args.listing)
@@ -47,13 +49,16 @@ def _prepare(args: argparse.Namespace) -> dict:
     prompts = spark.createDataFrame([(0, training.TRAINING_PROMPT, prompt)], "prompt_id bigint, name string, text string")
     folder = pair_files.latest_build(spark, args.pairs)
     lines = pair_files.read_jsonl_lines(spark, f"{folder}/split=*/*.json")
+    split = pair_files.build_split("file")
     examples = training.prepare_examples(lines, prompts, max_len=args.max_len, epochs=args.epochs,
-                                         batch=args.batch, accumulation=args.accumulation, seed=args.seed,
-                                         split=pair_files.build_split("file"))
-    examples.write.mode("errorifexists").parquet(args.out)
-    written = spark.read.parquet(args.out)
-    row = written.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("truncated").cast("int")).alias("cut")).first()
-    return {"path": args.out, "n_examples": row["n"], "n_truncated": row["cut"] or 0}
+                                         batch=args.batch, accumulation=args.accumulation, seed=args.seed, split=split)
+    examples.write.mode("errorifexists").parquet(f"{args.out}/train")
+    validation = training.capped_examples(lines, prompts, "val", max_len=args.max_len, split=split)
+    validation.drop("text_key").write.mode("errorifexists").parquet(f"{args.out}/val")
+    row = spark.read.parquet(f"{args.out}/train").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("truncated").alias("cut")).first()
+    return {"path": args.out, "n_examples": row["n"], "n_truncated": row["cut"],
+            "n_validation": spark.read.parquet(f"{args.out}/val").count()}
 
 
 def parser() -> argparse.ArgumentParser:
@@ -62,6 +67,7 @@ def parser() -> argparse.ArgumentParser:
 
     b = sub.add_parser("build", help="mine, clean, deduplicate and split comment pairs into JSON lines")
     src = b.add_mutually_exclusive_group(required=True)
+    src.add_argument("--dump", help="folder that holds the dump's own Parquet files, at any depth")
     src.add_argument("--tables", help="folder with comments.parquet and shards.parquet")
     src.add_argument("--comments", help="comments table (Parquet); needs --listing")
     b.add_argument("--listing", help="shard listing table (Parquet) with a path column")

@@ -71,12 +71,13 @@ def duplicate_comment_ids(comments: DataFrame) -> DataFrame:
     Versions compare all content fields with nulls equal to nulls: the fields are
     wrapped in a struct, which ``count(DISTINCT ...)`` never treats as null.
     """
+    # Ids alone are counted first, so only the records of repeated ones are compared.
+    repeated = comments.groupBy(F.col("id").alias("_id")).count().where("count >= 2")
     version = F.struct(*VERSION_FIELDS)
-    return (comments.groupBy("id")
+    return (comments.join(repeated, F.col("id").eqNullSafe(F.col("_id")), "left_semi").groupBy("id")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count_distinct(version).alias("n_versions"),
-                 F.count_distinct("shard").alias("n_shards"))
-            .where(F.col("n_rows") >= 2))
+                 F.count_distinct("shard").alias("n_shards")))
 
 
 def late_comments(timed: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -85,8 +86,9 @@ def late_comments(timed: DataFrame, accuracy: int = 10_000) -> DataFrame:
     ``timed`` has shard_idx, row_idx, id and created_utc. The exact k-th smallest time,
     k = ceil(n / 100), is found without sorting a shard: approximate quantiles a few
     rank errors (n / accuracy) below and above 1% bound it, rows under the lower bound
-    are only counted, and only the thin band between the bounds is ranked. A shard
-    holding a large share of all rows therefore ranks about 4n / accuracy of them.
+    are only counted, and only the times in the thin band between the bounds are ranked,
+    each once with its number of rows. Should the bounds miss the rank, all times of the
+    shard are ranked.
     """
     known = timed.where(F.col("created_utc").isNotNull())
     eps = 2.0 / accuracy
@@ -100,27 +102,30 @@ def late_comments(timed: DataFrame, accuracy: int = 10_000) -> DataFrame:
     below = (flagged.groupBy("shard_idx")
              .agg(F.count_if(F.col("created_utc") < F.col("lo_b")).alias("n_below"),
                   F.count_if(F.col("created_utc") <= F.col("hi_b")).alias("n_upto")))
-    band = (flagged.where(F.col("created_utc").between(F.col("lo_b"), F.col("hi_b")))
-            .join(F.broadcast(below), "shard_idx"))
+    inside = (F.col("n_below") < F.col("k")) & (F.col("k") <= F.col("n_upto"))
+    band = flagged.join(F.broadcast(below), "shard_idx").where(
+        ~inside | F.col("created_utc").between(F.col("lo_b"), F.col("hi_b")))
+    times = (band.groupBy("shard_idx", "created_utc", "k", F.when(inside, F.col("n_below")).otherwise(0).alias("before"))
+             .agg(F.count(F.lit(1)).alias("n_at")))
     w = Window.partitionBy("shard_idx").orderBy("created_utc")
-    lows = (band.withColumn("pos", F.row_number().over(w) + F.col("n_below"))
-            .where(F.col("pos") == F.col("k"))
-            .select("shard_idx", F.col("created_utc").alias("lo")))
+    lows = (times.withColumn("upto", F.sum("n_at").over(w) + F.col("before"))
+            .where(F.col("upto") >= F.col("k"))
+            .groupBy("shard_idx").agg(F.min("created_utc").alias("lo")))
     lag = F.expr("timestampdiff(MICROSECOND, created_utc, lo) div 1000000")
     return (timed.join(F.broadcast(lows), "shard_idx")
             .where(F.col("created_utc") < F.col("lo"))
             .select("shard_idx", "row_idx", "id", lag.alias("lag_seconds")))
 
 
-def reply_depth(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def reply_depth(nodes: DataFrame) -> DataFrame:
     """Depth and root of each comment in its reply tree, by pointer doubling.
 
     ``nodes`` has unique ``id`` and ``parent_id``. A ``t3_`` parent means depth 0; a
     ``t1_`` parent adds one to the depth of the named comment. Each round joins every
     open node to the node it points at and doubles the jump, so a chain of length d
     resolves in about log2(d) rounds. Chains ending at a missing comment, a null or
-    other parent reference, or in a cycle get null. Each round's state is checkpointed,
-    so the lineage stays short and a lost executor recomputes one round only.
+    other parent reference, or in a cycle get null. Each round checkpoints only the nodes
+    that were still open, so the lineage stays short and finished nodes are stored once.
     """
     pid = F.col("parent_id")
     state = nodes.select(
@@ -130,25 +135,24 @@ def reply_depth(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(pid.startswith("t3_"), F.lit(0)).when(pid.startswith("t1_"), F.lit(1)).cast("bigint").alias("d"),
         F.when(pid.startswith("t3_"), F.col("id")).alias("root"),
     ).checkpoint(eager=True)
-    n_open = state.where(F.col("st") == "open").count()
-    for _ in range(max_rounds):
-        if n_open == 0:
-            break
-        target = state.select(F.col("id").alias("ptr"), F.col("st").alias("t_st"),
-                              F.col("ptr").alias("t_ptr"), F.col("d").alias("t_d"), F.col("root").alias("t_root"))
-        open_rows = state.where(F.col("st") == "open").join(target, "ptr", "left")
-        stepped = open_rows.select(
+    settled, waiting = state.where(F.col("st") != "open"), state.where(F.col("st") == "open")
+    n_open = waiting.count()
+    while n_open:
+        target = settled.unionByName(waiting).select(
+            F.col("id").alias("ptr"), F.col("st").alias("t_st"),
+            F.col("ptr").alias("t_ptr"), F.col("d").alias("t_d"), F.col("root").alias("t_root"))
+        stepped = waiting.join(target, "ptr", "left").select(
             "id",
             F.when(F.col("t_st") == "done", "done").when(F.col("t_st") == "open", "open")
              .otherwise("dead").alias("st"),
             F.when(F.col("t_st") == "open", F.col("t_ptr")).alias("ptr"),
             F.when(F.col("t_st").isin("done", "open"), F.col("d") + F.col("t_d")).alias("d"),
-            F.when(F.col("t_st") == "done", F.col("t_root")).alias("root"))
-        state = (state.where(F.col("st") != "open").unionByName(stepped)).checkpoint(eager=True)
-        still_open = state.where(F.col("st") == "open").count()
+            F.when(F.col("t_st") == "done", F.col("t_root")).alias("root")).checkpoint(eager=True)
+        settled, waiting = settled.unionByName(stepped.where(F.col("st") != "open")), stepped.where(F.col("st") == "open")
+        still_open = waiting.count()
         if still_open == n_open:
             break  # every remaining chain runs into a cycle
         n_open = still_open
-    return state.select("id",
-                        F.when(F.col("st") == "done", F.col("d")).alias("depth"),
-                        F.when(F.col("st") == "done", F.col("root")).alias("root_id"))
+    return settled.unionByName(waiting).select(
+        "id", F.when(F.col("st") == "done", F.col("d")).alias("depth"),
+        F.when(F.col("st") == "done", F.col("root")).alias("root_id"))

@@ -51,10 +51,14 @@ def pair_to_messages(spark: SparkSession, root: str) -> DataFrame:
     return pairs.select("file", "line_no", msgs.alias("messages"))
 
 
-def format_training_text(spark: SparkSession, root: str) -> DataFrame:
-    """Render every valid pair as one training text; invalid lines go to a quarantine table."""
-    lines = _lines(spark, root)
-    pair_files.quarantine_pair_lines(lines).write.mode("errorifexists").parquet(fresh_dir(spark, "pair-quarantine"))
+def _set_aside(rows: DataFrame, label: str, folder: str | None) -> None:
+    """Write rejected rows to ``folder``, or to a new one below the shared folder if none is named."""
+    rows.write.mode("errorifexists").parquet(folder or fresh_dir(rows.sparkSession, label))
+
+
+def format_training_text(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """Render every valid pair as one training text; invalid lines go to the new folder ``rejects``."""
+    _set_aside(pair_files.quarantine_pair_lines(_lines(spark, root)), "pair-quarantine", rejects)
     msgs = pair_to_messages(spark, root)
     return msgs.select("file", "line_no", pair_files.file_split("file").alias("split"),
                        chat.render(F.col("messages"), add_generation_prompt=False).alias("text"))
@@ -67,11 +71,13 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "chat_requests")
 
 
-def validate_chat_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Each request with app defaults filled and the first reason it is rejected."""
+def validate_chat_requests(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """Each request with app defaults filled and the first reason it is rejected.
+
+    Rejected requests also go, whole, to the new folder ``rejects``.
+    """
     checked = req_ops.validate_requests(_requests(spark, root))
-    quarantine = fresh_dir(spark, "request-quarantine")
-    checked.where(~F.col("valid")).write.mode("errorifexists").parquet(quarantine)
+    _set_aside(checked.where(~F.col("valid")), "request-quarantine", rejects)
     return checked.select("request_id", "temperature", "max_new_tokens", "sampled", "valid", "reason")
 
 
@@ -98,11 +104,11 @@ def prompt_to_messages(spark: SparkSession, root: str) -> DataFrame:
         "request_id", "messages")
 
 
-def render_chat_prompts(spark: SparkSession, root: str) -> DataFrame:
-    """Prompt text with an open assistant turn; requests with null message parts are set aside."""
+def render_chat_prompts(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """Prompt text with an open assistant turn; requests with null message parts go to the new folder ``rejects``."""
     msgs = request_to_messages(spark, root)
     bad = chat.has_null_part(F.col("messages"))
-    msgs.where(bad).write.mode("errorifexists").parquet(fresh_dir(spark, "request-null-parts"))
+    _set_aside(msgs.where(bad), "request-null-parts", rejects)
     return msgs.where(~bad).select("request_id", chat.render(F.col("messages"), True).alias("prompt_text"))
 
 

@@ -40,15 +40,25 @@ def tokenize_texts(texts: DataFrame, spec: tokens.TokenizerSpec = tokens.Tokeniz
             .withColumn("n_tokens", F.size("input_ids")))
 
 
+def capped_examples(lines: DataFrame, prompts: DataFrame, name: str, max_len: int = tokens.DEFAULT_MAX_LEN,
+                    spec: tokens.TokenizerSpec = tokens.TokenizerSpec(), split: Column | None = None,
+                    prompt_name: str = TRAINING_PROMPT) -> DataFrame:
+    """Tokenized, length-capped examples of the split ``name``; ``text_key`` is a hash of the text."""
+    texts = training_texts(lines, prompts, prompt_name, split=split).where(F.col("split") == name)
+    ids = tokenize_texts(texts, spec).select("file", "line_no", F.sha2("text", 256).alias("text_key"), "input_ids")
+    return tokens.cap_sequence_length(ids, "input_ids", max_len)
+
+
 def prepare_examples(lines: DataFrame, prompts: DataFrame, max_len: int = tokens.DEFAULT_MAX_LEN,
                      epochs: int = 1, batch: int = 2, accumulation: int = 8, seed: int = 42,
                      spec: tokens.TokenizerSpec = tokens.TokenizerSpec(), split: Column | None = None,
                      prompt_name: str = TRAINING_PROMPT) -> DataFrame:
-    """Tokenized, length-capped training-split examples placed into epochs and batches."""
-    texts = training_texts(lines, prompts, prompt_name, split=split)
-    ids = tokenize_texts(texts, spec).where(F.col("split") == "train")
-    capped = tokens.cap_sequence_length(ids.select("file", "line_no", "split", F.col("input_ids").alias("ids")),
-                                        "ids", max_len)
-    placed = tokens.assign_training_batches(capped, ["file", "line_no"], epochs, batch, accumulation, seed)
+    """Tokenized, length-capped training-split examples placed into epochs and batches.
+
+    The order depends on the seed and the texts, not on the files that hold them.
+    """
+    capped = capped_examples(lines, prompts, "train", max_len, spec, split, prompt_name)
+    placed = tokens.assign_training_batches(capped, ["text_key"], epochs, batch, accumulation, seed,
+                                            ties=["file", "line_no"])
     return placed.select("file", "line_no", "epoch", "position", "micro_batch", "step",
-                         F.col("ids").alias("input_ids"), "n_tokens", "truncated")
+                         "input_ids", "n_tokens", "truncated")

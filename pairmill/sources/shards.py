@@ -6,10 +6,10 @@ binary path order, and every later tie rule orders rows by ``(shard_idx, row_idx
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pairmill.schemas import COMMENT_FIELDS
+from pairmill.schemas import COMMENT_FIELDS, COMMENT_SCHEMA
 
 #: Listings up to this many selected files are broadcast and pushed into the scan as
 #: an IN filter; larger ones are joined with a shuffle.
@@ -74,26 +74,33 @@ def scan_comments(comments: DataFrame, manifest: DataFrame) -> DataFrame:
     return scanned.select("shard_idx", "row_idx", *COMMENT_FIELDS)
 
 
-def scan_comment_files(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame:
-    """Read the five comment fields straight from the chosen Parquet files.
+def _path_below(spark: SparkSession, root: str) -> Column:
+    """Path of a row's file from ``root`` on, with a leading slash."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    file_system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    base = file_system.makeQualified(folder).toUri().getRawPath().rstrip("/")
+    inside = F.substr(F.parse_url(F.col("_metadata.file_path"), F.lit("PATH")), F.lit(len(base) + 1))
+    # Decoding would turn a plus sign into a space, so it is encoded first.
+    return F.url_decode(F.replace(inside, F.lit("+"), F.lit("%2B")))
 
-    ``manifest.path`` is relative to ``root``. The file of a row comes from the
-    ``_metadata`` column; its URI form is percent-encoded, so it is decoded before it
-    is matched to the listing. ``row_idx`` is the row's position in its file.
+
+def list_comment_files(spark: SparkSession, root: str) -> DataFrame:
+    """Listing of all Parquet files below ``root``: ``path`` (from ``root`` on) and ``size_bytes``.
+
+    Only file metadata is read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(root))
+    return files.select(_path_below(spark, root).alias("path"), F.col("_metadata.file_size").alias("size_bytes"))
+
+
+def read_comment_files(spark: SparkSession, root: str) -> DataFrame:
+    """Comment table over all Parquet files below ``root``, to be used with their listing.
+
+    ``shard`` is the file as ``list_comment_files`` spells it and ``row_idx`` the row's
+    position in the file. A filter on ``shard`` keeps Spark from opening the other files.
     """
-    from pairmill.schemas import COMMENT_SCHEMA
-
-    base = root.rstrip("/")
-    paths = [f"{base}/{r['path']}" for r in manifest.select("path").collect()]
-    if not paths:
-        return spark.createDataFrame([], "shard_idx bigint, row_idx bigint, id string, parent_id string, "
-                                         "link_id string, body string, score string")
-    raw = spark.read.schema(COMMENT_SCHEMA).parquet(*paths)
-    file_uri = F.col("_metadata.file_path")
-    rel = F.regexp_replace(F.url_decode(file_uri), r"^(file:)?/*", "/")
-    base_abs = "/" + base.lstrip("/").removeprefix("file:").lstrip("/")
-    with_pos = raw.select(
-        F.regexp_replace(rel, r"^\Q" + base_abs + r"/\E", "").alias("shard"),
-        F.col("_metadata.row_index").alias("row_idx"),
-        *COMMENT_FIELDS)
-    return scan_comments(with_pos, manifest)
+    rows = (spark.read.schema(COMMENT_SCHEMA).option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet").parquet(root))
+    return rows.select(_path_below(spark, root).alias("shard"), F.col("_metadata.row_index").alias("row_idx"),
+                       *COMMENT_FIELDS)
