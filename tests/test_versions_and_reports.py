@@ -121,6 +121,36 @@ def test_comment_table_upserts_batch_after_batch(spark):
     assert spark.read.parquet(first).count() > 0
 
 
+def test_reply_depth_of_chains_cycles_and_missing_parents(spark):
+    # Made-up comments for the test: a chain of 11, a cycle of 2 with a reply, and three chains without a root.
+    chain = [("n0", "t3_post"), *[(f"n{i}", f"t1_n{i - 1}") for i in range(1, 11)]]
+    others = [("a", "t1_b"), ("b", "t1_a"), ("c", "t1_a"), ("self", "t1_self"), ("lost", "t1_gone"), ("under", "t1_lost"),
+              ("none", None)]
+    got = {r["id"]: (r["depth"], r["root_id"]) for r in comment_ops.reply_depth(
+        spark.createDataFrame(chain + others, "id string, parent_id string")).collect()}
+    assert got == {f"n{i}": (i, "n0") for i in range(11)} | {name: (None, None) for name, _ in others}
+
+
+def test_late_comments_with_many_equal_times(spark):
+    # Made-up times for the test: the 3rd least of 300 is second 10, which 200 rows share.
+    seconds = [0, 4, *[10] * 200, *range(11, 109)]
+    timed = spark.createDataFrame(
+        [(0, i, f"c{i}", dt.datetime(2022, 1, 1, 0, s // 60, s % 60)) for i, s in enumerate(seconds)] + [(0, 999, "x", None)],
+        "shard_idx bigint, row_idx bigint, id string, created_utc timestamp")
+    for accuracy in (10_000, 20):
+        got = comment_ops.late_comments(timed, accuracy).select("id", "lag_seconds")
+        assert sorted(map(tuple, got.collect())) == [("c0", 10), ("c1", 6)]
+
+
+def test_duplicate_ids_tell_copies_from_versions(spark):
+    rows = [_record("once", "a", 1), _record("copied", "b", 2, row=1), _record("copied", "b", 2, row=2),
+            _record("edited", "c", 3, row=3), _record("edited", "d", 4, shard="b.parquet"),
+            _record(None, "e", 5, row=5), _record(None, "e", 5, row=6)]
+    got = comment_ops.duplicate_comment_ids(spark.createDataFrame(rows, COLS)).collect()
+    assert {r["id"]: (r["n_rows"], r["n_versions"], r["n_shards"]) for r in got} == {
+        "copied": (2, 1, 1), "edited": (2, 2, 2), None: (2, 1, 1)}
+
+
 def test_latest_parents_are_the_parents_of_the_latest_versions(spark):
     for scale in ("sf0.01", "odd"):
         comments = read_table(spark, tables(scale), "comments")
