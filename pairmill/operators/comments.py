@@ -98,12 +98,12 @@ def late_comments(timed: DataFrame, accuracy: int = 10_000) -> DataFrame:
                                       accuracy).alias("b"))
              .select("shard_idx", "n", F.col("b")[0].alias("lo_b"), F.col("b")[1].alias("hi_b"),
                      F.expr("(n + 99) div 100").alias("k")))
-    flagged = known.join(F.broadcast(stats), "shard_idx")
+    flagged = known.join(stats, "shard_idx")
     below = (flagged.groupBy("shard_idx")
              .agg(F.count_if(F.col("created_utc") < F.col("lo_b")).alias("n_below"),
                   F.count_if(F.col("created_utc") <= F.col("hi_b")).alias("n_upto")))
     inside = (F.col("n_below") < F.col("k")) & (F.col("k") <= F.col("n_upto"))
-    band = flagged.join(F.broadcast(below), "shard_idx").where(
+    band = flagged.join(below, "shard_idx").where(
         ~inside | F.col("created_utc").between(F.col("lo_b"), F.col("hi_b")))
     times = (band.groupBy("shard_idx", "created_utc", "k", F.when(inside, F.col("n_below")).otherwise(0).alias("before"))
              .agg(F.count(F.lit(1)).alias("n_at")))
@@ -112,7 +112,7 @@ def late_comments(timed: DataFrame, accuracy: int = 10_000) -> DataFrame:
             .where(F.col("upto") >= F.col("k"))
             .groupBy("shard_idx").agg(F.min("created_utc").alias("lo")))
     lag = F.expr("timestampdiff(MICROSECOND, created_utc, lo) div 1000000")
-    return (timed.join(F.broadcast(lows), "shard_idx")
+    return (timed.join(lows, "shard_idx")
             .where(F.col("created_utc") < F.col("lo"))
             .select("shard_idx", "row_idx", "id", lag.alias("lag_seconds")))
 

@@ -58,7 +58,7 @@ def target_shard_cutoff(yields: DataFrame, target: int) -> DataFrame:
 
 def keep_shards(pairs: DataFrame, shards: DataFrame) -> DataFrame:
     """Pairs whose first occurrence lies in one of ``shards`` (a manifest-sized table)."""
-    return pairs.join(F.broadcast(shards.select("shard_idx")), "shard_idx", "left_semi")
+    return pairs.join(shards.select("shard_idx"), "shard_idx", "left_semi")
 
 
 def unseen_pairs(new: DataFrame, seen: DataFrame) -> DataFrame:

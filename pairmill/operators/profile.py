@@ -62,7 +62,7 @@ def shard_manifest_audit(listing: DataFrame, comments: DataFrame, manifest: Data
     listed = listing.select("path", F.lit(True).alias("listed"))
     chosen = manifest.select("path", F.lit(True).alias("selected"))
     return (listed.join(per_file, "path", "full")
-            .join(F.broadcast(chosen), "path", "left")
+            .join(chosen, "path", "left")
             .select("path", F.coalesce("listed", F.lit(False)).alias("listed"),
                     F.coalesce("selected", F.lit(False)).alias("selected"),
                     F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),

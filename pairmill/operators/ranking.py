@@ -2,8 +2,8 @@
 
 A global rank 1..n is computed without moving all rows to one partition: rows are
 bucketed by a prefix of a seeded SHA-256 key, each bucket is counted, running offsets
-are taken over that small table (at most ``n_buckets`` rows per group, broadcast back)
-and a row number is added within each bucket. The rank depends only on row content and
+are taken over that small table (at most ``RANK_BUCKETS`` rows per group, broadcast
+back) and a row number is added within each bucket. The rank depends only on row content and
 the seed, never on partitioning or arrival order.
 """
 
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 DEFAULT_VAL_FRACTION = 0.05
-#: Buckets of the distributed rank; 16 ** 3, one per three-hex-digit key prefix.
-RANK_BUCKETS_HEX_DIGITS = 3
+#: Leading hex digits of the key that name a row's bucket, and the number of buckets.
+BUCKET_DIGITS = 4
+RANK_BUCKETS = 16 ** BUCKET_DIGITS
 
 
 def pair_shuffle_key(seed: int, instruction: str = "instruction", response: str = "response") -> Column:
@@ -28,14 +29,14 @@ def pair_shuffle_key(seed: int, instruction: str = "instruction", response: str
 
 
 def seeded_rank(df: DataFrame, key: Column, tiebreak: Sequence[str], rank_col: str = "rank",
-                groups: Sequence[str] = (), hex_digits: int = RANK_BUCKETS_HEX_DIGITS) -> DataFrame:
+                groups: Sequence[str] = ()) -> DataFrame:
     """Add ``rank_col``: the 1-based position of each row in ``key`` order within ``groups``.
 
     ``key`` is a hex digest; ``tiebreak`` columns make the order total. Ranks restart
     at 1 in every group.
     """
     bucketed = df.select("*", key.alias("_h")).select(
-        "*", F.conv(F.substring("_h", 1, hex_digits), 16, 10).cast("int").alias("_b"))
+        "*", F.conv(F.substring("_h", 1, BUCKET_DIGITS), 16, 10).cast("int").alias("_b"))
     sizes = bucketed.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*groups, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
@@ -45,21 +46,9 @@ def seeded_rank(df: DataFrame, key: Column, tiebreak: Sequence[str], rank_col: s
     return joined.select(*keep, (F.col("_off") + F.row_number().over(within)).cast("bigint").alias(rank_col))
 
 
-def bucket_digits(n_rows: int | None, rows_per_bucket: int = 1_000_000) -> int:
-    """Hex digits of the rank buckets: 16**3 buckets, more when buckets would exceed ``rows_per_bucket``."""
-    digits = RANK_BUCKETS_HEX_DIGITS
-    while n_rows is not None and n_rows > rows_per_bucket * 16 ** digits and digits < 8:
-        digits += 1
-    return digits
-
-
-def shuffle_rank_pairs(pairs: DataFrame, seed: int = DEFAULT_SEED, n_rows: int | None = None) -> DataFrame:
-    """Unique pairs with a reproducible pseudo-random ``rank`` from 1 to n.
-
-    ``n_rows``, when known, sizes the hash buckets; the ranks do not depend on it.
-    """
-    return seeded_rank(pairs, pair_shuffle_key(seed), ["instruction", "response"],
-                       hex_digits=bucket_digits(n_rows))
+def shuffle_rank_pairs(pairs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Unique pairs with a reproducible pseudo-random ``rank`` from 1 to n."""
+    return seeded_rank(pairs, pair_shuffle_key(seed), ["instruction", "response"])
 
 
 def validation_size(n: int, fraction: float = DEFAULT_VAL_FRACTION) -> int:

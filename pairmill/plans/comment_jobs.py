@@ -275,7 +275,7 @@ def pair_source_report(spark: SparkSession, root: str, seed: int = DEFAULTS.seed
     mined = _mined(spark, root)
     unique = mined.pairs.select("instruction", "response", "shard_idx", "first_row_idx").checkpoint(eager=True)
     n = unique.count()
-    split = ranking.split_by_rank(ranking.shuffle_rank_pairs(unique, seed, n),
+    split = ranking.split_by_rank(ranking.shuffle_rank_pairs(unique, seed),
                                   ranking.validation_size(n, DEFAULTS.val_fraction))
     return pair_ops.pair_source_report(split, mined.manifest)
 

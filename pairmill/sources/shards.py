@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 
 from pairmill.schemas import COMMENT_FIELDS, COMMENT_SCHEMA
 
-#: Listings up to this many selected files are broadcast and pushed into the scan as
-#: an IN filter; larger ones are joined with a shuffle.
-MAX_BROADCAST_SHARDS = 100_000
-
 
 def select_shards(listing: DataFrame, community: str = "love_advice") -> DataFrame:
     """Choose the community's Parquet files from a listing and number them by path.
@@ -48,19 +44,14 @@ def first_n_shards(manifest: DataFrame, n: int | None) -> DataFrame:
 def attach_manifest(rows: DataFrame, manifest: DataFrame, path_col: str = "shard") -> DataFrame:
     """Keep rows whose file is in the manifest and add ``shard_idx``.
 
-    A manifest of bounded size is broadcast and also pushed into the Parquet scan as
-    an IN filter, so row groups of other files are skipped; a larger one is shuffled.
+    The least and the greatest chosen path reach the scan as a range filter, so files and
+    row groups outside it are skipped. A community's files follow each other in path
+    order, so little else lies between. Spark chooses the join by the manifest's size.
     """
     m = manifest.select(F.col("path").alias("_path"), "shard_idx")
-    listed = m.select("_path").limit(MAX_BROADCAST_SHARDS + 1).collect()
-    if len(listed) <= MAX_BROADCAST_SHARDS:
-        # The chosen paths, file metadata of checked size, reach the scan as an IN
-        # filter (row groups of other files are skipped) and the numbered manifest
-        # is broadcast.
-        paths = [r["_path"] for r in listed]
-        rows = rows.where(F.col(path_col).isin(paths)) if paths else rows.where(F.lit(False))
-        m = F.broadcast(m)
-    return rows.join(m, rows[path_col] == m["_path"], "inner").drop("_path")
+    ends = m.agg(F.min("_path").alias("first"), F.max("_path").alias("last")).first()
+    within = F.lit(False) if ends["first"] is None else F.col(path_col).between(ends["first"], ends["last"])
+    return rows.where(within).join(m, F.col(path_col) == F.col("_path")).drop("_path")
 
 
 def scan_comments(comments: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def mine_shard_batch(batch: DataFrame, manifest: DataFrame, cfg: BuildConfig = B
     usable = filters.usable_comments(scanned, cfg.min_score, cfg.min_len, cfg.max_len)
     top = threads.top_pairs_per_thread(threads.reply_parent_edges(usable, "shard", best=cfg.k), "shard", cfg.k, cfg.masks)
     paths = manifest.select(F.col("shard_idx").alias("child_shard_idx"), F.col("path").alias("first_shard"))
-    return (top.join(F.broadcast(paths), "child_shard_idx")
+    return (top.join(paths, "child_shard_idx")
             .groupBy("instruction", "response").agg(F.min("first_shard").alias("first_shard")))
 
 

@@ -29,7 +29,7 @@ def test_build_plan_is_jvm_only_and_pushes_filters(spark):
     plan = plan_of(ranking.shuffle_rank_pairs(mined.pairs.select("instruction", "response"), 42))
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert forbidden not in plan
-    assert "PushedFilters: [IsNotNull(parent_id), In(shard" in plan or "In(shard, [" in plan
+    assert "GreaterThanOrEqual(shard," in plan and "LessThanOrEqual(shard," in plan
     assert "StringStartsWith(parent_id,t1_)" in plan
     assert "ReadSchema: struct<id:string,link_id:string,body:string,score:string,shard:string,row_idx:bigint>" in plan
 
