@@ -78,12 +78,20 @@ RULES = (
 #: at a blank line. A single line break may fall inside a sentence.
 SENTENCE_END = r"(?<=[.!?])\s+|(?<=:)\s*\n|\n\s*\n"
 
+#: What source comments put before the words of a line. A line of nothing else becomes blank.
+COMMENT_MARK = r"(?m)^[^\p{L}\p{N}\n(©]+(?:(?i:rem|dnl)\b[^\p{L}\p{N}\n(©]*)?|^(?i:rem|dnl|c)(?:[ \t]+|$)"
+
+#: A line that names a copyright holder and does not go on with terms; a sentence ends after it.
+COPYRIGHT_LINE = (r"(?m)^((?:(?i:copyright)[ \t:]*(?:\([cC]\)|©|[0-9]{4}|by\b)|Copyright[ \t]+\p{Lu}|\([cC]\)[ \t]*[0-9]{4}|©)"
+                  r"(?!.*(?i:licen[cs]e|permission|under\b)).*)$")
+
 
 def licence_sentences(text: Column, sentences: Mapping[str, str] = SENTENCES) -> Column:
     """Identifiers of the known licence sentences of a text, in order.
 
     A sentence that is unknown as a whole is looked up line by line, so a licence line
-    after a heading or a table row without a full stop is found too.
+    after a heading or a table row without a full stop is found too. Comment marks before
+    the lines do not count.
     """
     known = F.create_map(*[F.lit(x) for pair in sentences.items() for x in pair])
     longest = max(map(len, sentences), default=0)
@@ -96,7 +104,8 @@ def licence_sentences(text: Column, sentences: Mapping[str, str] = SENTENCES) ->
         lines = F.when(F.contains(sentence, F.lit("\n")), F.transform(F.split(sentence, "\n"), identifier))
         return F.coalesce(F.nullif(F.array(identifier(sentence)), F.array(F.lit(None).cast("string"))), lines, F.array())
 
-    return F.array_compact(F.flatten(F.transform(F.split(text, SENTENCE_END), identifiers)))
+    bare = F.regexp_replace(F.regexp_replace(text, COMMENT_MARK, ""), COPYRIGHT_LINE, "$1\n\n")
+    return F.array_compact(F.flatten(F.transform(F.split(bare, SENTENCE_END), identifiers)))
 
 
 def matched_licences(found: Column, rules: Sequence[tuple[str, Sequence[str]]] = RULES) -> Column:

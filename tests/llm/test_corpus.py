@@ -97,6 +97,33 @@ def test_licences_need_their_sentences_in_order(spark, documents, odd):
     assert licences.scan_licences(documents([])).count() == 0
 
 
+#: The holder is made up for the tests.
+MIT_HEADER = """Copyright (c) 2024 Jane Doe
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+GPL_HEADER = """Copyright (C) 2024 Jane Doe
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+
+
+def test_licence_headers_are_found_inside_source_comments(spark, documents):
+    marks = ["", "# ", " * ", "// ", ";; ", "-- ", "dnl ", "REM ", "C     "]
+    rows = [(10 * i + j, "\n".join((mark + line).rstrip() for line in header.split("\n")) + "\n\nint x = 1;\n")
+            for i, mark in enumerate(marks) for j, header in enumerate((MIT_HEADER, GPL_HEADER))]
+    found = {row.doc_id: row.licences for row in licences.scan_licences(documents(rows)).collect()}
+    assert found == {doc_id: [["MIT"], ["GPL-3.0-or-later"]][doc_id % 10] for doc_id, _ in rows}
+
+
 def made_up_words(draw, n):
     return [draw.choice("abcdefgh") + draw.choice("aeiou") + draw.choice("klmnrst") for _ in range(n)]
 
