@@ -1,82 +1,135 @@
 """Find licences in texts by sentence rules, with built-in column functions only.
 
-A text is cut into sentences, each sentence is normalised and looked up among known
-licence sentences, and the sequence of identifiers found is matched against ordered
-rules: a rule names the sentences a licence needs, in order.
+A text is cut into sentences and each is put in plain words. A sentence that places
+something under a licence ("this project is released under ...") names the licence itself.
+Longer licence texts are told by what their sentences say: ordered rules list the sentences
+that such a licence needs, in order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Normalised licence sentences (lower case, runs of other characters than letters and
-#: digits as one space) and their identifiers.
+#: Every sentence that is of use here matches this; the others are not looked at further.
+TELLING = (r"(?i:licen[cs]|permission|redistribut|reserved|domain|creative|altered|\bcc|gpl|apache|mozilla|bsd)"
+           r"|\b(?:MIT|ISC)\b|(?i:under\W+(?:the\W+)?(?:mit|isc|expat|zlib|wtfpl)\b)")
+
+#: Sentences of whole licence texts, by identifier. All patterns below are for plain words:
+#: lower case, and runs of other characters than letters and digits as one space.
 SENTENCES = {
-    "all rights reserved": "reserved",
-    "licensed under the apache license version 2 0": "apache-2",
-    "licensed under the apache license version 2 0 the license": "apache-2",
-    "you may not use this file except in compliance with the license": "apache-use",
-    "you may obtain a copy of the license at": "apache-copy",
-    "released under the mit license": "mit",
-    "licensed under the mit license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-    "documentation files the software to deal in the software without restriction including without limitation the "
-    "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
-    "persons to whom the software is furnished to do so subject to the following conditions": "mit-grant",
-    "the above copyright notice and this permission notice shall be included in all copies or substantial portions "
-    "of the software": "mit-notice",
-    "redistribution and use in source and binary forms with or without modification are permitted provided that the "
-    "following conditions are met": "bsd-grant",
-    "redistributions of source code must retain the above copyright notice this list of conditions and the following "
-    "disclaimer": "bsd-source",
-    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the "
-    "following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
-    "products derived from this software without specific prior written permission": "bsd-names",
-    "this work is licensed under the gnu general public license version 2": "gpl-2",
-    "this work is licensed under the gnu general public license version 3": "gpl-3",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-    "license as published by the free software foundation either version 2 of the license or at your option any later "
-    "version": "gpl-2-later",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-    "license as published by the free software foundation either version 3 of the license or at your option any later "
-    "version": "gpl-3-later",
-    "licensed under cc by 4 0": "cc-by",
-    "licensed under cc by sa 4 0": "cc-by-sa",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "licensed under cc by nd 4 0": "cc-by-nd",
-    "licensed under cc0 1 0": "cc0",
-    "this work is in the public domain": "public-domain",
+    "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this .* the rights to use "
+                 r"copy modify merge .* subject to the following conditions?",
+    "MIT-0": r"permission is hereby granted free of charge to any person obtaining a copy of this .* the rights to use "
+             r"copy modify merge .* to do so$",
+    "mit-notice": r"the above copyright notice and this permission notice .{0,40}\bshall be included in all copies or "
+                  r"substantial portions",
+    "bsd-grant": r"redistribution and use .{0,60}with or without modification are permitted provided that the following "
+                 r"conditions are met",
+    "bsd-source": r"redistributions of source code must retain the (?:above )?copyright notice this list of conditions and "
+                  r"the following disclaimer",
+    "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice this list of conditions and "
+                  r"the following disclaimer in the documentation",
+    "bsd-names": r"\bnames? of .* may (?:not )?be used to endorse or promote products derived from this software without",
+    "ISC": r"permission to use copy modify (?:and |or |and or )?distribute this software .{0,80}is hereby granted provided "
+           r"that the above copyright notice and this permission notice appear in all copies",
+    "0BSD": r"permission to use copy modify (?:and |or |and or )?distribute this software .{0,80}is hereby granted$",
+    "BSL-1.0": r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software "
+               r"and accompanying documentation covered by this license",
+    "Zlib": r"altered source versions must be plainly marked as such and must not be misrepresented",
+    "Unlicense": r"this is free and unencumbered software released into the public domain",
+    "Public-Domain": r"\b(?:this|these|the) (?:\S+ ){1,4}?(?:is|are|has been|have been) (?:hereby )?(?:released |placed "
+                     r"|dedicated )?(?:in|into|to) the public domain",
 }
 
-#: Licences in the order they are tried, each with the sentences it needs in this order.
-#: A sentence that an earlier rule used is not open to later ones.
+#: Licences of several sentences in the order they are tried, each with what it needs in
+#: this order. A sentence that an earlier rule used is not open to later ones.
 RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("MIT", ("mit-grant", "mit-notice")),
-    ("Apache-2.0", ("apache-2", "apache-use", "apache-copy")),
-    ("Apache-2.0", ("apache-2",)),
-    ("MIT", ("mit",)),
-    ("GPL-2.0-only", ("gpl-2",)),
-    ("GPL-3.0-only", ("gpl-3",)),
-    ("GPL-2.0-or-later", ("gpl-2-later",)),
-    ("GPL-3.0-or-later", ("gpl-3-later",)),
-    ("CC-BY-4.0", ("cc-by",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa",)),
-    ("CC-BY-NC-4.0", ("cc-by-nc",)),
-    ("CC-BY-ND-4.0", ("cc-by-nd",)),
-    ("CC0-1.0", ("cc0",)),
-    ("Public-Domain", ("public-domain",)),
-    ("All-Rights-Reserved", ("reserved",)),
 )
 
+#: What may stand before the name of a licence.
+BEFORE_NAME = (r"(?:^|\b(?:and|or|the|of|either|both|an?|under|gnu|license|terms|with|to|source|permissive|standard|sil|free"
+               r"|software) )")
+
+
+def _licence_names() -> dict[str, str]:
+    """Patterns of the names that licences go by. A name without its version stands for the family."""
+    names = {"MIT": r"(?:mit|expat|x11 license)\b(?! (?:style|like|0\b))", "MIT-0": "mit (?:0|no attribution)\\b"}
+
+    def versions(family: str, name: str, found: dict[str, str]) -> None:
+        names.update(found)
+        names[family] = rf"(?!.*(?:{'|'.join(found.values())})).*?{BEFORE_NAME}{name}\b"
+
+    def after(name: str, version: str) -> str:
+        digits = version.removesuffix(".0").replace(".", " ") + ("(?: 0)?+" if version.endswith(".0") else "")
+        return rf"{name}(?: public)?(?: license)?(?: agreement)? ?(?:version |ver |v ?)?{digits}\b(?! [0-9]\b)"
+
+    versions("Apache", "apache(?: software)? license", {
+        f"Apache-{v}": after("(?:apache|asl)(?: software)?", v) for v in ("2.0", "1.1")})
+    for short, words, numbers in (("GPL", "general public license", ("2.0", "3.0")),
+                                  ("LGPL", "(?:lesser|library) general public license", ("2.0", "2.1", "3.0")),
+                                  ("AGPL", "affero general public license", ("3.0",))):
+        name = f"(?:gnu )?(?:{short.lower()}|{words})"
+        later = r"(?: of the (?:[a-z]+ ){0,4}license)? or (?:at your option )?(?:any )?(?:later|newer)\b"
+        found = {}
+        for v in numbers:
+            digits = v.removesuffix(".0").replace(".", " ") + ("(?: 0)?+" if v.endswith(".0") else "")
+            number = rf"{digits}\b(?! [0-9]\b)"
+            published = r"(?: license)?(?: as published by the free software foundation(?: inc)?)?"
+            forms = (rf"{name}{published} ?(?:either )?(?:version |ver |v ?)?{number}", rf"(?:version |v ?){number} of the {name}")
+            found[f"{short}-{v}-or-later"] = (rf"(?:(?:{'|'.join(forms)}){later}"
+                                              rf"|(?:version |v ?){number} or (?:any )?(?:later|newer) of the {name})")
+            found[f"{short}-{v}-only"] = rf"(?:{'|'.join(forms)})(?!{later})"
+        versions(short, name, found)
+    names["BSD-3-Clause"] = r"(?:bsd (?:3|three) clause|(?:(?:3|three) clause|new|modified|revised) bsd)\b"
+    names["BSD-2-Clause"] = r"(?:bsd (?:2|two) clause|(?:(?:2|two) clause|simplified) bsd|freebsd license)\b"
+    names["0BSD"] = r"(?:0bsd|bsd zero clause|(?:0|zero) clause bsd)\b"
+    names["BSD"] = r"bsd\b(?! (?:[023]|zero|two|three) clause| zero)"
+    for family, name, numbers in (
+            ("MPL", "(?:mpl|mozilla)", ("2.0", "1.1")), ("EPL", "(?:epl|eclipse)", ("2.0", "1.0")),
+            ("CDDL", "(?:cddl|common development and distribution)", ("1.0", "1.1")),
+            ("EUPL", "(?:eupl|european union)", ("1.2", "1.1")), ("Artistic", "artistic", ("2.0", "1.0")),
+            ("BSL", "(?:bsl|boost(?: software)?)", ("1.0",)), ("OFL", "(?:ofl|open font)", ("1.1",)),
+            ("GFDL", "(?:gfdl|(?:gnu )?free documentation)", ("1.3", "1.2", "1.1"))):
+        versions(family, f"{name}(?: public)?(?: license)?", {f"{family}-{v}": after(name, v) for v in numbers})
+    names |= {"ISC": r"isc\b", "Zlib": r"zlib\b", "Unlicense": r"unlicense\b",
+              "WTFPL": r"(?:wtfpl|do what the fuck you want to public license)\b"}
+    words = {"BY": "attribution", "NC": "non ?commercial", "SA": "share ?alike", "ND": "no ?deriv[a-z]*(?: works)?"}
+    more = "|".join(f"{code.lower()}\\b|{word}" for code, word in words.items())
+    for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+        name = "(?:cc|creative commons) " + " ".join(f"(?:{x.lower()}|{words[x]})" for x in kind.split("-"))
+        name += f"(?! (?:{more}))"
+        versions(f"CC-{kind}", name, {
+            f"CC-{kind}-{v}": rf"{name}(?: international| unported| license| version)* ?v?{v.replace('.', ' ')}\b"
+            for v in ("4.0", "3.0", "2.5", "2.0", "1.0")})
+    names["CC0-1.0"] = r"(?:cc0|cc zero|creative commons (?:cc0|zero|0))\b"
+    return names
+
+
+NAMES = _licence_names()
+
+#: Words that place something under a licence; the licence is named in the words after them.
+PLACED = (r"(?<!\b(?:not|never|if|whether|be|was|were|been|formerly|previously) )"
+          r"\b(?:(?:(?:re)?licen[cs](?:ed|es)|released|distributed|available|published|provided|offered|shared|covered"
+          r"|redistribute it|can be used|may be used) (?:(?!not\b)\S+ ){0,8}?(?:under|by)|governed by|(?:is|are) subject to"
+          r"|spdx license identifier) ((?:\S+(?: |$)){1,30})")
+#: A line of its own that is a licence's title or a field with its name.
+TITLE = (r"^(?=.*(?:licen[cs]e|creative commons))(?:(?:project )?licen[cs]e (?:text |type |osi approved |is )*)?(?:the )?(?:gnu |sil )?"
+         rf"(?:{'|'.join(x for x in NAMES.values() if not x.startswith('(?!.*'))})"
+         r"(?: license| international| public| mit| isc)*(?: [0-9]{1,2})?(?: [a-z]+ [0-9]{4})?(?: https? .*)?$")
+RESERVED = r"^(?:(?:portions )?(?:copyright|c) .*)?all rights(?: are)? reserved$"
+
+#: Names of licences that one sentence is enough for, in the order they are returned.
+SINGLE = (*dict.fromkeys((*NAMES, *(x for x in SENTENCES if x[0].isupper() or x == "0BSD"))), "All-Rights-Reserved")
+
 #: Where a sentence ends: at its mark before a blank, at a colon before a line break, or
-#: at a blank line. A single line break may fall inside a sentence.
-SENTENCE_END = r"(?<=[.!?])\s+|(?<=:)\s*\n|\n\s*\n"
+#: at a blank line. A single line break may fall inside a sentence, and so may "v. 2" and "Inc. nor".
+SENTENCE_END = r"(?<=[.!?])(?<!\b[vV]\.)\s+(?!nor\b)|(?<=:)\s*\n|\n\s*\n"
 
 #: What source comments put before the words of a line. A line of nothing else becomes blank.
 COMMENT_MARK = r"(?m)^[^\p{L}\p{N}\n(©]+(?:(?i:rem|dnl)\b[^\p{L}\p{N}\n(©]*)?|^(?i:rem|dnl|c)(?:[ \t]+|$)"
@@ -86,30 +139,54 @@ COPYRIGHT_LINE = (r"(?m)^((?:(?i:copyright)[ \t:]*(?:\([cC]\)|©|[0-9]{4}|by\b)|
                   r"(?!.*(?i:licen[cs]e|permission|under\b)).*)$")
 
 
-def licence_sentences(text: Column, sentences: Mapping[str, str] = SENTENCES) -> Column:
+def _plain(text: Column) -> Column:
+    """Plain words; a plus after a version is spelt out."""
+    spelt = F.regexp_replace(F.regexp_replace(F.lower(text), r"(?<=[0-9])\+", " or later"), r"\blicence", "license")
+    return F.trim(F.regexp_replace(spelt, r"[^\p{L}\p{N}]+", " "))
+
+
+def _each(values: Column, found: Callable[[Column], Column]) -> Column:
+    """All that ``found`` returns for the values of an array, each value computed once."""
+    return F.flatten(F.transform(values, found))
+
+
+def _matching(text: Column, patterns: dict[str, str], before: str = "") -> Column:
+    return F.array_compact(F.array(*[F.when(text.rlike(before + x), F.lit(name)) for name, x in patterns.items()]))
+
+
+def _named(text: Column) -> Column:
+    """Licences named in the words after ``PLACED``, or in a title."""
+    whole = {name: x for name, x in NAMES.items() if x.startswith("(?!.*")}
+    return F.concat(_matching(text, {name: x for name, x in NAMES.items() if name not in whole}, BEFORE_NAME),
+                    _matching(text, whole, "^"))
+
+
+def licence_sentences(text: Column) -> Column:
     """Identifiers of the known licence sentences of a text, in order.
 
-    A sentence that is unknown as a whole is looked up line by line, so a licence line
-    after a heading or a table row without a full stop is found too. Comment marks before
-    the lines do not count.
+    Titles and reserved rights are also looked for line by line, so one after a heading or a
+    table row without a full stop is found too. Comment marks before the lines do not count.
     """
-    known = F.create_map(*[F.lit(x) for pair in sentences.items() for x in pair])
-    longest = max(map(len, sentences), default=0)
-
-    def identifier(sentence: Column) -> Column:
-        plain = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
-        return F.when(F.length(plain) <= longest, F.element_at(known, plain))
+    def alone(line: Column) -> Column:
+        title = _each(F.filter(F.array(line), lambda x: x.rlike(TITLE)), _named)
+        return F.concat(title, F.when(line.rlike(RESERVED), F.array(F.lit("All-Rights-Reserved"))).otherwise(F.array()))
 
     def identifiers(sentence: Column) -> Column:
-        lines = F.when(F.contains(sentence, F.lit("\n")), F.transform(F.split(sentence, "\n"), identifier))
-        return F.coalesce(F.nullif(F.array(identifier(sentence)), F.array(F.lit(None).cast("string"))), lines, F.array())
+        def in_words(words: Column) -> Column:
+            return F.concat(_matching(words, SENTENCES), _each(F.regexp_extract_all(words, F.lit(PLACED), 1), _named))
+
+        # The first of the whole sentence and its lines that holds a title.
+        whole_or_lines = F.filter(F.array(_each(F.array(_plain(sentence)), alone), _each(
+            F.transform(F.split(sentence, "\n"), _plain), alone)), lambda x: F.size(x) > 0)
+        return F.concat(_each(F.array(_plain(sentence)), in_words), F.flatten(F.slice(whole_or_lines, 1, 1)))
 
     bare = F.regexp_replace(F.regexp_replace(text, COMMENT_MARK, ""), COPYRIGHT_LINE, "$1\n\n")
-    return F.array_compact(F.flatten(F.transform(F.split(bare, SENTENCE_END), identifiers)))
+    telling = F.filter(F.split(bare, SENTENCE_END), lambda x: x.rlike(TELLING))
+    return F.when(text.rlike(TELLING), _each(telling, identifiers)).otherwise(F.array().cast("array<string>"))
 
 
 def matched_licences(found: Column, rules: Sequence[tuple[str, Sequence[str]]] = RULES) -> Column:
-    """Names of the licences whose rule matches a sequence of identifiers, in rule order.
+    """Names of the licences that a sequence of identifiers stands for: by rule, then by one sentence.
 
     Between two sentences of a rule, other sentences may stand.
     """
@@ -119,7 +196,7 @@ def matched_licences(found: Column, rules: Sequence[tuple[str, Sequence[str]]] =
         pattern = "(.*?)".join(f" {x} " for x in needed)
         names.append(F.when(rest.rlike(pattern), F.lit(name)))
         rest = F.regexp_replace(rest, pattern, "".join(f"${i}" for i in range(1, len(needed))))
-    return F.array_distinct(F.array_compact(F.array(*names)))
+    return F.array_union(F.array_compact(F.array(*names)), F.array_intersect(F.array(*map(F.lit, SINGLE)), found))
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:

@@ -124,6 +124,55 @@ def test_licence_headers_are_found_inside_source_comments(spark, documents):
     assert found == {doc_id: [["MIT"], ["GPL-3.0-or-later"]][doc_id % 10] for doc_id, _ in rows}
 
 
+def test_common_notices_are_found_in_their_usual_wordings(spark, documents):
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+           "the following conditions are met:\n1. Redistributions of source code must retain the above copyright notice, "
+           "this list of conditions and the following disclaimer.\n2. Redistributions in binary form must reproduce the "
+           "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+           "materials provided with the distribution.\n3. Neither the name of Example Inc. nor the names of its "
+           "contributors may be used to endorse or promote products derived from this software without specific prior "
+           "written permission.")
+    free = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as "
+            "published by the Free Software Foundation; either version {} of the License, or (at your option) any later "
+            "version.")
+    cases = [
+        ("Licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"]),
+        ("This project is licensed under the MIT License.", ["MIT"]),
+        ("# Tool\nThis project is licensed under the MIT License - see the LICENSE file for details.", ["MIT"]),
+        ("The ASF licenses this file to You under the Apache License, Version 2.0 (the \"License\"); you may not use "
+         "this file except in compliance with the License.", ["Apache-2.0"]),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["MIT", "Apache-2.0"]),
+        (free.format("Lesser General Public License", "2.1"), ["LGPL-2.1-or-later"]),
+        (free.format("Affero General Public License", "3"), ["AGPL-3.0-or-later"]),
+        (free.format("General Public License", "2"), ["GPL-2.0-or-later"]),
+        ("The library is free under version 2 of the GPL.", []),
+        ("You may share it; it is distributed under version 2 of the GNU General Public License.", ["GPL-2.0-only"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+         "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.", ["MPL-2.0"]),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+         "granted, provided that the above copyright notice and this permission notice appear in all copies.", ["ISC"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("This work is in the public domain.", ["Public-Domain"]),
+        ("// SPDX-License-Identifier: GPL-2.0+", ["GPL-2.0-or-later"]),
+        ("// SPDX-License-Identifier: BSD-3-Clause OR LGPL-3.0-only", ["LGPL-3.0-only", "BSD-3-Clause"]),
+        ("Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.", ["BSD"]),
+        ("This article is available under the Creative Commons Attribution-ShareAlike 3.0 Unported License.",
+         ["CC-BY-SA-3.0"]),
+        ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]), ("Licensed under CC0 1.0.", ["CC0-1.0"]),
+        ("MIT License\n\n" + MIT_HEADER, ["MIT"]), ("                    GNU GENERAL PUBLIC LICENSE\n"
+         "                       Version 3, 29 June 2007\n\n Everyone is permitted to copy", ["GPL-3.0-only"]),
+        ("                 Apache License\n           Version 2.0, January 2004\n        http://www.apache.org/licenses/\n\n"
+         "   TERMS AND CONDITIONS", ["Apache-2.0"]),
+        ("This software is released under the GPL.", ["GPL"]), (bsd, ["BSD-3-Clause"]),
+        ("Copyright 2024 Example Inc. All rights reserved.", ["All-Rights-Reserved"]),
+        ("It is not licensed under the MIT License.", []), ("Wir fahren mit dem Zug, under the bridge.", []),
+        ("The GPL and the Apache License differ in their terms.", []), ("A licence to kill.", []),
+    ]
+    found = {row.doc_id: row.licences for row in licences.scan_licences(
+        documents([(i, text) for i, (text, _) in enumerate(cases)])).collect()}
+    assert {cases[i][0]: names for i, names in found.items()} == dict(cases)
+
+
 def made_up_words(draw, n):
     return [draw.choice("abcdefgh") + draw.choice("aeiou") + draw.choice("klmnrst") for _ in range(n)]
 
