@@ -75,28 +75,32 @@ class Field:
         return labels[::-1]
 
 
-def _expected(field: Field, features: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Chance of content for every line, and expected moves, of padded texts sorted by falling length."""
+def _expected(field: Field, features: np.ndarray, active: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Chance of content for every line, and expected moves.
+
+    Lines are packed by their place in the text: first the first lines of all texts, then
+    the second lines of the ``active[1]`` texts that have one, and so on, the longest text first.
+    """
     weights = np.exp(np.clip(features @ field.emission, -30, 30))
-    weights, moves = np.stack([np.ones_like(weights), weights], axis=2), np.exp(field.moves)
-    steps = features.shape[1]
-    active = [int((lengths > t).sum()) for t in range(steps)]
+    weights, moves = np.stack([np.ones_like(weights), weights], axis=1), np.exp(field.moves)
+    starts = np.cumsum([0, *active]).tolist()
     # Forward and backward chances, scaled to sum 1 at every line.
-    forward, backward = np.zeros_like(weights), np.ones_like(weights)
-    forward[:, 0] = weights[:, 0] / weights[:, 0].sum(axis=1, keepdims=True)
-    for t in range(1, steps):
-        reached = (forward[:active[t], t - 1] @ moves) * weights[:active[t], t]
-        forward[:active[t], t] = reached / reached.sum(axis=1, keepdims=True)
+    forward, backward = np.empty_like(weights), np.ones_like(weights)
+    forward[:active[0]] = weights[:active[0]] / weights[:active[0]].sum(axis=1, keepdims=True)
+    for t in range(1, len(active)):
+        here, before = slice(starts[t], starts[t + 1]), slice(starts[t - 1], starts[t - 1] + active[t])
+        reached = (forward[before] @ moves) * weights[here]
+        forward[here] = reached / reached.sum(axis=1, keepdims=True)
     expected = np.zeros((2, 2))
-    for t in range(steps - 1, 0, -1):
-        n = active[t]
-        ahead = weights[:n, t] * backward[:n, t]
+    for t in range(len(active) - 1, 0, -1):
+        here, before = slice(starts[t], starts[t + 1]), slice(starts[t - 1], starts[t - 1] + active[t])
+        ahead = weights[here] * backward[here]
         reached = ahead @ moves.T
-        backward[:n, t - 1] = reached / reached.sum(axis=1, keepdims=True)
-        both = forward[:n, t - 1] / (forward[:n, t - 1] * reached).sum(axis=1, keepdims=True)
+        backward[before] = reached / reached.sum(axis=1, keepdims=True)
+        both = forward[before] / (forward[before] * reached).sum(axis=1, keepdims=True)
         expected += (both.T @ ahead) * moves
     joint = forward * backward
-    return joint[:, :, 1] / np.maximum(joint.sum(axis=2), 1e-300), expected
+    return joint[:, 1] / np.maximum(joint.sum(axis=1), 1e-300), expected
 
 
 def train(texts: list[str], good: np.ndarray, steps: int = 60, rate: float = 0.3, decay: float = 1e-3) -> Field:
@@ -104,33 +108,35 @@ def train(texts: list[str], good: np.ndarray, steps: int = 60, rate: float = 0.3
 
     First every line has its text's label and lines are judged alone. Then the lines of bad
     texts that look like content are relabelled, and the field is fitted to these labels,
-    moves included.
+    moves included. Memory follows the lines present, however unlike the texts' lengths are.
     """
-    rows = sorted(((line_features(text.split("\n")), label) for text, label in zip(texts, good, strict=True)),
-                  key=lambda row: -len(row[0]))
-    lengths = np.array([len(row[0]) for row in rows])
-    features = np.zeros((len(rows), lengths[0], FEATURES))
-    for at, (lines, _) in enumerate(rows):
-        features[at, :len(lines)] = lines
-    inside = np.arange(lengths[0]) < lengths[:, None]
-    labels = np.array([row[1] for row in rows])[:, None] * inside
+    rows = sorted(((text.count("\n") + 1, text, label) for text, label in zip(texts, good, strict=True)),
+                  key=lambda row: -row[0])
+    lengths = np.array([row[0] for row in rows])
+    # Texts that have a line at each place, and where the lines of each place start.
+    active = len(rows) - np.searchsorted(lengths[::-1], np.arange(lengths[0]), side="right")
+    starts = np.cumsum(active) - active
+    features, labels, share = np.empty((lengths.sum(), FEATURES)), np.empty(lengths.sum()), np.empty(lengths.sum())
+    for at, (length, text, label) in enumerate(rows):
+        lines = starts[:length] + at
+        # Each text counts once for its lines, however many it has.
+        features[lines], labels[lines], share[lines] = line_features(text.split("\n")), label, 1 / length
     field = Field(np.zeros(FEATURES), np.zeros((2, 2)))
-    # Each text counts once for its lines, however many it has.
-    share = inside / lengths[:, None]
     for chained in (False, True):
         moments = np.zeros((2, FEATURES + 4))
         if chained:
             alone = features @ field.emission > 0
-            labels = np.where(labels > 0, 1.0, alone) * inside
-            pairs = (labels[:, :-1] + 2 * labels[:, 1:])[inside[:, 1:]]
+            labels = np.where(labels > 0, 1.0, alone)
+            before = np.arange(active[0], len(labels)) - np.repeat(active[:-1], active[1:])
+            pairs = labels[before] + 2 * labels[active[0]:]
             seen = np.array([[(pairs == 0).sum(), (pairs == 2).sum()], [(pairs == 1).sum(), (pairs == 3).sum()]])
         for step in range(1, steps + 1):
             if chained:
-                content, moves = _expected(field, features, lengths)
+                content, moves = _expected(field, features, active.tolist())
                 change = (seen - moves) / max(1, seen.sum())
             else:
                 content, change = 1 / (1 + np.exp(-(features @ field.emission))), np.zeros((2, 2))
-            slope = np.einsum("dl,dlf->f", (labels - content) * share, features) / len(rows)
+            slope = ((labels - content) * share) @ features / len(rows)
             slope = np.concatenate([slope - decay * field.emission, change.ravel() - decay * field.moves.ravel()])
             moments = np.stack([0.9 * moments[0] + 0.1 * slope, 0.99 * moments[1] + 0.01 * slope**2])
             move = rate * moments[0] / (1 - 0.9**step) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)
@@ -142,8 +148,8 @@ def train(texts: list[str], good: np.ndarray, steps: int = 60, rate: float = 0.3
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Broadcast:
     """Fit a field on documents labelled by ``quality`` (1 good, 0 bad) and broadcast its 13 weights.
 
-    At most ``max_rows`` labelled documents are used, so the fit runs in one task of bounded
-    size. Without labelled documents every line counts as content.
+    At most ``max_rows`` labelled documents are used, whole, so the fit runs in one task whose
+    memory follows their lines. Without labelled documents every line counts as content.
     """
     def weights(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat(batches).sort_values(["order", "text"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from zlib import crc32
 
@@ -229,3 +230,16 @@ def test_quality_figures_and_labels(spark, documents, odd):
     text = "x # y\nx # y\n\nx # y\nz"
     assert line_labels.measured(text, line_labels.Field(np.zeros(9), np.zeros((2, 2))))[:4] == (10, 10, 3, 2)
     assert line_labels.fit(docs, labels.limit(0)).value.tolist() == [0.0] * 13
+
+
+def test_one_long_text_does_not_widen_the_others_in_the_fit():
+    texts = ["some words.\nmore | words\nend"] * 1000 + ["a | b | c\n" * 5000]
+    tracemalloc.start()
+    try:
+        field = line_labels.train(texts, np.array([1.0] * 1000 + [0.0]), steps=2)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.isfinite(field.emission).all() and np.isfinite(field.moves).all()
+    # 8,001 lines; 1,001 texts as long as the longest would take 360 MB for the features alone.
+    assert peak < 20e6
