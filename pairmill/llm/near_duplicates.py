@@ -44,19 +44,27 @@ def near_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
     part; a group in which no row has an id has a null ``component_id`` and is kept. Other
     columns are ignored.
     """
+    return _grouped(docs, width, percent).drop("stays")
+
+
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``near_duplicates`` with ``stays``: true for one id and text of every group, and for rows without shingles."""
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     sketched = written(texts.select("doc_id", "text_key", _sketch(width)(F.col("text")).alias("s")).select(
         "doc_id", "text_key", "s.*"), "sketches")
-    nodes = written(sketched.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least_id")), "nodes")
+    nodes = written(sketched.where("node is not null").groupBy("node").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("least")), "nodes")
     # One row stands for each node; equal rows may repeat it, which changes nothing below.
-    chosen = written(sketched.join(nodes.withColumnRenamed("node", "_node"),
-                                   (F.col("node") == F.col("_node")) & F.col("doc_id").eqNullSafe(F.col("least_id")))
+    chosen = written(_once_without_id(sketched).join(
+        nodes.select(F.col("node").alias("_node"), "least"),
+        (F.col("node") == F.col("_node")) & F.col("doc_id").eqNullSafe(F.col("least.doc_id"))
+        & (F.col("text_key") == F.col("least.text_key")))
                      .select(*sketched.columns), "chosen")
     buckets = _buckets(chosen)
     members = written(chosen.drop("bands").join(buckets.select("node").distinct(), "node", "left_semi"), "members")
     # Members grow with the corpus, so both sides are shuffled whatever their size.
     member_texts = written(
-        texts.join(members.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "node").hint("merge"),
+        _once_without_id(texts).join(members.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "node").hint("merge"),
                    F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
         .select("node", "text"), "member-texts")
 
@@ -69,6 +77,11 @@ def near_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return _labelled(sketched, nodes, connected_components(links.union(more)))
 
 
+def _once_without_id(rows: DataFrame) -> DataFrame:
+    """Rows with an id, and each text without one once: its copies would all meet each other in a join."""
+    return rows.where("doc_id is not null").union(rows.where("doc_id is null").dropDuplicates(["text_key"]))
+
+
 def _sketch(width: int):
     """Column function: size, 64-bit name, band keys and parity sketch of a text's shingle set."""
     signature = MinMaxSignature(BANDS, ROWS, SEED)
@@ -158,26 +171,28 @@ def _crossing(buckets: DataFrame, members: DataFrame, roots: DataFrame, percent:
 
 
 def _labelled(sketched: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Every input row with the least id of its component."""
+    """Every input row with the least id of its component, and whether it is the component's row that stays."""
     roots = written(roots, "roots")
-    least = roots.join(nodes, "node").groupBy("root").agg(F.min("least_id").alias("component_id"))
-    labels = written(nodes.join(roots.join(least, "root").select("node", "component_id"), "node", "left").select(
-        F.col("node").alias("_node"), F.coalesce("component_id", "least_id").alias("_least")), "components")
-    component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("_least"))
+    least = roots.join(nodes, "node").groupBy("root").agg(F.min("least").alias("_least"))
+    labels = written(nodes.join(roots.join(least, "root").select("node", "_least"), "node", "left").select(
+        F.col("node").alias("_node"), F.coalesce("_least", "least").alias("_least")), "components")
+    component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("_least.doc_id"))
+    is_least = F.col("doc_id").eqNullSafe(F.col("_least.doc_id")) & (F.col("text_key") == F.col("_least.text_key"))
     return sketched.join(labels, F.col("node") == F.col("_node"), "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"),
-        "text_key")
+        "text_key", (F.col("node").isNull() | is_least).alias("stays"))
 
 
 def without_near_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The rows of ``docs``, all columns kept, that stay when every group keeps one document.
 
-    The document with the least id stays; rows that repeat both its id and its text go.
+    The document with the least id stays, one without an id only if no other has one; rows
+    that repeat both its id and its text go.
     """
-    groups = near_duplicates(docs, width, percent)
-    others = written(groups.where("not kept").select(F.col("doc_id").alias("_other"), F.col("text_key").alias("_key")),
+    groups = _grouped(docs, width, percent)
+    others = written(groups.where("not stays").select(F.col("doc_id").alias("_other"), F.col("text_key").alias("_key")),
                      "other-copies")
     key = F.xxhash64(docs["text"])
-    left = docs.join(others, (docs["doc_id"] == F.col("_other")) & (key == F.col("_key")), "left_anti")
+    left = docs.join(others, docs["doc_id"].eqNullSafe(F.col("_other")) & (key == F.col("_key")), "left_anti")
     repeat = F.row_number().over(Window.partitionBy(docs["doc_id"], key).orderBy(docs["doc_id"]))
     return left.withColumn("_repeat", repeat).where("_repeat = 1").drop("_repeat")

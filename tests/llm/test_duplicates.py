@@ -71,6 +71,18 @@ def test_documents_group_as_all_pairs_say(spark, documents, odd):
         {i for i, root in want.items() if i == root} | {0, 1, 2, 3, 4, 5, 7, 8})
 
 
+def test_copies_without_an_id_go_too(documents):
+    draw = random.Random(4)
+    first, second, third = ([f"w{draw.randrange(10**6)}" for _ in range(200)] for _ in range(3))
+    near = [edited(second, 2, draw) for _ in range(3)]
+    rows = [(7, " ".join(first)), (None, " ".join(first)), (None, edited(first, 2, draw)),
+            *[(None, text) for text in near], *[(None, near[0])] * 30, (None, " ".join(third)), (None, ""), (8, "")]
+    kept = [(row.doc_id, row.text) for row in without_near_duplicates(documents(rows), width=4, percent=80).collect()]
+    assert len(kept) == 5
+    assert {(7, " ".join(first)), (None, " ".join(third)), (None, ""), (8, "")} < set(kept)
+    assert sum(text in near for _, text in kept) == 1
+
+
 def test_no_documents_no_groups(documents):
     assert near_duplicates(documents([]), width=4, percent=80).count() == 0
 
