@@ -1,23 +1,12 @@
-"""Shared fixtures: one local Spark session and the folder of test tables."""
+"""Shared fixtures: one local Spark session."""
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from pairmill.session import build_session
 
 
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1, from the TEST_DATA_DIR environment variable."""
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables(scale: str) -> str:
-    return os.path.join(data_root(), scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", "pairmill-tests", {"spark.sql.shuffle.partitions": "8"})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import tables
+from table_folders import tables
 from oracle import diff, duck, duck_rows, same_rows, spark_rows
 from pairmill.plans import chat_jobs, chat_sql, model_jobs, model_sql
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import tables
+from table_folders import tables
 from pairmill.__main__ import main
 from pairmill.operators import ranking
 from pairmill.plans.build import BuildConfig, build_pair_dataset, read_build

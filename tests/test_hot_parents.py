@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import tables
+from table_folders import tables
 from pairmill.operators import threads
 from pairmill.plans.build import BuildConfig, choose_manifest, mine_pairs
 from pairmill.sources.tables import read_table

@@ -11,7 +11,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import tables
+from table_folders import tables
 from pairmill.functions.text import ASCII_WS
 from pairmill.operators import tokens
 from pairmill.plans import chat_jobs, comment_jobs, model_jobs

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from table_folders import tables
 from pairmill.operators import ranking
 from pairmill.session import fresh_dir
 from pairmill.sources import pair_files

@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from conftest import tables
+from table_folders import tables
 from pairmill.operators import ranking
 from pairmill.plans.build import BuildConfig, choose_manifest, mine_pairs
 from pairmill.sources.tables import read_table

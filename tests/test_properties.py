@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import tables
+from table_folders import tables
 from pairmill.operators import ranking
 from pairmill.plans import comment_jobs
 from pairmill.plans.build import BuildConfig, choose_manifest, mine_pairs

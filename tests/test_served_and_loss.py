@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from conftest import tables
+from table_folders import tables
 from oracle import diff, duck, duck_rows, same_rows, spark_rows
 from pairmill.operators.bigram_loss import validation_loss
 from pairmill.plans import model_jobs

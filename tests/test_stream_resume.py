@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from table_folders import tables
 from pairmill.plans.build import choose_manifest, mine_pairs
 from pairmill.session import fresh_dir
 from pairmill.sources.tables import read_table

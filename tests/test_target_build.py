@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from table_folders import tables
 from pairmill.operators import pairs as pair_ops
 from pairmill.plans.build import BuildConfig, choose_manifest, mine_pairs, pairs_to_target, target_pairs
 from pairmill.sources.tables import read_table

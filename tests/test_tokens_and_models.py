@@ -11,7 +11,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import tables
+from table_folders import tables
 from pairmill.operators import bigram, generation, tokens
 from pairmill.plans import model_jobs, training
 from pairmill.sources.tables import read_table

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import tables
+from table_folders import tables
 from oracle import spark_rows
 from pairmill.operators import comments as comment_ops
 from pairmill.operators import requests as req_ops
