@@ -5,22 +5,25 @@ Each job takes ``(spark, tables_dir)`` and returns its full result for the whole
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from ..sources.tables import read_table
 from . import (
     byte_bpe,
+    lexical_search,
     licences,
     line_labels,
     mixing,
     near_duplicates,
     piece_counts,
+    secret_scan,
     sharding,
     token_files,
     toxicity,
     vector_duplicates,
+    whitening,
 )
 from .tables import prepare_workers
 
@@ -109,3 +112,31 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes of every document."""
     mixed = mixing.mixed_sizes(_documents(spark, tables_dir), SOURCE_WEIGHTS)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def search_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents whose words come closest to each benchmark item."""
+    return lexical_search.search(_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"), k=20)
+
+
+def whiten_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding in its first 32 whitened components."""
+    prepare_workers(spark)
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"), components=32)
+
+
+def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document, by a scan that starts a new ledger."""
+    scanned = secret_scan.scan_secrets(read_table(spark, tables_dir, "documents"), fresh_dir(spark, "secret-ledger"))
+    kinds = ("assign", "access", "hex")
+
+    def listed(found: Column) -> Column:
+        return F.array_join(F.transform(found, lambda x: F.concat_ws(":", x["kind"], x["start"], x["stop"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda x: x["kind"] == kind))
+
+    base = F.filter("findings", lambda x: x["kind"].isin(*kinds))
+    counts = [number(kind).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return scanned.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
+                          listed(F.col("findings")).alias("spans"))
