@@ -30,8 +30,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Parts of at most this many bytes are merged directly.
 LEAF_BYTES = 8
-#: Texts that a worker remembers in each of its tables before it starts afresh.
-REMEMBERED = 200_000
+#: Texts that a worker looks up in each of its tables before it forgets those not used since the last time.
+REMEMBERED = 400_000
+#: Windows of at most this many bytes are merged one pair at a time and remembered.
+SHORT = 32
 #: Tokens joined at once when decoding.
 DECODED_LEAF = 1 << 16
 
@@ -41,14 +43,20 @@ class PieceIds(dict):
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
+        self.older: dict[str, bytes] = {}
         self.short: dict[bytes, tuple[bytes, ...]] = {}
+        self.older_short: dict[bytes, tuple[bytes, ...]] = {}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        data = piece.encode("utf-8")
-        tokens = (data,) if data in self.ranks else self.encoded(data)
-        value = self[piece] = b"".join([self.ranks[token].to_bytes(4, "little") for token in tokens])
+        value = self.older.get(piece)
+        if value is None:
+            data = piece.encode("utf-8")
+            tokens = (data,) if data in self.ranks else self.encoded(data)
+            value = b"".join([self.ranks[token].to_bytes(4, "little") for token in tokens])
+        self[piece] = value
         return value
 
     def encoded(self, data: bytes) -> tuple[bytes, ...]:
@@ -80,13 +88,31 @@ class PieceIds(dict):
         data = b"".join(tokens)
         known = self.short.get(data)
         if known is None:
-            known = tuple(self.merged([data[i:i + 1] for i in range(len(data))]))
-            if len(data) <= 4 * LEAF_BYTES:
-                if len(self.short) >= REMEMBERED:
-                    self.short.clear()
-                self.short[data] = known
+            parts = [data[i:i + 1] for i in range(len(data))]
+            if len(data) > SHORT:
+                return tuple(self.merged(parts))
+            if len(self.short) >= REMEMBERED:
+                self.older_short, self.short = self.short, {}
+            known = self.short[data] = self.older_short.get(data) or tuple(self.merged_singly(parts))
         return known
 
+    def merged_singly(self, parts: list[bytes]) -> list[bytes]:
+        """What ``merged`` returns, faster for a few parts: only the neighbours of a new token are looked up."""
+        rank, none = self.ranks.get, len(self.ranks)
+        pairs = [rank(a + b, none) for a, b in zip(parts, parts[1:], strict=False)]
+        while pairs:
+            least = min(pairs)
+            if least == none:
+                break
+            at = pairs.index(least)
+            parts[at] += parts.pop(at + 1)
+            del pairs[at]
+            if at:
+                pairs[at - 1] = rank(parts[at - 1] + parts[at], none)
+            if at < len(pairs):
+                pairs[at] = rank(parts[at] + parts[at + 1], none)
+        return parts
+
     def merged(self, parts: list[bytes]) -> list[bytes]:
         """Merge the adjacent pair of lowest rank, leftmost first, until no pair is a token."""
         ranks, none = self.ranks, len(self.ranks)

@@ -99,7 +99,7 @@ class WordIds(dict):
         lower = text if "Σ" in text else text.lower()  # the one letter whose small form depends on its place
         if text.isalpha():
             value = self.stem(lower)
-        elif text[-1] in ".,!?" and text[:-1].isalpha():
+        elif text[-1] in ".,!?" and lower[:-1].isalpha():  # a combining mark would join the closing one
             value = self.stem(lower[:-1]) + self.stem(text[-1])
         else:
             value = self.stem(text)

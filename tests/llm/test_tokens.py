@@ -83,6 +83,29 @@ def test_token_files_hold_the_library_ids_in_id_order(spark, documents, odd, mon
     assert [row.start for row in rows] == np.cumsum([0, *[row.n_tokens for row in rows]])[:-1].tolist()
 
 
+@pytest.fixture(scope="module")
+def word_library():
+    return tokenizers.Tokenizer.from_str(tokenizer_file("word_bpe_49k.json").decode())
+
+
+def word_ids(text):
+    table = token_files._words(tokenizer_file("word_bpe_49k.json"))
+    return np.frombuffer(b"".join(map(table.__getitem__, text.encode().split())), "<u4").tolist()
+
+
+@pytest.mark.parametrize("text", ["PARTİSİ.", "TEDAVİ!", "İstanbul.", "PARTİSİ", "HAREKET PARTİSİ, ΟΔΟΣ. ΟΔΟΣ"])
+def test_capitals_with_unusual_small_forms(word_library, text):
+    assert word_ids(text) == word_library.encode(text, add_special_tokens=False).ids
+
+
+@settings(max_examples=1500, deadline=None)
+@given(st.lists(st.text(st.sampled_from("aezIİıΣσςßẞŉǅéÉK\u0301\u0307\u0323.,!?'-<|>s1文\u200d\u00a0 \n"), max_size=9) | st.sampled_from(
+    ["<|endoftext|>", "<s>", "</s>", "[UNK]", "The.", "the!"]), max_size=6))
+def test_any_words_have_the_library_ids(word_library, parts):
+    for text in (" ".join(parts), "".join(parts)):
+        assert word_ids(text) == word_library.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table_makes_an_empty_file_set(spark, documents):
     path = fresh_dir(spark, "tokens")
     token_files.write_tokens(documents([]), path, token_files.shared_tokenizer(spark), end_id=2)
