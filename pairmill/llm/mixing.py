@@ -75,13 +75,16 @@ def mixed_sizes(docs: DataFrame, weights: Sequence[float], seed: int = DEFAULT_S
 
 
 def mix(docs: DataFrame, weights: Sequence[float], seed: int = DEFAULT_SEED) -> DataFrame:
-    """The mixed corpus: rows of ``docs``, all columns kept, each as often as the mix takes it."""
+    """The mixed corpus: rows of ``docs``, all columns kept, each as often as the mix takes it.
+
+    Rows that repeat both id and text share one draw, so they are emitted equally often.
+    """
     totals = written(docs.select("source", word_count().alias("size")).groupBy("source")
                      .agg(F.sum("size").alias("source_size")), "source-sizes")
-    targets = written(source_targets(totals, weights).select(
-        F.col("source").alias("_mix_source"), F.struct("target", "source_size").alias("_mix")), "source-targets")
-    key = F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"])
-    times = copies(F.col("_mix.target"), F.col("_mix.source_size"), key)
-    return (docs.join(targets, docs["source"].eqNullSafe(F.col("_mix_source")))
-            .withColumn("_mix_copy", F.explode(F.array_repeat(F.lit(0), times.cast("int"))))
-            .select(*[docs[c] for c in docs.columns]))
+    targets = written(source_targets(totals, weights), "source-targets")
+    # As one struct, the columns of docs cannot clash with those made here.
+    rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("from"),
+                       F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"))
+    times = copies(F.col("target"), F.col("source_size"), F.col("key"))
+    return (rows.join(targets, F.col("from").eqNullSafe(F.col("source")))
+            .select("row", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select("row.*"))

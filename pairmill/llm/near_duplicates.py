@@ -5,9 +5,11 @@ that share a band of their min-max signatures are candidates, candidates are lin
 their full sets reach the threshold, and groups are the connected components of the links.
 
 A group of copies is never expanded into all pairs. The nodes of a bucket are first
-compared with its first node only. What is left to compare are nodes that these links did
-not bring together, and a parity sketch in the join condition drops nearly all pairs
-among them that are unlike, and none that are alike.
+compared with its first node only. Nodes that these links did not bring together then meet
+a few of their bucket's nodes, in the next round more, and in the last one all.
+A group that is tightly linked has grown together long before that, so its pairs grow as
+its nodes do, not as their square. A parity sketch in the join condition drops nearly all
+pairs that are unlike, and none that are alike.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from .tables import written
 #: 40 bands of 3 permutations, so of 6 values each: two sets of similarity 0.8 miss each
 #: other in every band with a chance of (1 - 0.8 ** 6) ** 40, about 5 in a million.
 BANDS, ROWS, SEED = 40, 3, 7
+#: Nodes of a bucket that the others meet in the second round; every further round has this many times more.
+PARTNERS = 64
 #: 64-bit words of a parity sketch.
 SKETCH_WORDS = 32
 _SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
@@ -68,13 +72,26 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
                    F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
         .select("node", "text"), "member-texts")
 
-    firsts = buckets.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    stars = (firsts.join(_side(members, "a"), "a").join(_side(members, "b"), "b")
-             .where(_may_be_alike(percent)).select("a", "b"))
-    links = written(_confirmed(stars, member_texts, width, percent), "links")
-    crossing = _crossing(buckets, members, connected_components(links), percent)
-    more = written(_confirmed(crossing, member_texts, width, percent), "links")
-    return _labelled(sketched, nodes, connected_components(links.union(more)))
+    return _labelled(sketched, nodes, _grown_together(buckets, members, member_texts, width, percent))
+
+
+def _grown_together(buckets: DataFrame, members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``node`` and ``root`` of all nodes that links join to others."""
+    roots = buckets.select("node", F.col("node").alias("root")).where("false")
+    partners, most = 0, buckets.agg(F.max("size")).first()[0] or 0
+    while True:
+        placed = _placed(buckets, roots, partners)
+        if placed.where("outside").isEmpty():
+            return roots
+        pairs = _crossing(placed, members, percent)
+        # Until the last round, each node tries the partner that looks most alike; what fails is met again.
+        pairs = (pairs.groupBy("a").agg(F.min_by("b", "differing").alias("b")) if partners < most
+                 else pairs.select("a", "b").distinct())
+        links = _confirmed(pairs, texts, width, percent)
+        roots = written(connected_components(roots.toDF("a", "b").union(links)), "roots")
+        if partners >= most:
+            return roots
+        partners = max(PARTNERS, PARTNERS * partners)
 
 
 def _once_without_id(rows: DataFrame) -> DataFrame:
@@ -104,10 +121,10 @@ def _sketch(width: int):
 
 
 def _buckets(chosen: DataFrame) -> DataFrame:
-    """``band``, ``node`` and ``first`` (least node) of every bucket with more than one node."""
+    """``band``, ``node``, ``first`` (least node) and ``size`` of every bucket with more than one node."""
     banded = chosen.select("node", F.explode("bands").alias("band"))
-    shared = (banded.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-              .where("first < last").select("band", "first"))
+    shared = (banded.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("size"))
+              .where("first < last").drop("last"))
     return written(banded.join(shared, "band"), "buckets")
 
 
@@ -122,8 +139,12 @@ def _may_be_alike(percent: int) -> Column:
     Sets of similarity ``p`` percent differ in at most (100 - p) / (100 + p) of their summed
     sizes, and their sketches differ in no more bits than that.
     """
-    differing = reduce(add, [F.bit_count(F.col(f"_a.{s}").bitwiseXOR(F.col(f"_b.{s}"))) for s in _SKETCH])
-    return differing * (100 + percent) <= (F.col("_a.n_shingles") + F.col("_b.n_shingles")) * (100 - percent)
+    return _differing() * (100 + percent) <= (F.col("_a.n_shingles") + F.col("_b.n_shingles")) * (100 - percent)
+
+
+def _differing() -> Column:
+    """Bits in which the sketches of ``_a`` and ``_b`` differ."""
+    return reduce(add, [F.bit_count(F.col(f"_a.{s}").bitwiseXOR(F.col(f"_b.{s}"))) for s in _SKETCH])
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -148,26 +169,35 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
             .where(alike("_ta", "_tb")).select("a", "b"))
 
 
-def _crossing(buckets: DataFrame, members: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs that the links between nodes and first nodes left in different components.
+def _placed(buckets: DataFrame, roots: DataFrame, partners: int) -> DataFrame:
+    """Buckets with the component ``root`` of every node, and whether it is ``outside`` the first node's and to be ``met``."""
+    met = (F.col("node") == F.col("first")) | (F.pmod(F.xxhash64("node"), F.col("size")) < partners)
+    return written(
+        buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        .join(roots.select(F.col("node").alias("first"), F.col("root").alias("first_root")), "first", "left")
+        .select("band", "node", "root", (F.col("root") != F.coalesce("first_root", "first")).alias("outside"), met.alias("met")),
+        "placed-buckets")
+
+
+def _crossing(placed: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs of different components, perhaps repeated, with the bits in which they are ``differing``.
 
     In every bucket, only nodes outside the first node's component look for partners, so a
     bucket filled by one component costs nothing.
     """
-    root = written(roots, "roots")
-    placed = (buckets.join(root, "node", "left").withColumn("root", F.coalesce("root", "node"))
-              .join(root.select(F.col("node").alias("first"), F.col("root").alias("first_root")), "first", "left")
-              .withColumn("outside", F.col("root") != F.coalesce("first_root", "first"))
-              .select("band", "node", "root", "outside", (F.col("node") == F.col("first")).alias("is_first")))
-    placed = written(placed, "placed-buckets")
-    seekers = placed.where("outside").select("band", F.col("node").alias("a"), F.col("root").alias("a_root"))
-    partners = (placed.where("not is_first").join(seekers.select("band").distinct(), "band", "left_semi")
-                .select("band", F.col("node").alias("b"), F.col("root").alias("b_root"), F.col("outside").alias("b_out")))
-    seekers, partners = seekers.join(_side(members, "a"), "a"), partners.join(_side(members, "b"), "b")
-    different = (F.col("a_root") != F.col("b_root")) & (~F.col("b_out") | (F.col("a") < F.col("b")))
-    return (seekers.withColumnRenamed("band", "_band")
-            .join(partners, (F.col("_band") == F.col("band")) & different & _may_be_alike(percent))
-            .select("a", "b").distinct())
+    def with_sketches(rows: DataFrame, side: str) -> DataFrame:
+        # Each sketch is joined once and then follows its node to all its buckets.
+        found = rows.groupBy("node", "root").agg(F.collect_list(F.struct("band", "outside", "met")).alias("places"))
+        return (found.withColumnRenamed("node", side).join(_side(members, side), side)
+                .select(side, f"_{side}", F.col("root").alias(f"{side}_root"), F.explode("places").alias(f"{side}_place")))
+
+    seekers = placed.where("outside")
+    partners = placed.where("met").join(seekers.select("band").distinct(), "band", "left_semi")
+    # Two nodes that seek and are met would find each other twice.
+    once = ~(F.col("b_place.outside") & F.col("a_place.met")) | (F.col("a") < F.col("b"))
+    return (with_sketches(seekers, "a").join(with_sketches(partners, "b"), (
+        F.col("a_place.band") == F.col("b_place.band")) & (F.col("a_root") != F.col("b_root")) & once & _may_be_alike(percent))
+        .select("a", "b", _differing().alias("differing")))
 
 
 def _labelled(sketched: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -189,10 +219,10 @@ def without_near_duplicates(docs: DataFrame, width: int, percent: int) -> DataFr
     The document with the least id stays, one without an id only if no other has one; rows
     that repeat both its id and its text go.
     """
-    groups = _grouped(docs, width, percent)
-    others = written(groups.where("not stays").select(F.col("doc_id").alias("_other"), F.col("text_key").alias("_key")),
-                     "other-copies")
-    key = F.xxhash64(docs["text"])
-    left = docs.join(others, docs["doc_id"].eqNullSafe(F.col("_other")) & (key == F.col("_key")), "left_anti")
-    repeat = F.row_number().over(Window.partitionBy(docs["doc_id"], key).orderBy(docs["doc_id"]))
-    return left.withColumn("_repeat", repeat).where("_repeat = 1").drop("_repeat")
+    others = written(_grouped(docs, width, percent).where("not stays").select(
+        F.col("doc_id").alias("other_id"), F.col("text_key").alias("other_key")), "other-copies")
+    # As one struct, the columns of docs cannot clash with those made here.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
+    left = rows.join(others, F.col("id").eqNullSafe(F.col("other_id")) & (F.col("key") == F.col("other_key")), "left_anti")
+    repeat = F.row_number().over(Window.partitionBy("id", "key").orderBy("id"))
+    return left.withColumn("repeat", repeat).where("repeat = 1").select("row.*")

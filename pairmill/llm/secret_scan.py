@@ -17,6 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .tables import written
+
 
 class Rule(NamedTuple):
     """Matches of ``pattern`` are secrets if ``group`` holds at least ``least`` characters."""
@@ -61,8 +63,9 @@ def scan_secrets(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES
     # The first copy in every input part is chosen before the shuffle, so copies do not gather.
     contents = blobs.where("text is not null").select("blob", "text").dropDuplicates(["blob"])
     _scan_unseen(contents, read_ledger(spark, ledger), rules).write.mode("append").parquet(ledger)
-    known = findings(read_ledger(spark, ledger), rules).groupBy("blob").agg(
-        F.array_sort(F.collect_list(F.struct("start", "place", "kind", "stop"))).alias("findings"))
+    # Written, the findings have a known size: few are broadcast, so a blob with many copies stays spread out.
+    known = written(findings(read_ledger(spark, ledger), rules).groupBy("blob").agg(
+        F.array_sort(F.collect_list(F.struct("start", "place", "kind", "stop"))).alias("findings")), "findings")
     none = F.array().cast("array<struct<start: bigint, place: int, kind: string, stop: bigint>>")
     return blobs.drop("text").join(known, "blob", "left").select("doc_id", "blob", F.coalesce("findings", none).alias("findings"))
 

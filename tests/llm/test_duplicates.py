@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from pairmill.llm import vector_duplicates
+from pairmill.llm import near_duplicates as near_duplicates_module, vector_duplicates
 from pairmill.llm.components import connected_components
 from pairmill.llm.near_duplicates import near_duplicates, without_near_duplicates
 
@@ -71,6 +71,28 @@ def test_documents_group_as_all_pairs_say(spark, documents, odd):
         {i for i, root in want.items() if i == root} | {0, 1, 2, 3, 4, 5, 7, 8})
 
 
+def test_compared_pairs_grow_as_a_group_of_near_copies_does(spark, documents, monkeypatch):
+    draw, compared = random.Random(8), []
+    confirmed = near_duplicates_module._confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates_module, "_confirmed", counted)
+    words = [f"w{draw.randrange(10**6)}" for _ in range(200)]
+    for size in (400, 2000):
+        texts = [edited(words, draw.randrange(2, 9), draw) for _ in range(size)]
+        compared.clear()
+        found = {row.doc_id: row.component_id for row in near_duplicates(documents(list(enumerate(texts))), 4, 80).collect()}
+        totals.append(sum(compared))
+        if size == 400:
+            sets = [{tuple(text.split()[i:i + 4]) for i in range(197)} for text in texts]
+            alike = [(a, b) for a in range(size) for b in range(a) if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))]
+            grown = connected_components(spark.createDataFrame(alike, "a long, b long")).collect()
+            assert found == {i: i for i in range(size)} | {row.node: row.root for row in grown}
+
+
 def test_copies_without_an_id_go_too(documents):
     draw = random.Random(4)
     first, second, third = ([f"w{draw.randrange(10**6)}" for _ in range(200)] for _ in range(3))
