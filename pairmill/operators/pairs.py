@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PAIR_KEY = ["instruction", "response"]
 
 
+def pair_hash() -> Column:
+    """A fixed-size key of a pair; the length prefix keeps (a, bc) and (ab, c) apart."""
+    return F.unhex(F.sha2(F.concat(F.length("instruction").cast("string"), F.lit(":"),
+                                   F.col("instruction"), F.col("response")), 256))
+
+
 def dedup_pairs(top_with_first: DataFrame) -> DataFrame:
     """One row per distinct cleaned pair, compared byte for byte.
 

@@ -79,31 +79,48 @@ def reply_parent_edges(usable: DataFrame, scope: str = "shard", best: int | None
     ``score_sum`` (null when the exact sum overflows BIGINT) and ``_order``, the exact
     decimal sum used for ranking. With ``best`` only that many replies of each parent
     are joined (``best_replies``), all that a top-``best`` cut needs. Without it every
-    edge is returned; the parents are then stored first, so that both sides of the join
-    are plain shuffles, whose hot keys adaptive execution splits.
+    edge is returned, found without texts (``edge_positions``), which then fetch theirs.
     """
+    if best is None:
+        return _with_bodies(edge_positions(usable, scope), usable)
+    parents = parent_per_id(usable, scope).withColumnRenamed("body", "parent_body")
+    replies = best_replies(with_thread_key(reply_candidates(usable)), scope, best)
+    return _matched(replies.withColumnRenamed("body", "child_body"), parents, scope, ["parent_body", "child_body"])
+
+
+def edge_positions(usable: DataFrame, scope: str = "shard") -> DataFrame:
+    """Every edge of ``reply_parent_edges`` without the two bodies.
+
+    No text is shuffled or stored. The parents are stored first, so that both sides of the
+    join are plain shuffles, whose hot keys adaptive execution splits.
+    """
+    ensure_checkpoint_dir(usable.sparkSession)
+    parents = parent_per_id(usable, scope).drop("body", "link_id", "n_rows").checkpoint(eager=True)
+    return _matched(with_thread_key(reply_candidates(usable)), parents, scope, [])
+
+
+def _matched(replies: DataFrame, parents: DataFrame, scope: str, texts: Sequence[str]) -> DataFrame:
+    """Replies joined to the parents they name, with the summed score."""
     keys = thread_cols(scope)
-    parents = parent_per_id(usable, scope).select(
+    parents = parents.select(
         *[F.col(k).alias(f"_parent{k}") for k in keys], F.col("id").alias("_pid"), "parent_shard_idx", "parent_row_idx",
-        F.col("body").alias("parent_body"), F.col("score_value").alias("parent_score"))
-    replies = with_thread_key(reply_candidates(usable))
-    if best is None:
-        ensure_checkpoint_dir(usable.sparkSession)
-        parents = parents.checkpoint(eager=True)
-    else:
-        replies = best_replies(replies, scope, best)
+        *[c for c in texts if c in parents.columns], F.col("score_value").alias("parent_score"))
     children = replies.select(
-        *keys, "link_id", F.col("shard_idx").alias("child_shard_idx"),
-        F.col("row_idx").alias("child_row_idx"), "parent_key",
-        F.col("body").alias("child_body"), F.col("score_value").alias("child_score"))
+        *keys, "link_id", F.col("shard_idx").alias("child_shard_idx"), F.col("row_idx").alias("child_row_idx"), "parent_key",
+        *[c for c in texts if c in replies.columns], F.col("score_value").alias("child_score"))
     cond = [F.col(k) == F.col(f"_parent{k}") for k in keys] + [F.col("parent_key") == F.col("_pid")]
-    joined = children.join(parents, cond, "inner")
     exact = (F.col("parent_score").cast("decimal(20,0)") + F.col("child_score").cast("decimal(20,0)"))
-    return joined.select(
-        *keys, "link_id", "child_shard_idx", "child_row_idx",
-        "parent_shard_idx", "parent_row_idx", "parent_body", "child_body",
-        F.try_add(F.col("parent_score"), F.col("child_score")).alias("score_sum"),
-        exact.alias("_order"))
+    return children.join(parents, cond, "inner").select(
+        *keys, "link_id", "child_shard_idx", "child_row_idx", "parent_shard_idx", "parent_row_idx", *texts,
+        F.try_add(F.col("parent_score"), F.col("child_score")).alias("score_sum"), exact.alias("_order"))
+
+
+def _with_bodies(edges: DataFrame, usable: DataFrame) -> DataFrame:
+    """Edges with the bodies of their two comments, fetched by position."""
+    for side in ("parent", "child"):
+        at = [f"{side}_shard_idx", f"{side}_row_idx"]
+        edges = edges.join(usable.select(*[F.col(c.removeprefix(f"{side}_")).alias(c) for c in (*at, f"{side}_body")]), at)
+    return edges
 
 
 def top_pairs_per_thread(edges: DataFrame, scope: str = "shard", k: int = DEFAULT_K,
@@ -192,7 +209,7 @@ def self_replies(usable: DataFrame, edges: DataFrame) -> DataFrame:
 
 def cross_shard_edges(usable: DataFrame) -> DataFrame:
     """Edges of the global scope whose parent sits in a different shard from the child."""
-    edges = reply_parent_edges(usable, "global")
+    edges = edge_positions(usable, "global")
     return (edges.where(F.col("parent_shard_idx") != F.col("child_shard_idx"))
             .select("child_shard_idx", "child_row_idx", "parent_shard_idx", "parent_row_idx", "link_id"))
 

@@ -9,6 +9,7 @@ distributed seeded rank and the ordered write all read.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -102,15 +103,24 @@ def pairs_to_target(mined: MinedPairs, target: int) -> DataFrame:
     return pair_ops.keep_shards(unique, pair_ops.target_shard_cutoff(yields, target))
 
 
+def _shards_to_read(n_read: int, n_pairs: int, target: int) -> int:
+    """Further shards that should hold the missing pairs, a tenth more for pairs that repeat earlier ones."""
+    if not n_pairs:
+        return n_read
+    return max(math.ceil(1.1 * (target - n_pairs) * n_read / n_pairs), n_read // 4, 1)
+
+
 def target_pairs(comments: DataFrame, manifest: DataFrame, cfg: BuildConfig = BuildConfig()) -> DataFrame:
     """Unique pairs (instruction, response, shard_idx) of the shards a build reads.
 
     With ``scope="shard"`` a shard's pairs depend only on that shard, and whether they are
-    new only on the shards before it. A build with a positive target therefore mines 1,
-    then 2, then 4, ... further shards, each shard once, and stops as soon as the pairs
-    found hold the target: the cutoff then lies inside the shards read. A negative target
-    reads shard 0 only. The global scope, where a reply can meet a parent in any later
-    shard, mines every shard and then applies the cutoff.
+    new only on the shards before it. A build with a positive target therefore mines a
+    first shard and then, each time, as many further ones as the yield so far lets it
+    expect to need. It stops as soon as the pairs found hold the target: the cutoff then
+    lies inside the shards read. Every step only appends its unseen pairs; earlier ones
+    are compared by hash and never written again. A negative target reads shard 0 only.
+    The global scope, where a reply can meet a parent in any later shard, mines every
+    shard and then applies the cutoff.
     """
     if cfg.target == 0:
         return unique_pairs(mine_pairs(comments, manifest, cfg).top)
@@ -119,16 +129,19 @@ def target_pairs(comments: DataFrame, manifest: DataFrame, cfg: BuildConfig = Bu
     if cfg.target < 0:
         return unique_pairs(mine_pairs(comments, manifest.where(F.col("shard_idx") == 0), cfg).top)
     n_shards = manifest.count()  # a listing-sized action: one row per file
-    start, step, unique = 0, 1, None
+    start, step, total, unique = 0, 1, 0, None
     while True:
         part = manifest.where((F.col("shard_idx") >= start) & (F.col("shard_idx") < start + step))
-        found = unique_pairs(mine_pairs(comments, part, cfg).top)
+        found = unique_pairs(mine_pairs(comments, part, cfg).top).withColumn("_hash", pair_ops.pair_hash())
         if unique is not None:
-            found = unique.union(found).groupBy("instruction", "response").agg(F.min("shard_idx").alias("shard_idx"))
-        unique = found.checkpoint(eager=True)
-        start, step = start + step, 2 * step
-        if start >= n_shards or unique.count() >= cfg.target:
+            found = found.join(unique.select("_hash"), "_hash", "left_anti").select(*unique.columns)
+        found = found.checkpoint(eager=True)
+        unique = found if unique is None else unique.union(found)
+        start, total = start + step, total + found.count()
+        if start >= n_shards or total >= cfg.target:
             break
+        step = _shards_to_read(start, total, cfg.target)
+    unique = unique.drop("_hash")
     yields = pair_ops.running_new_pairs(manifest.where(F.col("shard_idx") < start), unique)
     return pair_ops.keep_shards(unique, pair_ops.target_shard_cutoff(yields, cfg.target))
 

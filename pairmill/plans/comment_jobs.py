@@ -164,21 +164,20 @@ def top_pairs_per_thread(spark: SparkSession, root: str) -> DataFrame:
 def thread_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per thread of a shard: usable rows, first row and reply edges."""
     usable = _usable(spark, root)
-    return threads.thread_summary(usable, threads.reply_parent_edges(usable, "shard"))
+    return threads.thread_summary(usable, threads.edge_positions(usable, "shard"))
 
 
 def orphan_replies(spark: SparkSession, root: str) -> DataFrame:
     """Reply candidates without a parent in their thread and shard, with the cause."""
     scanned = _scanned(spark, root)
     usable = filters.usable_comments(scanned)
-    edges = threads.reply_parent_edges(usable, "shard")
-    return threads.orphan_replies(usable, scanned, edges)
+    return threads.orphan_replies(usable, scanned, threads.edge_positions(usable, "shard"))
 
 
 def self_replies(spark: SparkSession, root: str) -> DataFrame:
     """Usable comments that name themselves as parent."""
     usable = _usable(spark, root)
-    return threads.self_replies(usable, threads.reply_parent_edges(usable, "shard"))
+    return threads.self_replies(usable, threads.edge_positions(usable, "shard"))
 
 
 def cross_shard_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -191,7 +190,7 @@ def cross_shard_edges(spark: SparkSession, root: str) -> DataFrame:
 def pairs_per_parent(spark: SparkSession, root: str) -> DataFrame:
     """How many of a thread's top pairs one parent row supplies."""
     mined = _mined(spark, root)
-    return threads.pairs_per_parent(mined.top, mined.edges)
+    return threads.pairs_per_parent(mined.top, threads.edge_positions(mined.usable, mined.scope))
 
 
 def thread_reply_depth(spark: SparkSession, root: str) -> DataFrame:
