@@ -1,11 +1,10 @@
-"""An append-only table of keyed claims written from ``foreachBatch``, replay-safe without deletes.
-
-Each micro-batch writes its rows to a fresh attempt folder and then appends one line
-to the table's commit log. A batch is known by its query and its number: a batch that
-Spark replays after a restart is already committed and adds nothing, while a query with
-a new checkpoint, which counts its batches from 0 again, is another query. An attempt
-that died before its commit line is never read. Readers resolve the table by taking,
-per key, the best claim.
+"""An append-only table of claims written from ``foreachBatch``, replay-safe without deletes.
+
+Each micro-batch writes its rows to a fresh attempt folder and then commits it with one
+line in the folder of its query and number. A batch that Spark replays after a restart is
+found there at once, however many others there are, and adds nothing, while a query with a
+new checkpoint, which counts its batches from 0 again, is another query. An attempt that
+died before its commit line is never read.
 """
 
 from __future__ import annotations
@@ -17,21 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-COMMIT_SCHEMA = "query string, batch_id bigint, path string"
-
-
-def _commits_dir(table: str) -> str:
-    return f"{table.rstrip('/')}/_commits"
+COMMIT_SCHEMA = "attempt string, query string, batch_id bigint"
 
 
-def committed(spark: SparkSession, table: str) -> DataFrame:
-    """One row per committed batch with the folder holding its rows."""
+def _commits(spark: SparkSession, table: str, below: str = "") -> DataFrame:
+    """Commit lines below a folder of the log, none if it does not exist."""
+    log = f"{table.rstrip('/')}/_commits"
     try:
-        log = spark.read.schema(COMMIT_SCHEMA).json(_commits_dir(table))
-    except AnalysisException:
-        # No batch has been committed yet, so the log folder does not exist.
+        return spark.read.schema(COMMIT_SCHEMA).option("basePath", log).json(f"{log}/{below}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], COMMIT_SCHEMA)
-    return log.groupBy("query", "batch_id").agg(F.min("path").alias("path"))
 
 
 def query_of(batch: DataFrame) -> str:
@@ -40,7 +36,12 @@ def query_of(batch: DataFrame) -> str:
 
 
 def is_committed(spark: SparkSession, table: str, query: str, batch_id: int) -> bool:
-    return not committed(spark, table).where((F.col("query") == query) & (F.col("batch_id") == batch_id)).isEmpty()
+    return not _commits(spark, table, f"query={query}/batch_id={batch_id}").isEmpty()
+
+
+def others_wrote(spark: SparkSession, table: str, query: str) -> bool:
+    """Whether other queries have written to a table to which every query writes all its batches."""
+    return not _commits(spark, table, "query=*/batch_id=0").where(F.col("query") != query).isEmpty()
 
 
 def improvements(rows: DataFrame, table: str, query: str, keys: list[str], order: list[str]) -> DataFrame:
@@ -50,7 +51,7 @@ def improvements(rows: DataFrame, table: str, query: str, keys: list[str], order
     if another query has written to the table.
     """
     spark = rows.sparkSession
-    if committed(spark, table).where(F.col("query") != query).isEmpty():
+    if not others_wrote(spark, table, query):
         return rows
     stored = (read_claims(spark, table, rows.schema).groupBy(*keys)
               .agg(F.min(F.struct(*order)).alias("_stored")))
@@ -60,15 +61,19 @@ def improvements(rows: DataFrame, table: str, query: str, keys: list[str], order
 
 def append_batch(rows: DataFrame, table: str, query: str, batch_id: int) -> None:
     """Write ``rows`` as batch ``batch_id`` of ``query`` and commit it."""
-    spark = rows.sparkSession
-    path = f"{table.rstrip('/')}/batch={batch_id}/attempt={uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(path)
-    line = spark.range(1, numPartitions=1).select(F.lit(query).alias("query"), F.lit(batch_id).cast("bigint").alias("batch_id"),
-                                                  F.lit(path).alias("path"))
-    line.write.mode("append").json(_commits_dir(table))
+    root, attempt = table.rstrip("/"), uuid.uuid4().hex
+    rows.write.mode("errorifexists").parquet(f"{root}/batch={batch_id}/attempt={attempt}")
+    line = rows.sparkSession.range(1, numPartitions=1).select(F.lit(attempt).alias("attempt"))
+    line.write.mode("append").json(f"{root}/_commits/query={query}/batch_id={batch_id}")
 
 
 def read_claims(spark: SparkSession, table: str, schema: str | StructType) -> DataFrame:
-    """All committed claim rows."""
-    paths = [row["path"] for row in committed(spark, table).select("path").collect()]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    """All committed claim rows; ``schema`` may name only some of their columns."""
+    wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    committed = _commits(spark, table).groupBy("query", "batch_id").agg(F.min("attempt").alias("attempt"))
+    if committed.isEmpty():
+        return spark.createDataFrame([], wanted)
+    root = table.rstrip("/")
+    rows = (spark.read.schema(StructType([*wanted.fields]).add("attempt", "string")).option("basePath", root)
+            .parquet(f"{root}/batch=*"))
+    return rows.join(committed.select("attempt"), "attempt", "left_semi").select(*wanted.names)

@@ -4,73 +4,54 @@ Two queries. The mining query reads landing files, each holding one whole shard
 (threads are local to a shard, so a shard can be mined on its own), runs the batch
 miner on every micro-batch and appends all of the batch's claims (pair, shard path)
 to a mined folder; a commit log makes a replayed batch add nothing. The resolution
-query streams that folder, groups the claims by a SHA-256 key of the pair and keeps,
-in the state store, the least shard path seen for each pair; it appends a claim to
-the pair table only for a pair never seen before or seen now in a smaller shard path.
-Each batch therefore touches only its own keys, never the whole history. The resolved
-table (one row per pair, least shard path) is the same for any arrival order and
-equals the batch build's unique pairs.
+query streams that folder and appends every pair to the pair table when it first occurs.
+Its state is Spark's own for dropped duplicates and holds a hash a pair, no texts, so a
+batch touches only its own keys and no Python runs. The shard of a pair's first occurrence
+may still arrive later; readers take it from the claims, by hash. What they see (one row
+per pair, least shard path) is the same for any arrival order and equals the batch build's
+unique pairs.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pairmill.operators import filters, threads
+from pairmill.operators.pairs import pair_hash
 from pairmill.plans.build import BuildConfig
-from pairmill.session import ensure_checkpoint_dir, ship_package
+from pairmill.session import ensure_checkpoint_dir
 from pairmill.sources import shards as shard_src
 from pairmill.streaming import claims
 
-CLAIM_SCHEMA = "instruction string, response string, first_shard string"
-STATE_SCHEMA = "first_shard string"
+PAIR_SCHEMA = "pair_hash binary, instruction string, response string"
+CLAIM_SCHEMA = f"{PAIR_SCHEMA}, first_shard string"
 LANDING_SCHEMA = ("shard string, row_idx bigint, id string, parent_id string, link_id string, "
                   "body string, score string")
 
 
 def mine_shard_batch(batch: DataFrame, manifest: DataFrame, cfg: BuildConfig = BuildConfig()) -> DataFrame:
-    """Best claim per pair mined from the whole shards in ``batch``: (pair, least shard path)."""
+    """Best claim per pair mined from the whole shards in ``batch``: (hash, pair, least shard path)."""
     scanned = shard_src.attach_manifest(batch, manifest).select(
         "shard", "shard_idx", "row_idx", "id", "parent_id", "link_id", "body", "score")
     usable = filters.usable_comments(scanned, cfg.min_score, cfg.min_len, cfg.max_len)
     top = threads.top_pairs_per_thread(threads.reply_parent_edges(usable, "shard", best=cfg.k), "shard", cfg.k, cfg.masks)
     paths = manifest.select(F.col("shard_idx").alias("child_shard_idx"), F.col("path").alias("first_shard"))
     return (top.join(paths, "child_shard_idx")
-            .groupBy("instruction", "response").agg(F.min("first_shard").alias("first_shard")))
-
-
-def pair_key() -> Column:
-    """A fixed-size key of a pair; the length prefix keeps (a, bc) and (ab, c) apart."""
-    return F.sha2(F.concat(F.length("instruction").cast("string"), F.lit(":"),
-                           F.col("instruction"), F.col("response")), 256)
-
-
-def keep_improvements(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a pair's claim when it is new or names a smaller shard path than the stored one."""
-    text, least = None, None
-    for frame in frames:
-        if frame.empty:
-            continue
-        if text is None:
-            text = (frame["instruction"].iloc[0], frame["response"].iloc[0])
-        low = frame["first_shard"].min()
-        least = low if least is None or low < least else least
-    if least is None or (state.exists and state.get[0] <= least):
-        return
-    state.update((least,))
-    yield pd.DataFrame({"instruction": [text[0]], "response": [text[1]], "first_shard": [least]})
+            .groupBy("instruction", "response").agg(F.min("first_shard").alias("first_shard"))
+            .select(pair_hash().alias("pair_hash"), "instruction", "response", "first_shard"))
 
 
-def resolved_pairs(spark: SparkSession, table: str) -> DataFrame:
-    """The pair table: one row per pair with its least shard path."""
-    return (claims.read_claims(spark, table, CLAIM_SCHEMA)
-            .groupBy("instruction", "response").agg(F.min("first_shard").alias("first_shard")))
+def resolved_pairs(spark: SparkSession, mined: str, table: str) -> DataFrame:
+    """One row per pair of ``table`` with the least shard path that ``mined`` has for it."""
+    firsts = (claims.read_claims(spark, mined, "pair_hash binary, first_shard string")
+              .groupBy("pair_hash").agg(F.min("first_shard").alias("first_shard")))
+    # Two resolution queries that run at the same time may both store a pair.
+    pairs = claims.read_claims(spark, table, PAIR_SCHEMA).dropDuplicates(["pair_hash"])
+    return pairs.join(firsts, "pair_hash").select("instruction", "response", "first_shard")
 
 
 def _trigger(writer, once: bool, interval: str):
@@ -132,29 +113,26 @@ def start_shard_mining(spark: SparkSession, landing: str, listing: Callable[[],
 
 def start_claim_resolution(spark: SparkSession, mined: str, table: str, checkpoint: str, once: bool = True,
                            interval: str = "1 minute"):
-    """Start the resolution query: new or improved claims of ``mined`` appended to ``table``.
+    """Start the resolution query: pairs of ``mined`` that are new are appended to ``table``.
 
-    Every mined claim file is read once; a claim repeated by a replayed mining batch
-    only meets its own stored minimum. Returns the started query.
+    Every mined claim file is read once; a claim repeated by a replayed mining batch is a
+    duplicate like any other. Returns the started query.
     """
-    ship_package(spark)  # the state function runs in Python workers
-    stream = spark.readStream.schema(CLAIM_SCHEMA).parquet(f"{mined.rstrip('/')}/batch=*/attempt=*")
-    best = (stream.withColumn("_pk", pair_key())
-            .groupBy("_pk")
-            .applyInPandasWithState(keep_improvements, CLAIM_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+    stream = spark.readStream.schema(PAIR_SCHEMA).parquet(f"{mined.rstrip('/')}/batch=*/attempt=*")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         query = claims.query_of(batch)
         if claims.is_committed(spark, table, query, batch_id):
-            # The claims are stored already; the batch still runs so that the state
+            # The pairs are stored already; the batch still runs so that the state
             # stores advance (or, from a fresh checkpoint, are rebuilt).
             batch.write.format("noop").mode("overwrite").save()
             return
-        better = claims.improvements(batch, table, query, ["instruction", "response"], ["first_shard"])
-        claims.append_batch(better, table, query, batch_id)
+        if claims.others_wrote(spark, table, query):
+            batch = batch.join(claims.read_claims(spark, table, "pair_hash binary"), "pair_hash", "left_anti")
+        claims.append_batch(batch, table, query, batch_id)
 
-    writer = best.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint).outputMode("append")
+    writer = (stream.dropDuplicates(["pair_hash"]).writeStream.foreachBatch(each_batch)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
     return _trigger(writer, once, interval).start()
 
 

@@ -37,7 +37,7 @@ def test_new_checkpoint_with_new_files(spark, dump):
         landing = fresh_dir(spark, "landing")
         comments.where(F.col("shard") == shard).coalesce(1).write.parquet(landing)
         incremental.catch_up(spark, landing, lambda: listing, mined, table, fresh_dir(spark, "ckpt"))
-    assert _pairs(incremental.resolved_pairs(spark, table)) == want
+    assert _pairs(incremental.resolved_pairs(spark, mined, table)) == want
 
 
 def test_shard_listed_after_it_landed(spark, dump):
@@ -47,6 +47,6 @@ def test_shard_listed_after_it_landed(spark, dump):
         comments.where(F.col("shard") == shard).coalesce(1).write.mode("append").parquet(landing)
     early = listing.where(F.col("path") != shards[1])
     incremental.catch_up(spark, landing, lambda: early, mined, table, ckpt)
-    assert len(_pairs(incremental.resolved_pairs(spark, table))) < len(want)
+    assert len(_pairs(incremental.resolved_pairs(spark, mined, table))) < len(want)
     incremental.catch_up(spark, landing, lambda: listing, mined, table, ckpt)
-    assert _pairs(incremental.resolved_pairs(spark, table)) == want
+    assert _pairs(incremental.resolved_pairs(spark, mined, table)) == want

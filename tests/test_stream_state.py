@@ -1,10 +1,10 @@
-"""The per-key state functions of the streaming jobs, driven with a stand-in state."""
+"""The per-key state function of request rendering, driven with a stand-in state."""
 
 from __future__ import annotations
 
 import pandas as pd
 
-from pairmill.streaming import incremental, requests
+from pairmill.streaming import requests
 
 
 class State:
@@ -25,25 +25,10 @@ class State:
         self.value = tuple(value)
 
 
-def _claims(*rows):
-    # Made-up pairs for the test.
-    return pd.DataFrame(rows, columns=["instruction", "response", "first_shard"])
-
-
 def _emitted(frames):
     return [tuple(r) for f in frames for r in f.itertuples(index=False)]
 
 
-def test_pair_claims_emit_new_and_improved_only():
-    state = State()
-    first = _emitted(incremental.keep_improvements(("k",), iter([_claims(("q", "r", "b/2")), _claims(("q", "r", "b/1"))]), state))
-    assert first == [("q", "r", "b/1")] and state.get == ("b/1",)
-    assert _emitted(incremental.keep_improvements(("k",), iter([_claims(("q", "r", "b/3"))]), state)) == []
-    assert _emitted(incremental.keep_improvements(("k",), iter([_claims(("q", "r", "b/1"))]), state)) == []
-    assert _emitted(incremental.keep_improvements(("k",), iter([_claims(("q", "r", "a/9"))]), state)) == [("q", "r", "a/9")]
-    assert _emitted(incremental.keep_improvements(("k",), iter([_claims()]), state)) == []
-
-
 def _attempts(*rows):
     return pd.DataFrame(rows, columns=["session_id", "client_seq", "_at", "request_id", "prompt_text"])
 
