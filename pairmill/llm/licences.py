@@ -116,13 +116,14 @@ NAMES = _licence_names()
 #: Words that place something under a licence; the licence is named in the words after them.
 PLACED = (r"(?<!\b(?:not|never|if|whether|be|was|were|been|formerly|previously) )"
           r"\b(?:(?:(?:re)?licen[cs](?:ed|es)|released|distributed|available|published|provided|offered|shared|covered"
-          r"|redistribute it|can be used|may be used) (?:(?!not\b)\S+ ){0,8}?(?:under|by)|governed by|(?:is|are) subject to"
+          r"|redistribute it|use it|can be used|may be used) (?:(?!not\b)\S+ ){0,8}?under|(?:governed|covered) by|(?:is|are) subject to"
+          r"|(?:project|software|library|package|program|module|code|repository|work) uses(?= (?:\S+ ){1,8}?license\b)"
           r"|spdx license identifier) ((?:\S+(?: |$)){1,30})")
 #: A line of its own that is a licence's title or a field with its name.
 TITLE = (r"^(?=.*(?:licen[cs]e|creative commons))(?:(?:project )?licen[cs]e (?:text |type |osi approved |is )*)?(?:the )?(?:gnu |sil )?"
          rf"(?:{'|'.join(x for x in NAMES.values() if not x.startswith('(?!.*'))})"
          r"(?: license| international| public| mit| isc)*(?: [0-9]{1,2})?(?: [a-z]+ [0-9]{4})?(?: https? .*)?$")
-RESERVED = r"^(?:(?:portions )?(?:copyright|c) .*)?all rights(?: are)? reserved$"
+RESERVED = r"^(?:(?:portions )?(?:copyright|c) .*)?all rights(?: are)? reserved(?: worldwide)?$"
 
 #: Names of licences that one sentence is enough for, in the order they are returned.
 SINGLE = (*dict.fromkeys((*NAMES, *(x for x in SENTENCES if x[0].isupper() or x == "0BSD"))), "All-Rights-Reserved")

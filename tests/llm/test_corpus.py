@@ -98,6 +98,16 @@ def test_licences_need_their_sentences_in_order(spark, documents, odd):
     assert licences.scan_licences(documents([])).count() == 0
 
 
+@pytest.mark.parametrize(("text", "names"), [
+    ("The course materials are provided by MIT.", []), ("Tickets are available by MIT students.", []),
+    ("The data set is distributed by ISC.", []), ("This project uses the MIT license.", ["MIT"]),
+    ("This software uses the MIT campus network.", []), ("You can use it under the Apache 2 license.", ["Apache-2.0"]),
+    ("All rights reserved worldwide.", ["All-Rights-Reserved"]), ("Use of the code is governed by the MIT license.", ["MIT"]),
+    ("The files are covered by the Apache License, Version 2.0.", ["Apache-2.0"])])
+def test_only_what_is_placed_under_a_licence_has_one(documents, text, names):
+    assert licences.scan_licences(documents([(1, text)])).first().licences == names
+
+
 #: The holder is made up for the tests.
 MIT_HEADER = """Copyright (c) 2024 Jane Doe
 
