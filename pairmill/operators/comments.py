@@ -12,7 +12,7 @@ COMMENT_COLUMNS = ["id", "parent_id", "link_id", "body", "score", "author", "sub
 VERSION_FIELDS = ["parent_id", "link_id", "body", "score", "author", "subreddit", "created_utc", "retrieved_on"]
 
 
-def _recency() -> F.Column:
+def recency() -> F.Column:
     """Order of comment records: newer crawl first, null crawl time last, then later position."""
     return F.struct(F.col("retrieved_on").isNotNull().alias("known"),
                     F.col("retrieved_on").alias("at"),
@@ -21,7 +21,7 @@ def _recency() -> F.Column:
 
 def merge_comment_versions(records: DataFrame) -> DataFrame:
     """One current row per id; ``records`` carries ``n_records`` (rows already merged)."""
-    winner = F.max_by(F.struct(*COMMENT_COLUMNS), _recency())
+    winner = F.max_by(F.struct(*COMMENT_COLUMNS), recency())
     return (records.groupBy("id")
             .agg(winner.alias("w"), F.sum("n_records").alias("n_records"))
             .select(*[F.col(f"w.{c}").alias(c) for c in COMMENT_COLUMNS], "n_records"))
@@ -38,7 +38,7 @@ def latest_parents(comments: DataFrame) -> DataFrame:
     Only the id, the parent reference and the ordering columns are read and shuffled,
     not the bodies and other fields of the full version merge.
     """
-    return comments.groupBy("id").agg(F.max_by("parent_id", _recency()).alias("parent_id"))
+    return comments.groupBy("id").agg(F.max_by("parent_id", recency()).alias("parent_id"))
 
 
 def upsert_comment_versions(current: DataFrame | None, incoming: DataFrame) -> DataFrame:

@@ -95,6 +95,7 @@ def edge_positions(usable: DataFrame, scope: str = "shard") -> DataFrame:
     join are plain shuffles, whose hot keys adaptive execution splits.
     """
     ensure_checkpoint_dir(usable.sparkSession)
+    usable = usable.withColumn("body", F.lit(None).cast("string"))
     parents = parent_per_id(usable, scope).drop("body", "link_id", "n_rows").checkpoint(eager=True)
     return _matched(with_thread_key(reply_candidates(usable)), parents, scope, [])
 
@@ -132,11 +133,14 @@ def top_pairs_per_thread(edges: DataFrame, scope: str = "shard", k: int = DEFAUL
     plans the ``rank <= k`` filter as a group limit before the shuffle, so a huge
     thread sends at most ``k`` rows per map task.
     """
-    keys = thread_cols(scope)
-    w = Window.partitionBy(*keys).orderBy(F.col("_order").desc(), "child_shard_idx", "child_row_idx")
-    kept = edges.select("*", F.row_number().over(w).alias("rank")).where(F.col("rank") <= k)
-    return kept.select("*", clean_text("parent_body", masks).alias("instruction"),
-                       clean_text("child_body", masks).alias("response"))
+    return best_edges(edges, scope, k).select("*", clean_text("parent_body", masks).alias("instruction"),
+                                              clean_text("child_body", masks).alias("response"))
+
+
+def best_edges(edges: DataFrame, scope: str = "shard", k: int = DEFAULT_K) -> DataFrame:
+    """The ``k`` best edges of each thread with their ``rank``."""
+    w = Window.partitionBy(*thread_cols(scope)).orderBy(F.col("_order").desc(), "child_shard_idx", "child_row_idx")
+    return edges.select("*", F.row_number().over(w).alias("rank")).where(F.col("rank") <= k)
 
 
 def thread_firsts(usable: DataFrame, scope: str = "shard") -> DataFrame:

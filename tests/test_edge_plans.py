@@ -38,11 +38,12 @@ def test_edges_are_the_same_with_and_without_texts(spark):
 
 
 def test_reports_shuffle_no_bodies(spark):
-    stored = []
+    stored, chosen = [], []
     checkpoint = type(spark.range(1)).checkpoint
 
     def watched(df, *args, **options):
         stored.append(df.columns)
+        chosen.extend(line for line in plan_of(df).splitlines() if "max_by(" in line)
         return checkpoint(df, *args, **options)
 
     type(spark.range(1)).checkpoint = watched
@@ -52,6 +53,7 @@ def test_reports_shuffle_no_bodies(spark):
     finally:
         type(spark.range(1)).checkpoint = checkpoint
     assert stored and not any("body" in column for columns in stored for column in columns)
+    assert chosen and not any(re.search(r"body#", line) for line in chosen)
     for plan in plans:
         moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
         assert moved and not any("body" in columns for columns in moved)
