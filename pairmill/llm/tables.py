@@ -57,12 +57,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     """At most ``most`` labelled texts, chosen by a hash of ``doc_id``: ``order``, ``text``, ``label``.
 
     Null ids and null labels are left out; a document that is labelled twice has its
-    highest label.
+    highest label, and one whose id repeats gives its least text alone.
     """
     chosen = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).groupBy("doc_id")
               .agg(F.max(label).cast("double").alias("_label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
-        F.xxhash64("doc_id").alias("order"), F.coalesce("text", F.lit("")).alias("text"), F.col("_label").alias("label"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    return texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.first("_label").alias("label")).select(
+        F.xxhash64("doc_id").alias("order"), "text", "label")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
