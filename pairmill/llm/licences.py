@@ -1,9 +1,12 @@
 """Find licences in texts by sentence rules, with built-in column functions only.
 
-A text is cut into sentences and each is put in plain words. A sentence that places
-something under a licence ("this project is released under ...") names the licence itself.
-Longer licence texts are told by what their sentences say: ordered rules list the sentences
-that such a licence needs, in order.
+A text is cut into sentences, each is put in plain words and mapped to the identifiers of the
+known licence sentences it holds. Ordered rules then read the sequence of identifiers:
+
+1. Whole licence texts (``RULES``) need all their sentences, in order.
+2. Notices of two sentences (``COMPLETIONS``): one places something under a family of licences
+   ("released under the GPL"), a later one tells the version, in words or by its address.
+3. Sentences that are enough alone (``SINGLE``): "released under the MIT License".
 """
 
 from __future__ import annotations
@@ -52,6 +55,22 @@ RULES = (
     ("MIT", ("mit-grant", "mit-notice")),
 )
 
+#: Sentences that tell which version of a licence is meant, by the licence's full name. They
+#: say nothing alone: the text may only quote an address.
+VERSION_SENTENCES = {
+    "Apache-2.0": r"apache org licenses license 2 0\b", "Apache-1.1": r"apache org licenses license 1 1\b",
+    "MPL-2.0": r"mozilla org (?:en us )?mpl 2 0\b", "MPL-1.1": r"mozilla org (?:en us )?mpl 1 1\b",
+    "EPL-2.0": r"eclipse org (?:legal|org documents) epl (?:v ?)?2 0\b", "BSL-1.0": r"boost org license 1 0\b",
+} | {f"{family}-{v}-only": rf"gnu org licenses (?:old licenses )?{family.lower()} {v.replace('.', ' ')}\b"
+     for family, v in (("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0"))
+} | {f"{family}-{v}-or-later": rf"^(?:either )?version {v.removesuffix('.0').replace('.', ' ')}(?: 0)? of the license or "
+                               r"(?:at your option )?any later version\b"
+     for family, v in (("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0"))}
+CC_ADDRESS = r"creativecommons org licenses (by(?: nc)?(?: sa| nd)? [1-4] [05])\b"
+
+#: A family's identifier becomes the full name that the first fitting version sentence after it tells.
+COMPLETIONS = ((r" (\S+) (?=.*? version:(\1-[0-9]\S*) )", " $2 "), (r" CC (?=.*? version:(CC-\S+) )", " $1 "))
+
 #: What may stand before the name of a licence.
 BEFORE_NAME = (r"(?:^|\b(?:and|or|the|of|either|both|an?|under|gnu|license|terms|with|to|source|permissive|standard|sil|free"
                r"|software) )")
@@ -63,7 +82,7 @@ def _licence_names() -> dict[str, str]:
 
     def versions(family: str, name: str, found: dict[str, str]) -> None:
         names.update(found)
-        names[family] = rf"(?!.*(?:{'|'.join(found.values())})).*?{BEFORE_NAME}{name}\b"
+        names[family] = rf"(?!.*{BEFORE_NAME}(?:{'|'.join(found.values())})).*?{BEFORE_NAME}{name}\b"
 
     def after(name: str, version: str) -> str:
         digits = version.removesuffix(".0").replace(".", " ") + ("(?: 0)?+" if version.endswith(".0") else "")
@@ -107,6 +126,7 @@ def _licence_names() -> dict[str, str]:
         versions(f"CC-{kind}", name, {
             f"CC-{kind}-{v}": rf"{name}(?: international| unported| license| version)* ?v?{v.replace('.', ' ')}\b"
             for v in ("4.0", "3.0", "2.5", "2.0", "1.0")})
+    names["CC"] = rf"(?!.*(?:attribution|zero|\b0\b)).*?{BEFORE_NAME}creative commons license\b"
     names["CC0-1.0"] = r"(?:cc0|cc zero|creative commons (?:cc0|zero|0))\b"
     return names
 
@@ -162,6 +182,14 @@ def _named(text: Column) -> Column:
                     _matching(text, whole, "^"))
 
 
+def _versions(words: Column) -> Column:
+    """Identifiers of the versions that a sentence tells, ``version:`` before each."""
+    works = F.transform(F.regexp_extract_all(words, F.lit(CC_ADDRESS), 1), lambda x: F.concat(
+        F.lit("CC-"), F.regexp_replace(F.upper(F.translate(x, " ", "-")), "-([0-9])$", ".$1")))
+    found = F.transform(F.concat(_matching(words, VERSION_SENTENCES), works), lambda x: F.concat(F.lit("version:"), x))
+    return F.when(words.rlike(r"\borg\b|^(?:either )?version\b"), found).otherwise(F.array())
+
+
 def licence_sentences(text: Column) -> Column:
     """Identifiers of the known licence sentences of a text, in order.
 
@@ -174,7 +202,8 @@ def licence_sentences(text: Column) -> Column:
 
     def identifiers(sentence: Column) -> Column:
         def in_words(words: Column) -> Column:
-            return F.concat(_matching(words, SENTENCES), _each(F.regexp_extract_all(words, F.lit(PLACED), 1), _named))
+            return F.concat(_matching(words, SENTENCES), _each(F.regexp_extract_all(words, F.lit(PLACED), 1), _named),
+                            _versions(words))
 
         # The first of the whole sentence and its lines that holds a title.
         whole_or_lines = F.filter(F.array(_each(F.array(_plain(sentence)), alone), _each(
@@ -187,7 +216,7 @@ def licence_sentences(text: Column) -> Column:
 
 
 def matched_licences(found: Column, rules: Sequence[tuple[str, Sequence[str]]] = RULES) -> Column:
-    """Names of the licences that a sequence of identifiers stands for: by rule, then by one sentence.
+    """Names of the licences that a sequence of identifiers stands for: whole texts first, then notices.
 
     Between two sentences of a rule, other sentences may stand.
     """
@@ -197,7 +226,10 @@ def matched_licences(found: Column, rules: Sequence[tuple[str, Sequence[str]]] =
         pattern = "(.*?)".join(f" {x} " for x in needed)
         names.append(F.when(rest.rlike(pattern), F.lit(name)))
         rest = F.regexp_replace(rest, pattern, "".join(f"${i}" for i in range(1, len(needed))))
-    return F.array_union(F.array_compact(F.array(*names)), F.array_intersect(F.array(*map(F.lit, SINGLE)), found))
+    for pattern, full_name in COMPLETIONS:
+        rest = F.regexp_replace(rest, pattern, full_name)
+    return F.array_union(F.array_compact(F.array(*names)),
+                         F.array_intersect(F.array(*map(F.lit, SINGLE)), F.split(rest, " +")))
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:

@@ -184,6 +184,57 @@ def test_common_notices_are_found_in_their_usual_wordings(spark, documents):
     assert {cases[i][0]: names for i, names in found.items()} == dict(cases)
 
 
+@pytest.mark.parametrize(("text", "names"), [
+    ("Licensed under the Apache License. See http://www.apache.org/licenses/LICENSE-2.0 for its terms.", ["Apache-2.0"]),
+    ("See http://www.apache.org/licenses/LICENSE-2.0 for its terms. Licensed under the Apache License.", ["Apache"]),
+    ("The page http://www.apache.org/licenses/LICENSE-2.0 was slow.", []),
+    ("Released under the GPL (https://www.gnu.org/licenses/gpl-3.0.html).", ["GPL-3.0-only"]),
+    ("You can redistribute it under the terms of the GNU General Public License. Either version 2 of the License, or (at "
+     "your option) any later version.", ["GPL-2.0-or-later"]),
+    ("The program is made available under the terms of the Eclipse Public License which is available at "
+     "https://www.eclipse.org/legal/epl-2.0/", ["EPL-2.0"]),
+    ("This work is licensed under a Creative Commons license.\n\nTo view a copy of this license, visit "
+     "http://creativecommons.org/licenses/by-nc-sa/4.0/.", ["CC-BY-NC-SA-4.0"]),
+    ("This work is licensed under a Creative Commons license.", ["CC"]),
+    ("Licensed under the MPL. The GPL is at https://www.gnu.org/licenses/gpl-3.0.html.", ["MPL"])])
+def test_a_later_sentence_tells_the_version(documents, text, names):
+    assert licences.scan_licences(documents([(1, text)])).first().licences == names
+
+
+def test_rules_agree_with_a_plain_search(spark):
+    def plain(found):
+        rest, names = list(found), []
+        for name, needed in licences.RULES:
+            start = 0
+            while True:
+                places, at = [], start
+                for sentence in needed:
+                    if sentence not in rest[at:]:
+                        break
+                    places.append(rest.index(sentence, at))
+                    at = places[-1] + 1
+                if len(places) < len(needed):
+                    break
+                names.append(name)
+                rest = [x for i, x in enumerate(rest) if i not in places]
+                start = at - len(places)
+        for i, family in enumerate(rest):
+            told = [x.removeprefix("version:") for x in rest[i + 1:] if x.startswith(f"version:{family}-")]
+            rest[i] = next((x for x in told if family == "CC" or x[len(family) + 1].isdigit()), family)
+        return set(names) | set(rest) & set(licences.SINGLE)
+
+    draw = random.Random(5)
+    known = ["mit-grant", "mit-notice", "bsd-grant", "bsd-source", "bsd-binary", "bsd-names", "GPL", "CC", "CC-BY", "Apache",
+             "Apache-2.0", "ISC", "version:GPL-2.0-only", "version:GPL-3.0-or-later", "version:Apache-2.0",
+             "version:CC-BY-SA-4.0", "version:CC-BY-3.0"]
+    rows = [(draw.choices(known, k=draw.randrange(12)),) for _ in range(3000)]
+    found = spark.createDataFrame(rows, "found array<string>").select(
+        "found", licences.matched_licences(F.col("found")).alias("names")).collect()
+    assert len(found) == 3000
+    for row in found:
+        assert len(set(row.names)) == len(row.names) and set(row.names) == plain(row.found), row.found
+
+
 def made_up_words(draw, n):
     return [draw.choice("abcdefgh") + draw.choice("aeiou") + draw.choice("klmnrst") for _ in range(n)]
 
