@@ -17,6 +17,7 @@ from pairmill.operators import bigram, bigram_loss, generation, tokens
 from pairmill.operators import requests as req_ops
 from pairmill.plans import training
 from pairmill.session import fresh_dir
+from pairmill.sources import pair_files
 from pairmill.sources.tables import read_table
 
 SPEC = tokens.TokenizerSpec()
@@ -64,7 +65,6 @@ def cap_sequence_length(spark: SparkSession, root: str, max_len: int = tokens.DE
 
 def assign_training_batches(spark: SparkSession, root: str) -> DataFrame:
     """Every training-file example placed in epoch, position, micro-batch and step."""
-    from pairmill.sources import pair_files
     examples = pair_files.load_pair_lines(read_table(spark, root, "pair_lines")).where(
         F.col("file").endswith("/train.jsonl")).select("file", "line_no")
     return tokens.assign_training_batches(examples, ["file", "line_no"], epochs=1, batch=2, accumulation=8,
@@ -72,6 +72,15 @@ def assign_training_batches(spark: SparkSession, root: str) -> DataFrame:
                                                             "micro_batch", "step")
 
 
+def prepare_trainer_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Write both splits as tokenized examples with their order, and the invalid lines with their reason."""
+    lines, out = read_table(spark, root, "pair_lines"), fresh_dir(spark, "trainer-inputs")
+    pair_files.quarantine_pair_lines(lines).write.parquet(f"{out}/rejected")
+    examples = training.trainer_inputs(lines, read_table(spark, root, "system_prompts"), seed=SEED, spec=SPEC)
+    examples.write.partitionBy("split").parquet(f"{out}/examples")
+    return spark.read.schema(examples.schema).parquet(f"{out}/examples").select(*examples.columns)
+
+
 def prepare_training_examples(spark: SparkSession, root: str) -> DataFrame:
     """Tokenized, capped and batched training examples, written as Parquet for a trainer."""
     out = fresh_dir(spark, "training-examples")

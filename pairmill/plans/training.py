@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pairmill.functions import chat
 from pairmill.operators import requests as req_ops
 from pairmill.operators import tokens
+from pairmill.operators.ranking import with_positions
 from pairmill.sources import pair_files
 
 TRAINING_PROMPT = "training"
@@ -49,6 +50,22 @@ def capped_examples(lines: DataFrame, prompts: DataFrame, name: str, max_len: in
     return tokens.cap_sequence_length(ids, "input_ids", max_len)
 
 
+def trainer_inputs(lines: DataFrame, prompts: DataFrame, max_len: int = tokens.DEFAULT_MAX_LEN, seed: int = 42,
+                   spec: tokens.TokenizerSpec = tokens.TokenizerSpec(), split: Column | None = None,
+                   prompt_name: str = TRAINING_PROMPT) -> DataFrame:
+    """Examples of both splits with their ``position`` in the split, from 0.
+
+    Training examples come in a seeded order that depends on their texts only, validation
+    examples in the order of their files, so that losses can be compared line by line.
+    """
+    texts = training_texts(lines, prompts, prompt_name, split=split).where(F.col("split").isin("train", "val"))
+    shuffled = F.when(F.col("split") == "train", F.sha2(F.concat(F.lit(f"{seed}:"), F.col("text")), 256))
+    placed = with_positions(texts, "split", [shuffled, F.col("file"), F.col("line_no")], "position")
+    ids = placed.select("file", "line_no", "split", "position", tokens.tokenize("text", spec).alias("input_ids"))
+    return tokens.cap_sequence_length(ids, "input_ids", max_len).select(
+        "file", "line_no", "split", "position", "input_ids", "n_tokens", "truncated")
+
+
 def prepare_examples(lines: DataFrame, prompts: DataFrame, max_len: int = tokens.DEFAULT_MAX_LEN,
                      epochs: int = 1, batch: int = 2, accumulation: int = 8, seed: int = 42,
                      spec: tokens.TokenizerSpec = tokens.TokenizerSpec(), split: Column | None = None,

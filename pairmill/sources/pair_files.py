@@ -8,6 +8,7 @@ that closes one of the two early leaves the other broken.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -123,8 +124,8 @@ def read_jsonl_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_pairs_jsonl(split: DataFrame, root: str, n_rows: int | None = None,
-                      rows_per_file: int = ROWS_PER_FILE) -> str:
-    """Write split pairs as JSON lines, one folder per split, in rank order.
+                      rows_per_file: int = ROWS_PER_FILE, extra: Sequence[str] = ()) -> str:
+    """Write split pairs, and their ``extra`` columns, as JSON lines, one folder per split, in rank order.
 
     Each call writes a new build folder below ``root`` and then appends one row to the
     ``root/_builds`` log; readers use the newest logged build, so a new build replaces
@@ -137,7 +138,7 @@ def write_pairs_jsonl(split: DataFrame, root: str, n_rows: int | None = None,
     build_id, target = versioned.new_version(root, "build")
     # Range partitioning on (split, rank) gives files whose name order is rank order.
     (split.repartitionByRange(parts, "split", "rank").sortWithinPartitions("split", "rank")
-     .select("split", "instruction", "response")
+     .select("split", *extra, "instruction", "response")
      .write.mode("errorifexists").partitionBy("split").json(target))
     versioned.commit(spark, root, build_id, target, n, log=BUILD_LOG)
     return target
