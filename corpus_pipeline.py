@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairmill.llm import byte_bpe, jobs, line_labels, mixing, near_duplicates, toxicity
-from pairmill.llm.tables import prepare_workers, written
+from pairmill.llm.tables import prepare_workers
+from pairmill.session import written
 from pairmill.sources.tables import read_table
 
 
