@@ -24,7 +24,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from .tables import written
+from ..session import written
+
 
 #: Distinct terms, counted by item, after which a block of items is closed. Documents are
 #: searched once for every block; a longer item makes a longer block.

@@ -13,7 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import WORD, with_positions, written
+from ..operators.ranking import with_positions
+from ..session import written
+from .tables import WORD
 
 DEFAULT_SEED = 42
 #: No document is repeated more often than this.

@@ -22,9 +22,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .components import connected_components
+from ..operators.components import connected_components
+from ..session import written
 from .shingles import MinMaxSignature, parity_sketch, shingle_set, similar
-from .tables import written
 
 #: 40 bands of 3 permutations, so of 6 values each: two sets of similarity 0.8 miss each
 #: other in every band with a chance of (1 - 0.8 ** 6) ** 40, about 5 in a million.

@@ -17,7 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tables import written
+from ..session import written
+
 
 
 class Rule(NamedTuple):

@@ -12,7 +12,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import with_positions, written
+from ..operators.ranking import with_positions
+from ..session import written
+
 
 
 def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:

@@ -1,13 +1,13 @@
-"""Steps that several operators share: written intermediate tables and gapless positions."""
+"""Steps that several operators share: prepared workers, labelled samples and vocabulary files."""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import fresh_dir, ship_package
+from ..session import ship_package
 
 #: A word: a run of anything but space and the ASCII controls tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -23,36 +23,6 @@ def prepare_workers(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
 
 
-def written(df: DataFrame, label: str, codec: str = "snappy") -> DataFrame:
-    """Write ``df`` to a new folder of the shared checkpoint location and read it back.
-
-    The table outlives the executors that computed it, is computed once however often it
-    is read, and tells the planner its true size, so small ones are broadcast and large
-    ones are not.
-    """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.option("compression", codec).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def with_positions(df: DataFrame, group: str, order: list[Column], name: str) -> DataFrame:
-    """Add ``name``: the position of each row within ``group``, gapless from 0 in ``order``.
-
-    Rows are range-partitioned by group and order, so a group of any size spreads over
-    many tasks; only one row per group and partition is needed to join the parts up.
-    """
-    row, part = F.col("_row"), F.shiftright("_row", 33)
-    placed = written(df.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
-                     .withColumn("_row", F.monotonically_increasing_id()), "positions")
-    runs = placed.groupBy(group, part.alias("_part")).agg(F.min(row).alias("_first"), F.count("*").alias("_n"))
-    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = written(runs.select(
-        F.col(group).alias("_group"), "_part",
-        (F.col("_first") - F.coalesce(F.sum("_n").over(earlier), F.lit(0))).alias("_shift")), "position-shifts")
-    return (placed.join(shifts, F.col(group).eqNullSafe(F.col("_group")) & (part == F.col("_part")))
-            .withColumn(name, row - F.col("_shift")).select(*df.columns, name))
-
-
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
     """At most ``most`` labelled texts, chosen by a hash of ``doc_id``: ``order``, ``text``, ``label``.
 

@@ -16,8 +16,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import connected_components
-from .tables import with_positions, written
+from ..operators.components import connected_components
+from ..operators.ranking import with_positions
+from ..session import written
+
 
 #: Vectors in a tile, so at most twice as many in one comparison.
 TILE = 1024

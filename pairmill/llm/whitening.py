@@ -15,7 +15,9 @@ from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRow, IndexedRow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import with_positions, written
+from ..operators.ranking import with_positions
+from ..session import written
+
 
 #: Values of one block, and blocks that are multiplied in one task: 4 MB and 64 MB.
 BLOCK_VALUES, TASK_BLOCKS = 1 << 19, 16

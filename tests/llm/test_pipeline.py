@@ -9,7 +9,8 @@ import pytest
 
 import corpus_pipeline
 from pairmill.llm import jobs
-from pairmill.llm.tables import labelled_sample, written
+from pairmill.llm.tables import labelled_sample
+from pairmill.session import written
 from pairmill.session import fresh_dir
 
 LABELS = "doc_id long, quality int, toxic int"
