@@ -7,8 +7,8 @@ their full sets reach the threshold, and groups are the connected components of
 A group of copies is never expanded into all pairs. The nodes of a bucket are first
 compared with its first node only. Nodes that these links did not bring together then meet
 a few of their bucket's nodes, in the next round more, and in the last one all.
-A group that is tightly linked has grown together long before that, so its pairs grow as
-its nodes do, not as their square. A parity sketch in the join condition drops nearly all
+A group that is tightly linked has grown together long before that, so its pairs grow far
+less than their square, though somewhat faster than its nodes: 6.7 times for 5 times the copies. A parity sketch in the join condition drops nearly all
 pairs that are unlike, and none that are alike.
 """
 
