@@ -71,9 +71,11 @@ def unseen_pairs(new: DataFrame, seen: DataFrame) -> DataFrame:
     """New pairs with no byte-equal pair among ``seen`` (EXCEPT on both fields).
 
     ``seen`` is deduplicated first (partial aggregation), so a pair repeated many times
-    in the pair files adds one row, not a hot key, to the anti-join.
+    in the pair files adds one row, not a hot key, to the anti-join. Pairs parsed from JSON
+    lines look far smaller to the planner than they are, so the join asks for a merge;
+    a broadcast would gather all of them on the driver.
     """
-    return new.select(*PAIR_KEY).join(seen.select(*PAIR_KEY).distinct(), PAIR_KEY, "left_anti")
+    return new.select(*PAIR_KEY).join(seen.select(*PAIR_KEY).distinct().hint("merge"), PAIR_KEY, "left_anti")
 
 
 def pair_json_records(pairs: DataFrame) -> DataFrame:

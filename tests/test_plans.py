@@ -6,7 +6,7 @@ import contextlib
 import io
 
 from table_folders import tables
-from pairmill.operators import ranking
+from pairmill.operators import pairs as pair_ops, ranking
 from pairmill.plans.build import BuildConfig, choose_manifest, mine_pairs
 from pairmill.sources.tables import read_table
 
@@ -39,6 +39,17 @@ def test_top_k_runs_a_group_limit_before_the_shuffle(spark):
     assert plan.count("WindowGroupLimit") >= 2
 
 
+def _anti_joins(plan: str) -> list[str]:
+    return [line.split("[")[0].strip(" :+-") for line in plan.splitlines() if "LeftAnti" in line and "Join [" in line]
+
+
+def test_known_pairs_are_not_broadcast(spark):
+    pairs = spark.createDataFrame([("a", "b"), ("c", "d")], "instruction string, response string")
+    unseen = pair_ops.unseen_pairs(pairs, pairs.limit(1))
+    assert unseen.count() == 1
+    assert _anti_joins(unseen._jdf.queryExecution().executedPlan().toString()) == ["SortMergeJoin"]
+
+
 def test_rank_window_is_partitioned(spark):
     mined = _mined(spark)
     plan = plan_of(ranking.shuffle_rank_pairs(mined.pairs.select("instruction", "response"), 42))
