@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pairmill.functions.text import DEFAULT_MASKS, TOMBSTONES, clean_text, good_body
 from pairmill.operators import ranking, threads
 from pairmill.operators.comments import recency
-from pairmill.operators.pairs import PAIR_KEY, pair_hash
+from pairmill.operators.pairs import PAIR_KEY, pair_hash, unseen_pairs
 
 
 def scraped_pairs(scraped: DataFrame, min_score: int, min_len: int, max_len: int, k: int,
@@ -71,7 +71,7 @@ def extended(published: DataFrame, candidates: DataFrame, fraction: float, seed:
     """
     old = published.groupBy(*PAIR_KEY).agg(F.min(F.struct((F.col("split") != "val").alias("other"), "split")).alias("s")).select(
         *PAIR_KEY, F.lit(False).alias("is_new"), F.col("s.split").alias("split")).checkpoint(eager=True)
-    new = candidates.select(*PAIR_KEY).distinct().join(old.select(*PAIR_KEY), PAIR_KEY, "left_anti").checkpoint(eager=True)
+    new = unseen_pairs(candidates.select(*PAIR_KEY).distinct(), old).checkpoint(eager=True)
     count = new.count()
     n_val = math.floor(count * fraction)
     if count and not n_val and old.where("split = 'val'").isEmpty():

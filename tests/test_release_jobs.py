@@ -91,6 +91,23 @@ def test_extension_keeps_validation_pairs(spark):
     assert first.where("split = 'val'").count() == 1
 
 
+def test_published_pairs_are_not_broadcast(spark, monkeypatch):
+    # The planner takes one row for small, as it does parsed lines.
+    published = spark.createDataFrame([("a", "b", "train")], "instruction string, response string, split string").limit(1)
+    plans, frame = [], type(published)
+    checkpoint = frame.checkpoint
+
+    def noted(df, eager=True):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, eager)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    new = spark.createDataFrame([("a", "b"), ("c", "d")], "instruction string, response string")
+    assert releases.extended(published, new, 0.05, 42).count() == 2
+    joins = [line for plan in plans for line in plan.splitlines() if "LeftAnti" in line and "Join [" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_extended_dataset_holds_published_and_new_pairs(spark, scale):
     root = tables(scale)
