@@ -31,6 +31,9 @@ PAIR_SCHEMA = "pair_hash binary, instruction string, response string"
 CLAIM_SCHEMA = f"{PAIR_SCHEMA}, first_shard string"
 LANDING_SCHEMA = ("shard string, row_idx bigint, id string, parent_id string, link_id string, "
                   "body string, score string")
+#: Landed bytes mined together. Every batch has a fixed cost of some seconds, so a backlog of
+#: many small shards is not mined one by one; a shard larger than this is a batch of its own.
+BYTES_PER_BATCH = 4 << 30
 
 
 def mine_shard_batch(batch: DataFrame, manifest: DataFrame, cfg: BuildConfig = BuildConfig()) -> DataFrame:
@@ -89,13 +92,15 @@ def mine_parked_shards(spark: SparkSession, listing: DataFrame, mined: str, cfg:
 
 
 def start_shard_mining(spark: SparkSession, landing: str, listing: Callable[[], DataFrame], mined: str, checkpoint: str,
-                       cfg: BuildConfig = BuildConfig(), files_per_batch: int = 1, once: bool = True,
+                       cfg: BuildConfig = BuildConfig(), files_per_batch: int | None = None, once: bool = True,
                        interval: str = "1 minute"):
     """Start the mining query over ``landing`` (Parquet files, one shard each).
 
     Appends every batch's claims to ``mined``. ``listing`` reads the file listing; it is
-    called for every batch, and a shard that is not listed yet is parked until it is. With ``once`` the query stops when no
-    file is left; otherwise it runs every ``interval``. Returns the started query.
+    called for every batch, and a shard that is not listed yet is parked until it is. A batch
+    takes ``files_per_batch`` shards or, without that, about ``BYTES_PER_BATCH`` of them. With
+    ``once`` the query stops when no file is left; otherwise it runs every ``interval``.
+    Returns the started query.
     """
     ensure_checkpoint_dir(spark)
 
@@ -105,8 +110,8 @@ def start_shard_mining(spark: SparkSession, landing: str, listing: Callable[[],
         if not claims.is_committed(spark, mined, query, batch_id):
             _settle(spark, batch, files, mined, query, batch_id, cfg)
 
-    stream = (spark.readStream.schema(LANDING_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing))
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
+    stream = spark.readStream.schema(LANDING_SCHEMA).option(*limit).parquet(landing)
     return _trigger(stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint),
                     once, interval).start()
 
@@ -137,7 +142,7 @@ def start_claim_resolution(spark: SparkSession, mined: str, table: str, checkpoi
 
 
 def catch_up(spark: SparkSession, landing: str, listing: Callable[[], DataFrame], mined: str, table: str,
-             checkpoint_root: str, cfg: BuildConfig = BuildConfig(), files_per_batch: int = 1) -> None:
+             checkpoint_root: str, cfg: BuildConfig = BuildConfig(), files_per_batch: int | None = None) -> None:
     """Process every shard landed so far: mine the new ones, then resolve their claims."""
     root = checkpoint_root.rstrip("/")
     start_shard_mining(spark, landing, listing, mined, f"{root}/mining", cfg, files_per_batch).awaitTermination()

@@ -50,3 +50,15 @@ def test_shard_listed_after_it_landed(spark, dump):
     assert len(_pairs(incremental.resolved_pairs(spark, mined, table))) < len(want)
     incremental.catch_up(spark, landing, lambda: listing, mined, table, ckpt)
     assert _pairs(incremental.resolved_pairs(spark, mined, table)) == want
+
+
+def test_landed_shards_are_mined_together(spark, dump):
+    shards, comments, listing, want = dump
+    mined, table, landing, ckpt = (fresh_dir(spark, name) for name in ("mined", "pairs", "landing", "ckpt"))
+    for shard in shards:
+        comments.where(F.col("shard") == shard).coalesce(1).write.mode("append").parquet(landing)
+    query = incremental.start_shard_mining(spark, landing, lambda: listing, mined, ckpt)
+    query.awaitTermination()
+    assert [p["batchId"] for p in query.recentProgress if p["numInputRows"]] == [0]
+    incremental.start_claim_resolution(spark, mined, table, f"{ckpt}-pairs").awaitTermination()
+    assert _pairs(incremental.resolved_pairs(spark, mined, table)) == want
