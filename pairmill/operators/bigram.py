@@ -8,11 +8,17 @@ once into compressed sparse rows.
 
 p(next | prev) = (c(prev, next) + alpha * u(next)) / (c(prev) + alpha), where u is the
 add-one unigram distribution over the vocabulary.
+
+Every token seen after ``prev`` is likelier than any token that was not, and the others keep
+the order of the unigram distribution. So the likeliest tokens after ``prev`` are its sorted
+followers and then one list that all tokens share, and a draw looks at the followers only.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property, lru_cache
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -30,6 +36,27 @@ def fit_bigram_counts(sequences: DataFrame, ids: str, out_dir: str) -> str:
     return out_dir
 
 
+#: Numbers kept for repeated draws after the same token at the same temperature (8 bytes each).
+KEPT_NUMBERS = 8_000_000
+
+
+class _Draws(NamedTuple):
+    """What is needed to draw a token after ``prev`` at one temperature.
+
+    Weights are relative to the likeliest follower's. ``head`` are running weights of the
+    sorted followers in the nucleus; a draw beyond them falls into the shared list, whose
+    running weights are ``tail`` times ``scale`` without the followers at ``places``.
+    """
+    followers: np.ndarray
+    head: np.ndarray
+    total: float
+    scale: float
+    tail: np.ndarray
+    before: np.ndarray
+    skipped: np.ndarray
+    last: int
+
+
 class BigramModel:
     """Next-token log-probabilities from bigram counts held as sparse rows."""
 
@@ -48,6 +75,8 @@ class BigramModel:
         unigram = np.ones(vocab_size)
         np.add.at(unigram, nxt, n)
         self.unigram = unigram / unigram.sum()
+        self._kept: dict[tuple, _Draws] = {}
+        self._n_kept = 0
 
     def _row(self, prev: int):
         lo, hi = self.indptr[prev], self.indptr[prev + 1]
@@ -65,6 +94,75 @@ class BigramModel:
             out[i] = np.log(p / (total + self.alpha))
         return out
 
+    @cached_property
+    def _followers(self) -> tuple[np.ndarray, np.ndarray]:
+        """The followers of each token and their weights, likeliest first, then by id."""
+        weight = self.counts + self.alpha * self.unigram[self.indices]
+        prev = np.repeat(np.arange(self.vocab_size), np.diff(self.indptr))
+        order = np.lexsort((self.indices, -weight, prev))
+        return self.indices[order], weight[order]
+
+    @cached_property
+    def _shared(self) -> tuple[np.ndarray, np.ndarray]:
+        """All tokens, likeliest first, then by id, and the place of each in that list."""
+        tokens = np.lexsort((np.arange(self.vocab_size), -self.unigram))
+        return tokens, np.argsort(tokens)
+
+    @cached_property
+    def _tail(self):
+        """Relative weights of the shared list at a temperature, and their running sums."""
+        tokens, _ = self._shared
+
+        @lru_cache(maxsize=16)
+        def weights(temperature: float) -> tuple[np.ndarray, np.ndarray]:
+            w = (self.unigram[tokens] / self.unigram[tokens[0]]) ** (1 / temperature)
+            return w, np.cumsum(w)
+        return weights
+
+    def _draws(self, prev: int | None, temperature: float, top_p: float) -> _Draws:
+        """The nucleus after ``prev``: the fewest likeliest tokens that hold ``top_p`` of the weight."""
+        lo, hi = (0, 0) if prev is None else self.indptr[prev:prev + 2]
+        tokens, place = self._shared
+        followers, weight = (column[lo:hi] for column in self._followers)
+        each, tail = self._tail(temperature)
+        least = self.alpha * self.unigram[tokens[0]]
+        best = weight[0] if hi > lo else least
+        head, scale = np.cumsum((weight / best) ** (1 / temperature)), (least / best) ** (1 / temperature)
+        held = head[-1] if hi > lo else 0.0
+        places = np.sort(place[followers])
+        skipped = np.concatenate(([0.0], np.cumsum(each[places])))
+        wanted = top_p * (held + scale * max(tail[-1] - skipped[-1], 0.0))
+        if held >= wanted:
+            head = head[:np.searchsorted(head, wanted) + 1]
+            return _Draws(followers[:head.size].copy(), head, head[-1], scale, tail, skipped[:0], skipped[:0], 0)
+        before = tail[places] - skipped[1:]
+        k = np.searchsorted(before, (wanted - held) / scale)
+        last = min(int(np.searchsorted(tail, (wanted - held) / scale + skipped[k])), tail.size - 1)
+        return _Draws(followers, head, held + scale * (tail[last] - skipped[k]), scale, tail, before, skipped, last)
+
+    def sample(self, context: list[int], temperature: float, top_p: float, rng: np.random.Generator) -> int:
+        """Draw the next token from the nucleus; the likeliest token at temperature 0."""
+        prev = context[-1] if context and 0 <= context[-1] < self.vocab_size else None
+        if prev is not None and self.indptr[prev] == self.indptr[prev + 1]:
+            prev = None  # nothing is known to follow it
+        if temperature <= 0:
+            return int(self._shared[0][0] if prev is None else self._followers[0][self.indptr[prev]])
+        key = (prev, temperature, top_p)
+        draws = self._kept.get(key)
+        if draws is None:
+            draws = self._draws(*key)
+            size = 100 + draws.followers.size + draws.head.size + draws.before.size + draws.skipped.size
+            if self._n_kept + size > KEPT_NUMBERS:
+                self._kept, self._n_kept = {}, 0
+            self._kept[key] = draws
+            self._n_kept += size
+        at = rng.random() * draws.total
+        if draws.head.size and at < draws.head[-1]:
+            return int(draws.followers[draws.head.searchsorted(at, side="right")])
+        at = (at - (draws.head[-1] if draws.head.size else 0.0)) / draws.scale
+        found = draws.tail.searchsorted(at + draws.skipped[draws.before.searchsorted(at, side="right")], side="right")
+        return int(self._shared[0][min(found, draws.last)])
+
     def sequence_logprobs(self, seqs: list[list[int]]) -> list[np.ndarray]:
         result = []
         for s in seqs:

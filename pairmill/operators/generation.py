@@ -2,7 +2,9 @@
 
 The model is any object with ``vocab_size`` and ``next_logprobs(contexts)``, which
 returns a (batch, vocab) array of next-token log-probabilities for a list of token-id
-contexts; for scoring it may also offer ``sequence_logprobs(seqs)``. A model factory
+contexts; for scoring it may also offer ``sequence_logprobs(seqs)``, and for generation
+``sample(context, temperature, top_p, rng)``, which draws the next token from the same
+distribution without listing the whole vocabulary. A model factory
 (a picklable zero-argument callable) is shipped to the workers, and each Python
 worker builds its model once and reuses it for every Arrow batch.
 
@@ -74,10 +76,24 @@ def _row_rng(seed: int, key: int) -> np.random.Generator:
     return np.random.default_rng([seed & 0xFFFFFFFF, int(key) & 0xFFFFFFFFFFFFFFFF])
 
 
+def _sampled(model, prompt: list[int], temperature: float, budget: int, rng: np.random.Generator, eos_id: int,
+             top_p: float) -> tuple[list[int], str]:
+    """New ids and stop reason of one prompt, from a model that samples by itself."""
+    context = list(prompt)
+    while len(context) - len(prompt) < budget:
+        context.append(model.sample(context, float(temperature), top_p, rng))
+        if context[-1] == eos_id:
+            return context[len(prompt):], "eos"
+    return context[len(prompt):], "length"
+
+
 def generate_batch(model, prompts: list[list[int]], temperatures: list[float], budgets: list[int],
                    keys: list[int], eos_id: int, top_p: float = DEFAULT_TOP_P, seed: int = 0):
     """Generate for a batch of prompts; returns (new ids, stop reason) per row."""
     rngs = [_row_rng(seed, k) for k in keys]
+    if hasattr(model, "sample"):
+        done = [_sampled(model, *row, eos_id, top_p) for row in zip(prompts, temperatures, budgets, rngs)]
+        return [new for new, _ in done], [reason for _, reason in done]
     contexts = [list(p) for p in prompts]
     new: list[list[int]] = [[] for _ in prompts]
     reason = ["length"] * len(prompts)

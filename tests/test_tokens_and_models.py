@@ -100,3 +100,38 @@ def test_generation_is_deterministic_and_honours_settings(spark):
             for tok in new:
                 assert tok == int(np.argmax(model.next_logprobs([ctx])[0]))
                 ctx.append(tok)
+
+
+class _Fixed:
+    """A random generator that gives one number."""
+
+    def __init__(self, number: float):
+        self.number = number
+
+    def random(self) -> float:
+        return self.number
+
+
+def test_bigram_draws_equal_those_from_the_whole_vocabulary():
+    rng, vocab = np.random.default_rng(3), 3000
+    prev, following = rng.zipf(1.3, (2, 20_000)) % vocab
+    pairs, n = np.unique(prev * vocab + following, return_counts=True)
+    model = bigram.BigramModel(pairs // vocab, pairs % vocab, n, vocab, 0.1)
+    top_p = math.e / 3  # no sum of counts has exactly this share
+    for context in ([], [1], [2, 7], [2999], [vocab]):
+        logp = model.next_logprobs([context])[0]
+        assert model.sample(context, 0.0, top_p, _Fixed(0.5)) == int(np.argmax(logp))
+        for temperature in (0.05, 0.7, 1.0, 1.5, 2.0):
+            q = np.exp((logp - logp.max()) / temperature)
+            order = np.lexsort((np.arange(vocab), -q.round(14)))
+            running = np.cumsum(q[order]) / q.sum()
+            running = running[:np.searchsorted(running, top_p) + 1]
+            for at in rng.random(20):
+                want = order[np.searchsorted(running, at * running[-1], side="right")]
+                assert model.sample(context, temperature, top_p, _Fixed(at)) == want
+
+
+def test_generation_does_not_list_the_vocabulary_for_a_model_that_samples():
+    model = bigram.BigramModel(np.array([1, 2]), np.array([2, 3]), np.array([5, 5]), 10, 0.1)
+    model.next_logprobs = None
+    assert generation.generate_batch(model, [[1], [1]], [0.0, 0.0], [5, 1], [1, 2], eos_id=3) == ([[2, 3], [2]], ["eos", "length"])
