@@ -6,10 +6,13 @@ their full sets reach the threshold, and groups are the connected components of
 
 A group of copies is never expanded into all pairs. The nodes of a bucket are first
 compared with its first node only. Nodes that these links did not bring together then meet
-a few of their bucket's nodes, in the next round more, and in the last one all.
-A group that is tightly linked has grown together long before that, so its pairs grow far
-less than their square, though somewhat faster than its nodes: 6.7 times for 5 times the copies. A parity sketch in the join condition drops nearly all
-pairs that are unlike, and none that are alike.
+a few nodes of their bucket, drawn anew in every round: at first as many as keep the pairs
+near the number of bucket entries, later more, and in the last round all.
+All nodes prefer the same partners, so a tightly linked group grows together in the first
+rounds, even if its buckets begin with a node that is unlike the others. The compared pairs of
+a loosely linked group grow somewhat faster than its nodes: 6.0 times for 5 times the copies.
+A parity sketch in the join condition drops nearly all pairs that are unlike, and none that
+are alike.
 """
 
 from __future__ import annotations
@@ -29,8 +32,8 @@ from .shingles import MinMaxSignature, parity_sketch, shingle_set, similar
 #: 40 bands of 3 permutations, so of 6 values each: two sets of similarity 0.8 miss each
 #: other in every band with a chance of (1 - 0.8 ** 6) ** 40, about 5 in a million.
 BANDS, ROWS, SEED = 40, 3, 7
-#: Nodes of a bucket that the others meet in the second round; every further round has this many times more.
-PARTNERS = 64
+#: After the second round, every round has at least this many times more partners in a bucket.
+GROWTH = 8
 #: 64-bit words of a parity sketch.
 SKETCH_WORDS = 32
 _SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
@@ -78,20 +81,26 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
 def _grown_together(buckets: DataFrame, members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """``node`` and ``root`` of all nodes that links join to others."""
     roots = buckets.select("node", F.col("node").alias("root")).where("false")
-    partners, most = 0, buckets.agg(F.max("size")).first()[0] or 0
+    entries, partners = buckets.count(), None
     while True:
-        placed = _placed(buckets, roots, partners)
-        if placed.where("outside").isEmpty():
+        placed = _placed(buckets, roots)
+        seekers, most = placed.where("outside").agg(F.count("*"), F.max("size")).first()
+        if not seekers:
             return roots
-        pairs = _crossing(placed, members, percent)
-        # Until the last round, each node tries the partner that looks most alike; what fails is met again.
-        pairs = (pairs.groupBy("a").agg(F.min_by("b", "differing").alias("b")) if partners < most
-                 else pairs.select("a", "b").distinct())
+        partners = 0 if partners is None else min(max(GROWTH * partners, entries // seekers), most)
+        pairs = _crossing(placed, members, percent, partners)
+        # Until the last round, each node tries one partner, the same as others do; what fails is met again.
+        pairs = (pairs.groupBy("a").agg(F.min_by("b", _drawn("b", partners)).alias("b")) if partners < most
+                 else pairs.distinct())
         links = _confirmed(pairs, texts, width, percent)
         roots = written(connected_components(roots.toDF("a", "b").union(links)), "roots")
         if partners >= most:
             return roots
-        partners = max(PARTNERS, PARTNERS * partners)
+
+
+def _drawn(node: str, partners: int) -> Column:
+    """Place of a node in the random order of a round, from 0 to below 2 ** 31."""
+    return F.pmod(F.xxhash64(node, F.lit(partners)), F.lit(1 << 31))
 
 
 def _once_without_id(rows: DataFrame) -> DataFrame:
@@ -139,12 +148,8 @@ def _may_be_alike(percent: int) -> Column:
     Sets of similarity ``p`` percent differ in at most (100 - p) / (100 + p) of their summed
     sizes, and their sketches differ in no more bits than that.
     """
-    return _differing() * (100 + percent) <= (F.col("_a.n_shingles") + F.col("_b.n_shingles")) * (100 - percent)
-
-
-def _differing() -> Column:
-    """Bits in which the sketches of ``_a`` and ``_b`` differ."""
-    return reduce(add, [F.bit_count(F.col(f"_a.{s}").bitwiseXOR(F.col(f"_b.{s}"))) for s in _SKETCH])
+    differing = reduce(add, [F.bit_count(F.col(f"_a.{s}").bitwiseXOR(F.col(f"_b.{s}"))) for s in _SKETCH])
+    return differing * (100 + percent) <= (F.col("_a.n_shingles") + F.col("_b.n_shingles")) * (100 - percent)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -169,22 +174,25 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
             .where(alike("_ta", "_tb")).select("a", "b"))
 
 
-def _placed(buckets: DataFrame, roots: DataFrame, partners: int) -> DataFrame:
-    """Buckets with the component ``root`` of every node, and whether it is ``outside`` the first node's and to be ``met``."""
-    met = (F.col("node") == F.col("first")) | (F.pmod(F.xxhash64("node"), F.col("size")) < partners)
+def _placed(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Buckets with the component ``root`` of every node, and whether it is ``outside`` the first node's."""
     return written(
         buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         .join(roots.select(F.col("node").alias("first"), F.col("root").alias("first_root")), "first", "left")
-        .select("band", "node", "root", (F.col("root") != F.coalesce("first_root", "first")).alias("outside"), met.alias("met")),
+        .select("band", "node", "first", "size", "root", (F.col("root") != F.coalesce("first_root", "first")).alias("outside")),
         "placed-buckets")
 
 
-def _crossing(placed: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs of different components, perhaps repeated, with the bits in which they are ``differing``.
+def _crossing(placed: DataFrame, members: DataFrame, percent: int, partners: int) -> DataFrame:
+    """Candidate pairs ``a`` and ``b`` of different components, perhaps repeated.
 
     In every bucket, only nodes outside the first node's component look for partners, so a
-    bucket filled by one component costs nothing.
+    bucket filled by one component costs nothing. They meet the first node and about
+    ``partners`` others.
     """
+    met = (F.col("node") == F.col("first")) | (_drawn("node", partners) * F.col("size") < partners * (1 << 31))
+    placed = placed.withColumn("met", met)
+
     def with_sketches(rows: DataFrame, side: str) -> DataFrame:
         # Each sketch is joined once and then follows its node to all its buckets.
         found = rows.groupBy("node", "root").agg(F.collect_list(F.struct("band", "outside", "met")).alias("places"))
@@ -192,12 +200,12 @@ def _crossing(placed: DataFrame, members: DataFrame, percent: int) -> DataFrame:
                 .select(side, f"_{side}", F.col("root").alias(f"{side}_root"), F.explode("places").alias(f"{side}_place")))
 
     seekers = placed.where("outside")
-    partners = placed.where("met").join(seekers.select("band").distinct(), "band", "left_semi")
+    sought = placed.where("met").join(seekers.select("band").distinct(), "band", "left_semi")
     # Two nodes that seek and are met would find each other twice.
     once = ~(F.col("b_place.outside") & F.col("a_place.met")) | (F.col("a") < F.col("b"))
-    return (with_sketches(seekers, "a").join(with_sketches(partners, "b"), (
+    return (with_sketches(seekers, "a").join(with_sketches(sought, "b"), (
         F.col("a_place.band") == F.col("b_place.band")) & (F.col("a_root") != F.col("b_root")) & once & _may_be_alike(percent))
-        .select("a", "b", _differing().alias("differing")))
+        .select("a", "b"))
 
 
 def _labelled(sketched: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:

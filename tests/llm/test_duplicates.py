@@ -9,6 +9,7 @@ import pytest
 
 from pairmill.llm import near_duplicates as near_duplicates_module, vector_duplicates
 from pairmill.llm.near_duplicates import near_duplicates, without_near_duplicates
+from pairmill.llm.shingles import parity_sketch, shingle_set
 from pairmill.operators.components import connected_components
 
 
@@ -96,6 +97,30 @@ def test_compared_pairs_grow_as_a_group_of_near_copies_does(spark, documents, mo
         pytest.xfail(f"compared pairs should grow no faster than the group: {totals} for 400 and 2000 copies")
 
 
+def test_few_candidates_in_a_bucket_that_begins_with_an_unlike_node(spark, monkeypatch):
+    draw, candidates = random.Random(8), []
+    crossing = near_duplicates_module._crossing
+
+    def counted(*given):
+        pairs = crossing(*given)
+        candidates.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_duplicates_module, "_crossing", counted)
+    words = [f"w{draw.randrange(10**6)}" for _ in range(200)]
+    texts = [" ".join(f"x{i}" for i in range(200)), *[edited(words, draw.randrange(3), draw) for _ in range(400)]]
+    sets = [shingle_set(text, 4) for text in texts]
+    members = spark.createDataFrame(
+        [(node, len(s), *parity_sketch(s, near_duplicates_module.SKETCH_WORDS).tolist()) for node, s in enumerate(sets)],
+        ", ".join(f"{name} long" for name in ["node", "n_shingles", *near_duplicates_module._SKETCH]))
+    buckets = spark.createDataFrame([(band, node, 0, len(texts)) for band in range(5) for node in range(len(texts))],
+                                    "band long, node long, first long, size long")
+    roots = near_duplicates_module._grown_together(
+        buckets, members, spark.createDataFrame(list(enumerate(texts)), "node long, text string"), 4, 80).collect()
+    assert {row.node: row.root for row in roots} == dict.fromkeys(range(1, 401), 1)
+    assert sum(candidates) <= 3 * buckets.count()
+
+
 def test_copies_without_an_id_go_too(documents):
     draw = random.Random(4)
     first, second, third = ([f"w{draw.randrange(10**6)}" for _ in range(200)] for _ in range(3))
