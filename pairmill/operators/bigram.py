@@ -16,6 +16,8 @@ followers and then one list that all tokens share, and a draw looks at the follo
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_right
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from typing import NamedTuple
@@ -44,11 +46,13 @@ class _Draws(NamedTuple):
     """What is needed to draw a token after ``prev`` at one temperature.
 
     Weights are relative to the likeliest follower's. ``head`` are running weights of the
-    sorted followers in the nucleus; a draw beyond them falls into the shared list, whose
-    running weights are ``tail`` times ``scale`` without the followers at ``places``.
+    sorted followers in the nucleus and ``held`` the last of them; a draw beyond it falls into
+    the shared list, whose running weights are ``tail`` times ``scale`` without the followers at
+    ``places``. A draw looks at few numbers, which arrays give faster than numpy does.
     """
-    followers: np.ndarray
-    head: np.ndarray
+    followers: array
+    head: array
+    held: float
     total: float
     scale: float
     tail: np.ndarray
@@ -121,6 +125,12 @@ class BigramModel:
 
     def _draws(self, prev: int | None, temperature: float, top_p: float) -> _Draws:
         """The nucleus after ``prev``: the fewest likeliest tokens that hold ``top_p`` of the weight."""
+        if prev is not None and (not 0 <= prev < self.vocab_size or self.indptr[prev] == self.indptr[prev + 1]):
+            prev = None  # nothing is known to follow it
+        none = np.zeros(0)
+        if temperature <= 0:
+            likeliest = self._shared[0][0] if prev is None else self._followers[0][self.indptr[prev]]
+            return _Draws(array("q", [likeliest]), array("d", [1.0]), 1.0, 1.0, 0.0, none, none, none, 0)
         lo, hi = (0, 0) if prev is None else self.indptr[prev:prev + 2]
         tokens, place = self._shared
         followers, weight = (column[lo:hi] for column in self._followers)
@@ -134,35 +144,35 @@ class BigramModel:
         wanted = top_p * (held + scale * max(tail[-1] - skipped[-1], 0.0))
         if held >= wanted:
             head = head[:np.searchsorted(head, wanted) + 1]
-            return _Draws(followers[:head.size].copy(), head, head[-1], scale, tail, skipped[:0], skipped[:0], 0)
+            held = float(head[-1])
+            return _Draws(array("q", followers[:head.size].tolist()), array("d", head.tolist()), held, held, scale, tail, none, none, 0)
         before = tail[places] - skipped[1:]
         k = np.searchsorted(before, (wanted - held) / scale)
         last = min(int(np.searchsorted(tail, (wanted - held) / scale + skipped[k])), tail.size - 1)
-        return _Draws(followers, head, held + scale * (tail[last] - skipped[k]), scale, tail, before, skipped, last)
+        return _Draws(array("q", followers.tolist()), array("d", head.tolist()), float(held),
+                      float(held + scale * (tail[last] - skipped[k])), scale, tail, before, skipped, last)
 
     def sample(self, context: list[int], temperature: float, top_p: float, rng: np.random.Generator) -> int:
         """Draw the next token from the nucleus; the likeliest token at temperature 0."""
-        prev = context[-1] if context and 0 <= context[-1] < self.vocab_size else None
-        if prev is not None and self.indptr[prev] == self.indptr[prev + 1]:
-            prev = None  # nothing is known to follow it
-        if temperature <= 0:
-            return int(self._shared[0][0] if prev is None else self._followers[0][self.indptr[prev]])
-        key = (prev, temperature, top_p)
-        draws = self._kept.get(key)
-        if draws is None:
-            draws = self._draws(*key)
-            size = 100 + draws.followers.size + draws.head.size + draws.before.size + draws.skipped.size
-            if self._n_kept + size > KEPT_NUMBERS:
-                self._kept, self._n_kept = {}, 0
-            self._kept[key] = draws
-            self._n_kept += size
+        key = (context[-1] if context else None, temperature, top_p)
+        draws = self._kept.get(key) or self._keep(key)
         at = rng.random() * draws.total
-        if draws.head.size and at < draws.head[-1]:
-            return int(draws.followers[draws.head.searchsorted(at, side="right")])
-        at = (at - (draws.head[-1] if draws.head.size else 0.0)) / draws.scale
+        if at < draws.held:
+            return draws.followers[bisect_right(draws.head, at)]
+        at = (at - draws.held) / draws.scale
         found = draws.tail.searchsorted(at + draws.skipped[draws.before.searchsorted(at, side="right")], side="right")
         return int(self._shared[0][min(found, draws.last)])
 
+    def _keep(self, key: tuple) -> _Draws:
+        """The draws of ``key``, kept for the next time; all others are dropped when they take too much."""
+        draws = self._draws(*key)
+        size = 100 + len(draws.followers) + len(draws.head) + draws.before.size + draws.skipped.size
+        if self._n_kept + size > KEPT_NUMBERS:
+            self._kept, self._n_kept = {}, 0
+        self._kept[key] = draws
+        self._n_kept += size
+        return draws
+
     def sequence_logprobs(self, seqs: list[list[int]]) -> list[np.ndarray]:
         result = []
         for s in seqs:

@@ -28,6 +28,8 @@ DEFAULT_TOP_P = 0.9
 DEFAULT_BATCH = 16
 #: Candidates examined before falling back to a full sort for the nucleus.
 NUCLEUS_CANDIDATES = 1024
+#: Generated rows that a worker holds before it hands them on.
+OUTPUT_ROWS = 500
 
 _MODELS: dict = {}
 
@@ -79,10 +81,11 @@ def _row_rng(seed: int, key: int) -> np.random.Generator:
 def _sampled(model, prompt: list[int], temperature: float, budget: int, rng: np.random.Generator, eos_id: int,
              top_p: float) -> tuple[list[int], str]:
     """New ids and stop reason of one prompt, from a model that samples by itself."""
-    context = list(prompt)
-    while len(context) - len(prompt) < budget:
-        context.append(model.sample(context, float(temperature), top_p, rng))
-        if context[-1] == eos_id:
+    context, temperature = list(prompt), float(temperature)
+    for _ in range(budget):
+        token = model.sample(context, temperature, top_p, rng)
+        context.append(token)
+        if token == eos_id:
             return context[len(prompt):], "eos"
     return context[len(prompt):], "length"
 
@@ -134,19 +137,21 @@ def generate(requests: DataFrame, model_factory: Callable[[], object], eos_id: i
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = _model(model_factory)
-        for frame in frames:
+        for frame in (f.iloc[at:at + OUTPUT_ROWS] for f in frames for at in range(0, len(f), OUTPUT_ROWS)):
+            prompts, outputs, reasons = [np.asarray(ids).tolist() for ids in frame["input_ids"]], [], []
+            rows = (prompts, frame["temperature"].tolist(), [int(b) for b in frame["max_new_tokens"]],
+                    frame["request_id"].tolist())
             for start in range(0, len(frame), batch_size):
-                part = frame.iloc[start:start + batch_size]
-                prompts = [list(map(int, ids)) for ids in part["input_ids"]]
-                new, reason = generate_batch(model, prompts, part["temperature"].tolist(),
-                                             [int(b) for b in part["max_new_tokens"]],
-                                             part["request_id"].tolist(), eos_id, top_p, seed)
-                yield pd.DataFrame({
-                    "request_id": part["request_id"].astype("int64").to_numpy(),
-                    "prompt_len": [len(p) for p in prompts],
-                    "output_ids": [p + n for p, n in zip(prompts, new)],
-                    "stop_reason": reason,
-                })
+                part = [column[start:start + batch_size] for column in rows]
+                new, reason = generate_batch(model, *part, eos_id, top_p, seed)
+                outputs += [np.array(p + n, dtype=np.int32) for p, n in zip(part[0], new)]
+                reasons += reason
+            yield pd.DataFrame({
+                "request_id": frame["request_id"].astype("int64").to_numpy(),
+                "prompt_len": [len(p) for p in prompts],
+                "output_ids": outputs,
+                "stop_reason": reasons,
+            })
     ship_package(requests.sparkSession)
     cols = spread(requests.select("request_id", "input_ids", "temperature", "max_new_tokens"), "request_id")
     return cols.mapInPandas(run, GENERATION_SCHEMA)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairmill.functions import chat
-from pairmill.functions.text import strip_unicode_ws
+from pairmill.functions.text import WS
 from pairmill.schemas import MESSAGES
 
 #: The chat app's defaults and accepted input ranges.
@@ -31,7 +31,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     """Fill the app defaults and give each request the first reason it is rejected, if any."""
     temp = F.coalesce(F.col("temperature"), F.lit(DEFAULT_TEMPERATURE))
     budget = F.coalesce(F.col("max_new_tokens"), F.lit(DEFAULT_MAX_NEW_TOKENS))
-    blank = F.col("message").isNull() | (strip_unicode_ws("message") == "")
+    blank = F.col("message").isNull() | ~F.col("message").rlike(f"[^{WS}]")
     bad_history = F.coalesce(F.exists("history", lambda m: ~F.coalesce(m["role"].isin(*HISTORY_ROLES), F.lit(False))
                                       | m["content"].isNull()), F.lit(False))
     reason = (F.when(blank, "no_message")

@@ -143,3 +143,25 @@ def test_tokenizer_gets_texts_and_ids_in_bounded_parts(spark):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").coalesce(1)
     ids = rows.select("i", "text", tokens.tokenize("text").alias("ids")).select("*", tokens.decode("ids").alias("back"))
     assert [(r.text, r.back) for r in ids.orderBy("i").collect()] == [(t, t) for t in texts]
+
+
+def test_each_distinct_word_is_encoded_once():
+    encoder, rng = tokens._Encoder(tokens.load_tokenizer(tokens.TokenizerSpec())), np.random.default_rng(5)
+    # Made-up texts of whitespace, markers, cut-off markers and signs in every order.
+    bits = [" ", "  ", "\n", "\t", "a", "Bc", "é", "'s", "1", "\x1c", "\x85", "　", "世", "́", "😀", "!!", "<|im",
+            "<|im_start|>", "<|im_end|>"]
+    odd = ["".join(rng.choice(bits, n)) for n in rng.integers(0, 25, 3000)]
+    assert [ids.tolist() for ids in encoder(odd)] == [ids.tolist() for ids in encoder._direct(odd)]
+    asked, direct = [], encoder._direct
+    encoder._direct = lambda texts: asked.extend(texts) or direct(texts)
+    for text in ("one two one<|im_end|> two", "two  one two"):
+        assert encoder([text, text])[0].tolist() == direct([text])[0].tolist()
+    assert len(asked) == len(set(asked)) and {" two", "one"} <= set(asked)
+
+
+def test_a_tokenizer_that_joins_words_gets_whole_texts():
+    from tokenizers import Tokenizer, models, pre_tokenizers
+    plain = Tokenizer(models.BPE({"a": 0, " ": 1, "a ": 2, "a a": 3}, [("a", " "), ("a ", "a")]))
+    assert tokens._Encoder(plain)(["a a"])[0].tolist() == [3]
+    plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
+    assert tokens._added_tokens(plain) is None
