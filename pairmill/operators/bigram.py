@@ -3,8 +3,8 @@
 The generation and scoring jobs take any model; this one lets them run end to end
 before a fine-tuned model is plugged in, and gives a held-out loss that a real model
 should beat. Bigram counts are a Spark aggregation over the token sequences of the
-training split; the counts are written as Parquet, and each Python worker loads them
-once into compressed sparse rows.
+training split, written as Parquet. Held-out text is scored by joins on them; to generate,
+each Python worker loads them once into compressed sparse rows.
 
 p(next | prev) = (c(prev, next) + alpha * u(next)) / (c(prev) + alpha), where u is the
 add-one unigram distribution over the vocabulary.
@@ -16,6 +16,7 @@ followers and then one list that all tokens share, and a draw looks at the follo
 
 from __future__ import annotations
 
+import math
 from array import array
 from bisect import bisect_right
 from dataclasses import dataclass
@@ -27,13 +28,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _count_pairs(sequences: DataFrame, ids: str, *keys: str) -> DataFrame:
+    """How often token ``next`` follows token ``prev`` in the sequences, per ``keys``."""
+    return (sequences.where(F.size(ids) >= 2)
+            .select(*keys, F.explode(F.arrays_zip(F.slice(ids, 1, F.size(ids) - 1).alias("prev"),
+                                                  F.slice(ids, 2, F.size(ids) - 1).alias("next"))).alias("p"))
+            .groupBy(*keys, F.col("p.prev").alias("prev"), F.col("p.next").alias("next"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
 def fit_bigram_counts(sequences: DataFrame, ids: str, out_dir: str) -> str:
     """Count adjacent token pairs of every sequence and write them to ``out_dir``."""
-    pairs = (sequences.where(F.size(ids) >= 2)
-             .select(F.explode(F.arrays_zip(F.slice(ids, 1, F.size(ids) - 1).alias("prev"),
-                                            F.slice(ids, 2, F.size(ids) - 1).alias("next"))).alias("p"))
-             .select(F.col("p.prev").alias("prev"), F.col("p.next").alias("next")))
-    counts = pairs.groupBy("prev", "next").agg(F.count(F.lit(1)).alias("n"))
+    counts = _count_pairs(sequences, ids)
     counts.write.mode("errorifexists").parquet(out_dir)
     return out_dir
 
@@ -208,3 +214,22 @@ class BigramModelFactory:
         table = pq.read_table(local)
         return BigramModel(table["prev"].to_numpy().astype(np.int64), table["next"].to_numpy().astype(np.int64),
                            table["n"].to_numpy(), self.vocab_size, self.alpha)
+
+    def score(self, examples: DataFrame, keys: list[str]) -> DataFrame:
+        """``keys``, ``loss_sum`` and ``n_predicted`` of each example, without the counts in any worker's memory."""
+        rows = (examples.select(*keys, "input_ids").withColumn("_row", F.monotonically_increasing_id())
+                .checkpoint(eager=True))  # a row keeps its number
+        counts = examples.sparkSession.read.parquet(self.path)
+        total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        found = (_count_pairs(rows, "input_ids", "_row").withColumnRenamed("n", "times")
+                 .join(counts, ["prev", "next"], "left")
+                 .join(counts.groupBy("prev").agg(F.sum("n").alias("n_prev")), "prev", "left")
+                 .join(counts.groupBy("next").agg(F.sum("n").alias("n_next")), "next", "left"))
+        unigram = (F.coalesce("n_next", F.lit(0)) + 1) / F.lit(float(total + self.vocab_size))
+        p = (F.coalesce("n", F.lit(0)) + self.alpha * unigram) / (F.coalesce("n_prev", F.lit(0)) + self.alpha)
+        known = F.col("prev").between(0, self.vocab_size - 1) & F.col("next").between(0, self.vocab_size - 1)
+        loss = F.when(known, -F.log(p)).otherwise(math.log(self.vocab_size))
+        sums = found.groupBy("_row").agg(F.sum(loss * F.col("times")).alias("loss_sum"))
+        return rows.join(sums, "_row", "left").select(
+            *keys, F.coalesce("loss_sum", F.lit(0.0)).alias("loss_sum"),
+            F.greatest(F.size("input_ids") - 1, F.lit(0)).alias("n_predicted"))

@@ -6,7 +6,8 @@ contexts; for scoring it may also offer ``sequence_logprobs(seqs)``, and for gen
 ``sample(context, temperature, top_p, rng)``, which draws the next token from the same
 distribution without listing the whole vocabulary. A model factory
 (a picklable zero-argument callable) is shipped to the workers, and each Python
-worker builds its model once and reuses it for every Arrow batch.
+worker builds its model once and reuses it for every Arrow batch. A factory may offer
+``score(examples, keys)`` to score a whole table with Spark when its model outgrows a worker.
 
 Sampling follows the chat app: temperature scaling, nucleus (top-p) filtering, and
 greedy decoding at temperature 0. Every row draws from its own random generator seeded
@@ -176,6 +177,8 @@ def _sequence_logprobs(model, seqs: list[list[int]]) -> list[np.ndarray]:
 def score(examples: DataFrame, model_factory: Callable[[], object], keys: list[str],
           batch_size: int = DEFAULT_BATCH) -> DataFrame:
     """Next-token loss of each example: summed negative log-likelihood and tokens predicted."""
+    if hasattr(model_factory, "score"):
+        return model_factory.score(examples, keys)
     schema = T.StructType([*[examples.schema[k] for k in keys], *SCORE_SCHEMA.fields])
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -12,8 +12,10 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from table_folders import tables
+from test_plans import plan_of
 from pairmill.operators import bigram, generation, tokens
 from pairmill.plans import model_jobs, training
+from pairmill.session import fresh_dir
 from pairmill.sources.tables import read_table
 
 
@@ -165,3 +167,16 @@ def test_a_tokenizer_that_joins_words_gets_whole_texts():
     assert tokens._Encoder(plain)(["a a"])[0].tolist() == [3]
     plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     assert tokens._added_tokens(plain) is None
+
+
+def test_scoring_joins_the_counts_instead_of_loading_them(spark):
+    train = spark.createDataFrame([([1, 2, 3, 1, 2],), ([2, 2],), ([4],)], "input_ids array<int>")
+    factory = bigram.BigramModelFactory(bigram.fit_bigram_counts(train, "input_ids", fresh_dir(spark, "bigram")), 10)
+    rows = [("a", [1, 2, 1, 2, 3]), ("a", [9, 8]), (None, [3, 1]), (None, [3, 1]), ("b", [5]), ("c", []), ("d", [1, 10, 2])]
+    scored = generation.score(spark.createDataFrame(rows, "k string, input_ids array<int>"), factory, ["k"])
+    assert "MapInPandas" not in plan_of(scored)
+    losses = [-lp.sum() + 0.0 for lp in factory().sequence_logprobs([ids for _, ids in rows])]
+    want = [(str(k), max(len(ids) - 1, 0), loss) for (k, ids), loss in zip(rows, losses)]
+    got = [(str(r["k"]), r["n_predicted"], r["loss_sum"]) for r in scored.collect()]
+    assert [g[:2] for g in sorted(got)] == [w[:2] for w in sorted(want)]
+    assert np.allclose([g[2] for g in sorted(got)], [w[2] for w in sorted(want)], rtol=1e-12)
